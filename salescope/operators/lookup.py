@@ -1,0 +1,36 @@
+"""Joins to small lookup tables, broadcast only after their size is checked."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 100_000
+
+
+def checked_broadcast(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(lookup)`` when it has at most ``max_rows`` rows, else ``lookup`` as is.
+
+    Counting a lookup table is cheap; above the bound the join falls back to
+    whatever adaptive execution chooses from measured sizes.
+    """
+    n = lookup.limit(max_rows + 1).count()
+    return F.broadcast(lookup) if n <= max_rows else lookup
+
+
+def join_lookup(
+    df: DataFrame, lookup: DataFrame, key: str, how: str = "left", max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Join fact rows to a lookup on one exact key."""
+    return df.join(checked_broadcast(lookup, max_rows), key, how)
+
+
+def map_labels(c: str | Column, mapping: Mapping[str, str]) -> Column:
+    """A fixed dictionary lookup as a column; keys absent from ``mapping`` give NULL."""
+    col = F.col(c) if isinstance(c, str) else c
+    if not mapping:
+        return F.lit(None).cast("string")
+    pairs = [x for kv in mapping.items() for x in (F.lit(kv[0]), F.lit(kv[1]))]
+    return F.try_element_at(F.create_map(*pairs), col)
