@@ -33,3 +33,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder name under the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a readable Parquet table."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception as exc:
+        text = str(exc)
+        if "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
+            return False
+        raise
