@@ -52,13 +52,22 @@ ENRICHED_COLUMNS = (
 )
 
 # The all-time order of release rows: best recomputed sales first, then the
-# sheet's own rank, title, platform and year; NULLs last throughout.
+# sheet's own rank, title, platform and year; NULLs last throughout. The other
+# typed columns follow only to break the remaining ties, so the numbering is the
+# same on every run and partitioning, up to rows identical in every column.
 RANK_ORDER: Order = (
     ("global_sales", True),
     ("source_rank", False),
     ("name", False),
     ("platform", False),
     ("year", False),
+    ("genre", False),
+    ("publisher", False),
+    ("na_sales", False),
+    ("eu_sales", False),
+    ("jp_sales", False),
+    ("other_sales", False),
+    ("reported_sales", False),
 )
 
 TOTAL_COLUMNS = {
@@ -156,7 +165,10 @@ ENRICHED_SALES_CTE = (
     + """,
 enriched AS (
   SELECT CAST(ROW_NUMBER() OVER (ORDER BY global_sales DESC NULLS LAST, source_rank ASC NULLS LAST,
-                            name ASC NULLS LAST, platform ASC NULLS LAST, year ASC NULLS LAST) AS BIGINT) AS rank,
+                            name ASC NULLS LAST, platform ASC NULLS LAST, year ASC NULLS LAST,
+                            genre ASC NULLS LAST, publisher ASC NULLS LAST, na_sales ASC NULLS LAST,
+                            eu_sales ASC NULLS LAST, jp_sales ASC NULLS LAST, other_sales ASC NULLS LAST,
+                            reported_sales ASC NULLS LAST) AS BIGINT) AS rank,
          name, platform, year, genre, publisher, na_sales, eu_sales, jp_sales, other_sales, global_sales,
          CASE WHEN name IS NOT NULL THEN """
     + _TOTAL_SQL.format(w="n")
