@@ -6,14 +6,16 @@ so a result never depends on Spark's NULL-first ascending default.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salescope.sources.storage import checkpoint_root
 
-Order =Sequence[tuple[str, bool]]
+Order = Sequence[tuple[str, bool]]
 
 _ROW_ID = "__row_id"
 _PART = "__part"
@@ -102,56 +104,72 @@ def global_rank(
     )
 
 
-def precedes(order: Order, values: Sequence[object]) -> tuple[Column, Column]:
-    """Predicates ``(before, equal)`` comparing each row's key with a fixed key.
+def _default(dtype: T.DataType):
+    if isinstance(dtype, T.StringType):
+        return ""
+    if isinstance(dtype, T.DateType):
+        return dt.date(1970, 1, 1)
+    if isinstance(dtype, T.TimestampType):
+        return dt.datetime(1970, 1, 1)
+    if isinstance(dtype, T.BooleanType):
+        return False
+    return 0
 
-    ``before`` is true when the row sorts strictly ahead of ``values`` in ``order``
-    (NULLs last); ``equal`` when all ordering columns match, NULLs equal.
-    """
-    before = F.lit(False)
-    equal = F.lit(True)
-    for (c, desc), v in reversed(list(zip(order, values, strict=True))):
-        col = F.col(c)
-        if v is None:
-            b = col.isNotNull()
-            e = col.isNull()
-        else:
-            lit = F.lit(v)
-            b = F.coalesce(col > lit if desc else col < lit, F.lit(False))
-            e = F.coalesce(col == lit, F.lit(False))
-        before = b | (e & before)
-        equal = e & equal
-    return before, equal
+
+def _key_fields(order: Order, schema: T.StructType, value) -> list[Column]:
+    """Struct fields encoding ``order``: per column a NULL flag, then a value whose
+    ascending order is the wanted one (descending columns must be numeric)."""
+    fields = []
+    for i, (c, desc) in enumerate(order):
+        dtype = schema[c].dataType
+        v = value(i, c, dtype)
+        fields.append(v.isNull().alias(f"n{i}"))
+        filled = F.coalesce(v, F.lit(_default(dtype)).cast(dtype))
+        if desc:
+            if not isinstance(dtype, T.NumericType):
+                raise TypeError(f"descending key {c} must be numeric")
+            filled = -filled
+        fields.append(filled.alias(f"v{i}"))
+    return fields
+
+
+def order_key(df: DataFrame, order: Order) -> Column:
+    """A NULL-free struct whose ascending order is ``order`` with NULLs last."""
+    return F.struct(*_key_fields(order, df.schema, lambda i, c, dtype: F.col(c)))
+
+
+def order_key_of(df: DataFrame, order: Order, values: Sequence[object]) -> Column:
+    """``order_key`` of one fixed key, typed like ``df``'s columns."""
+    return F.struct(*_key_fields(order, df.schema, lambda i, c, dtype: F.lit(values[i]).cast(dtype)))
 
 
 def rank_of_rows(df: DataFrame, chosen: DataFrame, order: Order, out: str = "rank") -> DataFrame:
     """The all-time ``global_rank`` of a few chosen rows without ranking everything.
 
     ``chosen`` must be small (a top-k); its keys are fetched to the driver. One
-    scan of ``df`` counts, for each chosen key, the rows sorting strictly ahead
-    of it; rows tied with it in every column take the next places, which is the
-    numbering ``global_rank`` gives. Cost: one pass with ``len(chosen)``
-    conditional counts and no sort of ``df``.
+    scan of ``df`` keeps the rows ahead of the last chosen key and counts, for
+    each chosen key, the rows sorting strictly ahead of it; rows tied with it in
+    every column take the next places, which is the numbering ``global_rank``
+    gives. Cost: one pass, one comparison per row plus ``len(chosen)``
+    conditional counts over the rows ahead, and no sort of ``df``.
     """
     cols = [c for c, _ in order]
-    keys = [tuple(r[c] for c in cols) for r in chosen.select(*cols).collect()]
+    keys = list(dict.fromkeys(tuple(r[c] for c in cols) for r in chosen.select(*cols).collect()))
     if not keys:
         return chosen.withColumn(out, F.lit(None).cast("long")).limit(0)
-    distinct_keys = list(dict.fromkeys(keys))
-    aggs = []
-    for i, key in enumerate(distinct_keys):
-        before, _ = precedes(order, key)
-        aggs.append(F.count(F.when(before, 1)).alias(f"b{i}"))
-    counts = df.agg(*aggs)
+    row_key = order_key(df, order)
+    fixed = [order_key_of(df, order, k) for k in keys]
+    # Only rows ahead of the last chosen key can be ahead of any chosen key.
+    ahead = df.select(row_key.alias("_k")).where(F.col("_k") < F.greatest(*fixed))
+    counts = ahead.agg(*[F.count(F.when(F.col("_k") < f, 1)).alias(f"b{i}") for i, f in enumerate(fixed)])
     stacked = counts.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(i).alias("_key"), F.col(f"b{i}").alias("_before")) for i in range(len(distinct_keys))])
-        ).alias("_s")
+        F.explode(F.array(*[F.struct(F.lit(i).alias("_key"), F.col(f"b{i}").alias("_before")) for i in range(len(keys))]))
+        .alias("_s")
     ).select("_s.*")
+    chosen_key = order_key(chosen, order)
     key_index = F.lit(None).cast("int")
-    for i, key in reversed(list(enumerate(distinct_keys))):
-        _, equal = precedes(order, key)
-        key_index = F.when(equal, F.lit(i)).otherwise(key_index)
+    for i in reversed(range(len(keys))):
+        key_index = F.when(chosen_key == order_key_of(chosen, order, keys[i]), F.lit(i)).otherwise(key_index)
     tie = Window.partitionBy("_key").orderBy(*sort_exprs(order))
     return (
         chosen.withColumn("_key", key_index)
