@@ -146,22 +146,24 @@ def order_key_of(df: DataFrame, order: Order, values: Sequence[object]) -> Colum
 def rank_of_rows(df: DataFrame, chosen: DataFrame, order: Order, out: str = "rank") -> DataFrame:
     """The all-time ``global_rank`` of a few chosen rows without ranking everything.
 
-    ``chosen`` must be small (a top-k); its keys are fetched to the driver. One
-    scan of ``df`` keeps the rows ahead of the last chosen key and counts, for
-    each chosen key, the rows sorting strictly ahead of it; rows tied with it in
-    every column take the next places, which is the numbering ``global_rank``
-    gives. Cost: one pass, one comparison per row plus ``len(chosen)``
-    conditional counts over the rows ahead, and no sort of ``df``.
+    ``chosen`` must be small (a top-k); its rows are fetched to the driver. One
+    aggregate over ``df`` counts, for each chosen key, the rows sorting strictly
+    ahead of it (one struct comparison per chosen key, decided at the first
+    differing column); rows tied with it in every column take the next places,
+    which is the numbering ``global_rank`` gives. Cost: the top-k pass plus one
+    counting pass, and no sort or shuffle of ``df``.
     """
     cols = [c for c, _ in order]
-    keys = list(dict.fromkeys(tuple(r[c] for c in cols) for r in chosen.select(*cols).collect()))
-    if not keys:
+    fetched = chosen.collect()
+    if not fetched:
         return chosen.withColumn(out, F.lit(None).cast("long")).limit(0)
+    # Rebuild the chosen rows from the fetched copies so they are not recomputed.
+    chosen = df.sparkSession.createDataFrame(fetched, chosen.schema)
+    keys = list(dict.fromkeys(tuple(r[c] for c in cols) for r in fetched))
     row_key = order_key(df, order)
     fixed = [order_key_of(df, order, k) for k in keys]
-    # Only rows ahead of the last chosen key can be ahead of any chosen key.
-    ahead = df.select(row_key.alias("_k")).where(F.col("_k") < F.greatest(*fixed))
-    counts = ahead.agg(*[F.count(F.when(F.col("_k") < f, 1)).alias(f"b{i}") for i, f in enumerate(fixed)])
+    keyed = df.select(row_key.alias("_k"))
+    counts = keyed.agg(*[F.count(F.when(F.col("_k") < f, 1)).alias(f"b{i}") for i, f in enumerate(fixed)])
     stacked = counts.select(
         F.explode(F.array(*[F.struct(F.lit(i).alias("_key"), F.col(f"b{i}").alias("_before")) for i in range(len(keys))]))
         .alias("_s")

@@ -113,13 +113,13 @@ def with_global_sales(typed: DataFrame) -> DataFrame:
 def enriched_sales(typed: DataFrame, partitions: int | None = None) -> DataFrame:
     """The fifteen-column enriched table: rank, the typed row, and four dimension totals.
 
-    The rank is a gap-free 1..N over all rows (see ``global_rank``). Each total
-    is a partial-then-final aggregate over the typed rows, computed apart from
-    the rank and joined on afterwards, so the rank's range shuffle only carries
-    the typed columns.
+    The rank is a gap-free 1..N over all rows (see ``global_rank``), whose
+    sorted ranges are checkpointed. Each total is a partial-then-final
+    aggregate over those checkpointed rows, so the sheet is read and parsed
+    once, and is joined on afterwards.
     """
     ranked = global_rank(with_global_sales(typed), RANK_ORDER, "rank", partitions)
-    return attach_totals(ranked, typed, TOTAL_COLUMNS).select(*ENRICHED_COLUMNS)
+    return attach_totals(ranked, ranked, TOTAL_COLUMNS).select(*ENRICHED_COLUMNS)
 
 
 def enriched_without_rank(typed: DataFrame, outputs: dict[str, str] | None = None) -> DataFrame:

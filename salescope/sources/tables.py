@@ -52,6 +52,17 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the session's cores when it yields fewer partitions.
+
+    A small Parquet file with one row group is read by one task however the
+    split size is set, which leaves the parsing that follows on one core. A
+    large table already yields many splits, so this is a no-op there.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -62,12 +73,12 @@ def read_sheet(spark: SparkSession, folder: str) -> DataFrame:
     missing = [c for c in SHEET_COLUMNS if c not in df.columns]
     if missing:
         raise ValueError(f"sales sheet lacks columns {missing}")
-    return df.select(*SHEET_COLUMNS)
+    return spread(df.select(*SHEET_COLUMNS))
 
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly regional sales feed (``sales_reports``)."""
-    return spark.read.parquet(table_path(folder, "sales_reports")).select(*REPORT_COLUMNS)
+    return spread(spark.read.parquet(table_path(folder, "sales_reports")).select(*REPORT_COLUMNS))
 
 
 def read_platforms(spark: SparkSession, folder: str) -> DataFrame:
