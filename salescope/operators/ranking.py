@@ -146,36 +146,28 @@ def order_key_of(df: DataFrame, order: Order, values: Sequence[object]) -> Colum
 def rank_of_rows(df: DataFrame, chosen: DataFrame, order: Order, out: str = "rank") -> DataFrame:
     """The all-time ``global_rank`` of a few chosen rows without ranking everything.
 
-    ``chosen`` must be small (a top-k); its rows are fetched to the driver. One
-    aggregate over ``df`` counts, for each chosen key, the rows sorting strictly
-    ahead of it (one struct comparison per chosen key, decided at the first
-    differing column); rows tied with it in every column take the next places,
-    which is the numbering ``global_rank`` gives. Cost: the top-k pass plus one
-    counting pass, and no sort or shuffle of ``df``.
+    ``chosen`` must be small (a top-k): its rows and one count per row pass
+    through the driver. One aggregate over ``df`` counts, for each chosen key,
+    the rows sorting strictly ahead of it (a struct comparison decided at the
+    first differing column); rows tied with it in every column take the next
+    places, which is the numbering ``global_rank`` gives. Cost: the pass that
+    finds ``chosen`` plus one counting pass, and no sort or shuffle of ``df``.
     """
     cols = [c for c, _ in order]
     fetched = chosen.collect()
+    schema = T.StructType([*chosen.schema.fields, T.StructField(out, T.LongType(), True)])
+    spark = df.sparkSession
     if not fetched:
-        return chosen.withColumn(out, F.lit(None).cast("long")).limit(0)
-    # Rebuild the chosen rows from the fetched copies so they are not recomputed.
-    chosen = df.sparkSession.createDataFrame(fetched, chosen.schema)
+        return spark.createDataFrame([], schema)
     keys = list(dict.fromkeys(tuple(r[c] for c in cols) for r in fetched))
-    row_key = order_key(df, order)
-    fixed = [order_key_of(df, order, k) for k in keys]
-    keyed = df.select(row_key.alias("_k"))
-    counts = keyed.agg(*[F.count(F.when(F.col("_k") < f, 1)).alias(f"b{i}") for i, f in enumerate(fixed)])
-    stacked = counts.select(
-        F.explode(F.array(*[F.struct(F.lit(i).alias("_key"), F.col(f"b{i}").alias("_before")) for i in range(len(keys))]))
-        .alias("_s")
-    ).select("_s.*")
-    chosen_key = order_key(chosen, order)
-    key_index = F.lit(None).cast("int")
-    for i in reversed(range(len(keys))):
-        key_index = F.when(chosen_key == order_key_of(chosen, order, keys[i]), F.lit(i)).otherwise(key_index)
-    tie = Window.partitionBy("_key").orderBy(*sort_exprs(order))
-    return (
-        chosen.withColumn("_key", key_index)
-        .join(F.broadcast(stacked), "_key")
-        .withColumn(out, (F.col("_before") + F.row_number().over(tie)).cast("long"))
-        .drop("_key", "_before")
-    )
+    row_key = order_key(df, order).alias("_k")
+    aggs = [F.count(F.when(F.col("_k") < order_key_of(df, order, k), 1)).alias(f"b{i}") for i, k in enumerate(keys)]
+    before = df.select(row_key).agg(*aggs).first()
+    index = {k: i for i, k in enumerate(keys)}
+    placed: dict[tuple, int] = {}
+    ranked = []
+    for r in fetched:
+        k = tuple(r[c] for c in cols)
+        placed[k] = placed.get(k, 0) + 1
+        ranked.append((*r, before[index[k]] + placed[k]))
+    return spark.createDataFrame(ranked, schema)
