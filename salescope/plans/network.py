@@ -4,14 +4,15 @@
 title. It never builds publisher pairs: it propagates the smallest label over
 the bipartite publisher–title graph, alternating "title takes the smallest
 label of its publishers" and "publisher takes the smallest label of its
-titles", plus a pointer-jumping step, until no label changes. Each round is a
-few aggregates and joins; the labels are checkpointed every round so the plan
-does not grow with the number of rounds.
+titles", plus a pointer-jumping step, until no label changes. Titles with a
+single publisher link nothing and are dropped first, so the rounds run over
+the few shared titles. Each round is a few aggregates and joins; the labels
+are checkpointed every round so the plan does not grow with the rounds.
 
 ``near_duplicate_titles`` finds title pairs one edit apart without comparing
-all pairs: two strings at edit distance one share a one-character deletion (or
-one equals a deletion of the other), so titles are joined on their deletion
-variants and only those candidates are verified.
+all pairs: names are joined on their one-character deletions (same position
+for a replacement, the whole shorter name for an insertion), so only real
+one-edit candidates are formed.
 """
 
 from __future__ import annotations
@@ -38,7 +39,10 @@ def publisher_components(typed: DataFrame, max_rounds: int = 100) -> DataFrame:
     Raises ``RuntimeError`` if labels still change after ``max_rounds`` rounds.
     """
     checkpoint_root(typed.sparkSession)
-    edges = publisher_title_edges(typed).checkpoint(eager=True)
+    pairs = publisher_title_edges(typed)
+    # Only titles released by two or more publishers link anything.
+    linking = pairs.groupBy("name").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("name")
+    edges = pairs.join(linking, "name", "left_semi").checkpoint(eager=True)
     labels = (
         typed.where(F.col("publisher").isNotNull())
         .select("publisher")
@@ -70,28 +74,38 @@ def publisher_components(typed: DataFrame, max_rounds: int = 100) -> DataFrame:
 
 
 def deletion_variants(c: str) -> F.Column:
-    """The text itself followed by every string obtained by deleting one character."""
-    n = F.col(c)
-    deletions = F.expr(
-        f"transform(sequence(1, greatest(char_length(`{c}`), 1)), "
-        f"i -> concat(substring(`{c}`, 1, i - 1), substring(`{c}`, i + 1)))"
+    """Every ``(position, text)`` obtained by deleting one character of ``c``."""
+    return F.expr(
+        f"transform(sequence(1, char_length(`{c}`)), "
+        f"i -> named_struct('pos', i, 'key', concat(substring(`{c}`, 1, i - 1), substring(`{c}`, i + 1))))"
     )
-    return F.when(F.char_length(n) > 0, F.concat(F.array(n), deletions)).otherwise(F.array(n))
 
 
 def near_duplicate_titles(typed: DataFrame) -> DataFrame:
-    """Per publisher, pairs of distinct folded titles exactly one character edit apart."""
+    """Per publisher, pairs of distinct folded titles exactly one character edit apart.
+
+    Two strings one replacement apart lose the same character position to the
+    same text (joined on ``(publisher, deleted text, position)``); one insertion
+    apart, the shorter equals a deletion of the longer (joined on ``(publisher,
+    text)``). Only such candidates are formed, then checked with ``levenshtein``.
+    """
     names = (
         typed.where(F.col("publisher").isNotNull() & F.col("name").isNotNull())
         .select("publisher", fold("name").alias("folded"))
         .distinct()
     )
-    keyed = names.select("publisher", "folded", F.explode(F.array_distinct(deletion_variants("folded"))).alias("key"))
-    a = keyed.select("publisher", "key", F.col("folded").alias("name_a"))
-    b = keyed.select("publisher", "key", F.col("folded").alias("name_b"))
-    pairs = a.join(b, ["publisher", "key"]).where(F.col("name_a") < F.col("name_b"))
-    return (
-        pairs.select("publisher", "name_a", "name_b")
-        .distinct()
-        .where(F.levenshtein("name_a", "name_b", 1) == 1)
+    deletions = names.where(F.char_length("folded") > 0).select(
+        "publisher", "folded", F.explode(deletion_variants("folded")).alias("_d")
+    ).select("publisher", "folded", F.col("_d.pos").alias("pos"), F.col("_d.key").alias("key"))
+    a = deletions.select("publisher", "key", "pos", F.col("folded").alias("name_a"))
+    b = deletions.select("publisher", "key", "pos", F.col("folded").alias("name_b"))
+    replaced = a.join(b, ["publisher", "key", "pos"]).where(F.col("name_a") < F.col("name_b"))
+    shorter = names.select("publisher", F.col("folded").alias("key"), F.col("folded").alias("short"))
+    longer = deletions.select("publisher", "key", F.col("folded").alias("long"))
+    inserted = shorter.join(longer, ["publisher", "key"]).select(
+        "publisher",
+        F.least("short", "long").alias("name_a"),
+        F.greatest("short", "long").alias("name_b"),
     )
+    candidates = replaced.select("publisher", "name_a", "name_b").unionByName(inserted).distinct()
+    return candidates.where(F.levenshtein("name_a", "name_b", 1) == 1)

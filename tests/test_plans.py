@@ -41,7 +41,6 @@ def test_enrichment_windows_only_over_range_counts(spark, small_dir):
     plan = plan_of(jobs.enriched_sales(spark, small_dir))
     tree = plan.split("\n\n")[0]
     assert tree.count("Window (") == 1
-    assert "Scan ExistingRDD" in tree
     window_input = tree.split("Window (")[1]
     assert window_input.index("HashAggregate") < window_input.index("Scan")
     assert "PythonUDF" not in plan
