@@ -8,11 +8,14 @@ stored rows. Parameters default to values that exist in the shipped tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from salescope.plans import analytics, feed, ingest, models, network, quality, reports, sheet
+from salescope.plans import analytics, feed, ingest, models, network, quality, reports, sheet, steps
+from salescope.sources.csv import read_csv, write_csv
 from salescope.sources.storage import scratch_path
-from salescope.sources.tables import read_platforms, read_reports, read_sheet
+from salescope.sources.tables import SHEET_SCHEMA, read_platforms, read_reports, read_sheet
 
 DEFAULT_PLATFORM = "PQ4"
 DEFAULT_PUBLISHER = "Kestrel Interactive"
@@ -358,3 +361,155 @@ def genre_from_title(spark: SparkSession, folder: str) -> DataFrame:
 
 def publisher_region_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return models.publisher_region_clusters(_typed(spark, folder))
+
+
+# ---------------------------------------------------------------- single steps over the whole sheet
+
+
+def _unique(label: str) -> str:
+    return f"{label}_{uuid.uuid4().hex[:10]}"
+
+
+def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the raw sheet as headed CSV (replacing the folder) and read it back as text."""
+    path = scratch_path(spark, "sheet-csv")
+    write_csv(read_sheet(spark, folder), path)
+    return read_csv(spark, path, schema=SHEET_SCHEMA)
+
+
+def temp_view_sql(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.sql_over_view(spark, read_sheet(spark, folder), _unique("sheet_view"))
+
+
+def ctas_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.stored_table(_typed(spark, folder), _unique("typed_sales"), scratch_path(spark, "typed-table"))
+
+
+def table_scan(spark: SparkSession, folder: str) -> DataFrame:
+    name = _unique("raw_sales")
+    steps.stored_table(read_sheet(spark, folder), name, scratch_path(spark, "raw-table"))
+    return steps.table_by_name(spark, name)
+
+
+def project(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.project(_typed(spark, folder))
+
+
+def rename(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.rename(_typed(spark, folder))
+
+
+def derive_column(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.derive_column(_typed(spark, folder))
+
+
+def filter_equals(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.filter_equals(_typed(spark, folder), DEFAULT_PLATFORM)
+
+
+def filter_contains(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.filter_contains(_typed(spark, folder), DEFAULT_GENRE)
+
+
+def filter_since_year(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.filter_since_year(_typed(spark, folder), 2010)
+
+
+def filter_in_year(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.filter_in_year(_typed(spark, folder), 2012)
+
+
+def filter_date_text(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.filter_date_text(_typed(spark, folder), "2001")
+
+
+def filter_and(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.filter_and(_typed(spark, folder), 2010, DEFAULT_GENRE)
+
+
+def filter_after_agg(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.filter_after_agg(_typed(spark, folder), DEFAULT_PUBLISHER)
+
+
+def drop_incomplete(spark: SparkSession, folder: str) -> DataFrame:
+    return sheet.typed_sales(read_sheet(spark, folder), drop_incomplete=True)
+
+
+def cast_int(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.cast_int(read_sheet(spark, folder))
+
+
+def cast_year_date(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.cast_year_date(read_sheet(spark, folder))
+
+
+def cast_measures(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.cast_measures(read_sheet(spark, folder))
+
+
+def format_year(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.year_text(_typed(spark, folder))
+
+
+def row_total(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.with_row_total(_typed(spark, folder))
+
+
+def group_total(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.group_totals_by(_typed(spark, folder), "publisher")
+
+
+def sum_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.sum_by_key(_typed(spark, folder), "name", "eu_sales")
+
+
+def sum_by_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.sum_by_keys(_typed(spark, folder), ["year", "publisher"], "global_sales")
+
+
+def count_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.count_distinct(_typed(spark, folder), "year", "name")
+
+
+def distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.distinct_rows(_typed(spark, folder), ["name", "year"])
+
+
+def attach_title_total(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.attach_one_total(_typed(spark, folder), "name", "game_total_sales")
+
+
+def attach_publisher_total(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.attach_one_total(_typed(spark, folder), "publisher", "publisher_total_sales")
+
+
+def attach_platform_total(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.attach_one_total(_typed(spark, folder), "platform", "platform_total_sales")
+
+
+def attach_genre_total(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.attach_one_total(_typed(spark, folder), "genre", "genre_total_sales")
+
+
+def global_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.ranked_rows(_typed(spark, folder))
+
+
+def sort_desc(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.sort_desc(_typed(spark, folder))
+
+
+def bottom_k(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.bottom_k(_typed(spark, folder))
+
+
+def top_k(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.top_k_rows(_typed(spark, folder))
+
+
+def share_of_total(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.genre_shares(_typed(spark, folder))
+
+
+def map_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return steps.platform_colour_labels(_typed(spark, folder), read_platforms(spark, folder))

@@ -10,7 +10,7 @@ import pytest
 
 from helpers import duck, duck_rows, rows_of
 from salescope import jobs
-from salescope.plans import analytics, feed, ingest, quality, reports, sheet
+from salescope.plans import analytics, feed, ingest, quality, reports, sheet, steps
 
 CASES = {
     "typed_sales": (jobs.typed_sales, sheet.TYPED_SALES_SQL),
@@ -80,6 +80,41 @@ CASES = {
     "unmatched_reports": (jobs.unmatched_reports, feed.unmatched_reports_sql(sheet.TYPED_SALES_CTE)),
     "first_week_sales": (jobs.first_week_sales, feed.FIRST_WEEK_SALES_SQL),
     "release_sales_curve": (jobs.release_sales_curve, feed.RELEASE_SALES_CURVE_SQL),
+    "temp_view_sql": (jobs.temp_view_sql, steps.RAW_ROWS_SQL),
+    "ctas_parquet": (jobs.ctas_parquet, steps.TYPED_ROWS_SQL),
+    "table_scan": (jobs.table_scan, steps.RAW_ROWS_SQL),
+    "csv_sink": (jobs.csv_sink, steps.RAW_ROWS_SQL),
+    "project": (jobs.project, steps.PROJECT_SQL),
+    "rename": (jobs.rename, steps.RENAME_SQL),
+    "derive_column": (jobs.derive_column, steps.DERIVE_COLUMN_SQL),
+    "filter_equals": (jobs.filter_equals, steps.FILTER_EQUALS_PQ4_SQL),
+    "filter_contains": (jobs.filter_contains, steps.FILTER_CONTAINS_ACTION_SQL),
+    "filter_since_year": (jobs.filter_since_year, steps.FILTER_SINCE_2010_SQL),
+    "filter_in_year": (jobs.filter_in_year, steps.FILTER_IN_2012_SQL),
+    "filter_date_text": (jobs.filter_date_text, steps.FILTER_DATE_TEXT_2001_SQL),
+    "filter_and": (jobs.filter_and, steps.FILTER_AND_SQL),
+    "filter_after_agg": (jobs.filter_after_agg, steps.FILTER_AFTER_AGG_SQL),
+    "drop_incomplete": (jobs.drop_incomplete, sheet.COMPLETE_ROWS_SQL),
+    "cast_int": (jobs.cast_int, steps.CAST_INT_SQL),
+    "cast_year_date": (jobs.cast_year_date, steps.CAST_YEAR_DATE_SQL),
+    "cast_measures": (jobs.cast_measures, steps.CAST_MEASURES_SQL),
+    "format_year": (jobs.format_year, steps.FORMAT_YEAR_SQL),
+    "row_total": (jobs.row_total, steps.ROW_TOTAL_SQL),
+    "group_total": (jobs.group_total, steps.GROUP_TOTAL_SQL),
+    "sum_by_key": (jobs.sum_by_key, steps.SUM_BY_KEY_SQL),
+    "sum_by_keys": (jobs.sum_by_keys, steps.SUM_BY_KEYS_SQL),
+    "count_distinct": (jobs.count_distinct, steps.COUNT_DISTINCT_SQL),
+    "distinct_rows": (jobs.distinct_rows, steps.DISTINCT_ROWS_SQL),
+    "attach_title_total": (jobs.attach_title_total, steps.attach_total_sql("name", "game_total_sales")),
+    "attach_publisher_total": (jobs.attach_publisher_total, steps.attach_total_sql("publisher", "publisher_total_sales")),
+    "attach_platform_total": (jobs.attach_platform_total, steps.attach_total_sql("platform", "platform_total_sales")),
+    "attach_genre_total": (jobs.attach_genre_total, steps.attach_total_sql("genre", "genre_total_sales")),
+    "global_rank": (jobs.global_rank, steps.GLOBAL_RANK_SQL),
+    "sort_desc": (jobs.sort_desc, steps.SORT_DESC_SQL),
+    "bottom_k": (jobs.bottom_k, steps.BOTTOM_K_SQL),
+    "top_k": (jobs.top_k, steps.TOP_K_SQL),
+    "share_of_total": (jobs.share_of_total, steps.GENRE_SHARES_SQL),
+    "map_labels": (jobs.map_labels, steps.PLATFORM_COLOUR_LABELS_SQL),
 }
 
 
