@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from salescope.plans import analytics, feed, ingest, models, network, quality, reports, sheet, steps
+from salescope.operators.ranking import global_rank as global_rank_rows
 from salescope.sources.csv import read_csv, write_csv
 from salescope.sources.storage import scratch_path
 from salescope.sources.tables import SHEET_SCHEMA, read_platforms, read_reports, read_sheet
@@ -513,3 +514,16 @@ def share_of_total(spark: SparkSession, folder: str) -> DataFrame:
 
 def map_labels(spark: SparkSession, folder: str) -> DataFrame:
     return steps.platform_colour_labels(_typed(spark, folder), read_platforms(spark, folder))
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def rank_movement(spark: SparkSession, folder: str) -> DataFrame:
+    typed = _typed(spark, folder)
+    ranked = global_rank_rows(sheet.with_global_sales(typed), sheet.RANK_ORDER, "rank")
+    return quality.rank_movement(ranked)
+
+
+def new_titles_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.new_titles_per_year(_typed(spark, folder))

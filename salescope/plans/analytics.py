@@ -490,3 +490,20 @@ WHERE n >= 3 AND sd > 0 AND abs((x - m) / sd) > 3"""
 PUBLISHER_TOTALS_SQL = (
     _TYPED + f"SELECT publisher, {_GT} AS total_sales FROM typed WHERE publisher IS NOT NULL GROUP BY publisher"
 )
+
+
+def new_titles_per_year(typed: DataFrame) -> DataFrame:
+    """Titles counted once, in the year of their first release (non-NULL years only)."""
+    first = (
+        typed.where(F.col("name").isNotNull() & F.col("year").isNotNull())
+        .groupBy("name")
+        .agg(F.min("year").alias("year"))
+    )
+    return first.groupBy("year").agg(F.count(F.lit(1)).alias("new_titles"))
+
+
+NEW_TITLES_PER_YEAR_SQL = (
+    _TYPED
+    + "SELECT year, count(*) AS new_titles FROM (SELECT name, min(year) AS year FROM typed "
+    "WHERE name IS NOT NULL AND year IS NOT NULL GROUP BY name) GROUP BY year"
+)

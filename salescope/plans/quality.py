@@ -259,3 +259,38 @@ QUARANTINE_BAD_ROWS_SQL = (
     + ", ".join(f"CASE WHEN {_bad_sql(c)} THEN '{c}' END" for c in PARSED_CELLS)
     + "], lambda x: x IS NOT NULL) AS bad_columns FROM game_sales) WHERE len(bad_columns) > 0"
 )
+
+
+def rank_movement(ranked: DataFrame) -> DataFrame:
+    """Rows whose recomputed rank differs from the rank the sheet states.
+
+    ``ranked`` holds typed rows with ``global_sales`` and ``rank`` (``global_rank``).
+
+    ``shift`` is stated minus recomputed: positive when recomputing the total
+    moved the row up. Rows without a readable stated rank are not listed.
+    """
+    return (
+        ranked.where(F.col("source_rank").isNotNull() & (F.col("source_rank") != F.col("rank")))
+        .select(
+            "source_rank",
+            "rank",
+            (F.col("source_rank").cast("long") - F.col("rank")).alias("shift"),
+            "name",
+            "platform",
+            "year",
+            "reported_sales",
+            "global_sales",
+        )
+    )
+
+
+RANK_MOVEMENT_SQL = (
+    _TYPED
+    + """, ranked AS (SELECT *, CAST(ROW_NUMBER() OVER (ORDER BY global_sales DESC NULLS LAST, source_rank ASC NULLS LAST,
+    name ASC NULLS LAST, platform ASC NULLS LAST, year ASC NULLS LAST, genre ASC NULLS LAST, publisher ASC NULLS LAST,
+    na_sales ASC NULLS LAST, eu_sales ASC NULLS LAST, jp_sales ASC NULLS LAST, other_sales ASC NULLS LAST,
+    reported_sales ASC NULLS LAST) AS BIGINT) AS rank
+  FROM (SELECT *, CAST(na_sales + eu_sales + jp_sales + other_sales AS DECIMAL(38,2)) AS global_sales FROM typed))
+SELECT source_rank, rank, CAST(source_rank AS BIGINT) - rank AS shift, name, platform, year, reported_sales, global_sales
+FROM ranked WHERE source_rank IS NOT NULL AND source_rank <> rank"""
+)

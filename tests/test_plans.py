@@ -44,3 +44,10 @@ def test_enrichment_windows_only_over_range_counts(spark, small_dir):
     window_input = tree.split("Window (")[1]
     assert window_input.index("HashAggregate") < window_input.index("Scan")
     assert "PythonUDF" not in plan
+
+
+def test_top_k_per_group_limits_before_the_shuffle(spark, small_dir):
+    tree = plan_of(jobs.top_titles_per_genre(spark, small_dir)).split("\n\n")[0]
+    exchange_below_window = tree.split("Window (")[1]
+    assert exchange_below_window.index("WindowGroupLimit") < exchange_below_window.index("Exchange")
+    assert exchange_below_window.count("WindowGroupLimit") == 2

@@ -115,6 +115,8 @@ CASES = {
     "top_k": (jobs.top_k, steps.TOP_K_SQL),
     "share_of_total": (jobs.share_of_total, steps.GENRE_SHARES_SQL),
     "map_labels": (jobs.map_labels, steps.PLATFORM_COLOUR_LABELS_SQL),
+    "rank_movement": (jobs.rank_movement, quality.RANK_MOVEMENT_SQL),
+    "new_titles_per_year": (jobs.new_titles_per_year, analytics.NEW_TITLES_PER_YEAR_SQL),
 }
 
 
