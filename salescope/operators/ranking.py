@@ -60,7 +60,11 @@ def top_k_per_group(
 
 
 def global_rank(
-    df: DataFrame, order: Order, out: str = "rank", partitions: int | None = None
+    df: DataFrame,
+    order: Order,
+    out: str = "rank",
+    partitions: int | None = None,
+    work_path: str | None = None,
 ) -> DataFrame:
     """Number every row 1..N in ``order`` with no gaps, at any partitioning.
 
@@ -81,6 +85,8 @@ def global_rank(
 
     Ties in every ordering column take consecutive places in an unspecified order.
     This runs one job when called (the write); the result reads the table.
+    ``work_path`` names the folder for the written ranges (replaced on each
+    call); by default a new folder under the checkpoint root is used.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -94,8 +100,8 @@ def global_rank(
         .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33))
         .drop(_ROW_ID)
     )
-    path = scratch_path(spark, "ranked")
-    ranged.write.parquet(path)
+    path = work_path or scratch_path(spark, "ranked")
+    ranged.write.mode("overwrite").parquet(path)
     placed = spark.read.parquet(path)
     counts = placed.groupBy(_PART).agg(F.count(F.lit(1)).alias(_COUNT))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)

@@ -94,7 +94,7 @@ def run_sales_report(
     raw = load_raw_sales(spark, csv_path, table, path=table_path)
     typed = sheet.typed_sales(raw)
     enriched_path = f"{out_root}/enriched"
-    sheet.enriched_sales(typed).write.mode("overwrite").parquet(enriched_path)
+    sheet.enriched_sales(typed, work_path=f"{out_root}/ranked").write.mode("overwrite").parquet(enriched_path)
     enriched = spark.read.parquet(enriched_path)
     export_enriched_csv(enriched, f"{out_root}/export")
     answers = standard_reports(typed, enriched)
