@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescope.functions.measures import REGION_COLUMNS, group_total, sum_as
+from salescope.functions.measures import REGION_COLUMNS, group_total
 from salescope.operators.ranking import top_k
 
 DIMENSIONS = ("name", "publisher", "platform", "genre")
@@ -75,8 +75,3 @@ def leaderboard(
     grouped = df.groupBy(key).agg(group_total(parts).alias(out))
     grouped = grouped.withColumn(out, F.when(F.col(key).isNotNull(), F.col(out)))
     return top_k(grouped, [(out, True), (key, False)], k)
-
-
-def sum_by(df: DataFrame, keys: Sequence[str], measure: str | Column, out: str) -> DataFrame:
-    """NULL-skipping sum of one measure per key; NULL keys form their own group."""
-    return df.groupBy(*keys).agg(sum_as(measure).alias(out))

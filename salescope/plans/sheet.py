@@ -123,15 +123,6 @@ def enriched_sales(typed: DataFrame, partitions: int | None = None, work_path: s
     return attach_totals(ranked, ranked, TOTAL_COLUMNS).select(*ENRICHED_COLUMNS)
 
 
-def enriched_without_rank(typed: DataFrame, outputs: dict[str, str] | None = None) -> DataFrame:
-    """The enriched rows without ``rank``, for reports that never read it.
-
-    ``outputs`` limits which dimension totals are attached (all four by default).
-    """
-    wanted = TOTAL_COLUMNS if outputs is None else outputs
-    return attach_totals(with_global_sales(typed), typed, wanted)
-
-
 _INT_RE = r"'^\s*([+-]?[0-9]+)\s*$'"
 _YEAR_RE = r"'^\s*([0-9]{4})\s*$'"
 _DEC_RE = r"'^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+))\s*$'"
