@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salescope.sources.storage import scratch_path
+from salescope.sources.storage import checkpoint_root
 
 Order = Sequence[tuple[str, bool]]
 
@@ -60,11 +60,7 @@ def top_k_per_group(
 
 
 def global_rank(
-    df: DataFrame,
-    order: Order,
-    out: str = "rank",
-    partitions: int | None = None,
-    work_path: str | None = None,
+    df: DataFrame, order: Order, out: str = "rank", partitions: int | None = None
 ) -> DataFrame:
     """Number every row 1..N in ``order`` with no gaps, at any partitioning.
 
@@ -73,43 +69,42 @@ def global_rank(
     1. each row gets a tie-breaker (its id in the input split), so the sort key
        is unique and even a huge group of identical keys is spread over ranges;
     2. one range shuffle on the full key splits the rows into ``partitions``
-       contiguous, balanced ranges, sorted within each range; in the same stage
-       every row records its range and its place in the range;
-    3. the ranges are written as a Parquet table under the session's shared
-       checkpoint folder. Range boundaries come from sampling, so evaluating the
-       shuffle twice could draw them differently; the written table fixes them
-       for both later reads and survives lost executors;
-    4. rows per range are counted from that table (reading one column); a
-       running sum over those counts, one row per range and so bounded by
-       ``partitions``, gives each range its offset, which is broadcast and added.
+       contiguous, balanced ranges, sorted within each range;
+    3. the sorted ranges are checkpointed to the session's shared checkpoint
+       folder. Range boundaries come from sampling, so evaluating the shuffle
+       twice could draw them differently; the checkpoint fixes them for every
+       later read and survives lost executors;
+    4. a row's place in its range comes from the per-partition counter of
+       ``monotonically_increasing_id``; a running sum over the rows per range
+       (one row per range, so bounded by ``partitions``) gives each range its
+       offset, which is broadcast and added.
 
     Ties in every ordering column take consecutive places in an unspecified order.
-    This runs one job when called (the write); the result reads the table.
-    ``work_path`` names the folder for the written ranges (replaced on each
-    call); by default a new folder under the checkpoint root is used.
+    The checkpoint runs one job when this is called. Spark owns the checkpoint
+    files; ``spark.cleaner.referenceTracking.cleanCheckpoints`` lets it remove
+    them once the result is no longer referenced.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = sort_exprs(order) + [F.asc(_ROW_ID)]
-    part = F.spark_partition_id()
     ranged = (
         df.withColumn(_ROW_ID, F.monotonically_increasing_id())
         .repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
-        .withColumn(_PART, part)
-        .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33))
-        .drop(_ROW_ID)
+        .checkpoint(eager=True)
+    )
+    part = F.spark_partition_id()
+    placed = ranged.withColumn(_PART, part).withColumn(
+        _POS, F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
     )
-    path = work_path or scratch_path(spark, "ranked")
-    ranged.write.mode("overwrite").parquet(path)
-    placed = spark.read.parquet(path)
     counts = placed.groupBy(_PART).agg(F.count(F.lit(1)).alias(_COUNT))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PART, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET))
     return (
         placed.join(F.broadcast(offsets), _PART)
         .withColumn(out, (F.col(_OFFSET) + F.col(_POS) + 1).cast("long"))
-        .drop(_PART, _POS, _OFFSET)
+        .drop(_ROW_ID, _PART, _POS, _OFFSET)
     )
 
 

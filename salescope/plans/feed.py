@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from salescope.functions.measures import row_total
 from salescope.functions.text import REGIONS, fold, region_key
 from salescope.operators.latest import dedupe_by_id, latest_per_key
-from salescope.sources.storage import table_exists
+from salescope.sources.storage import checkpoint_root, table_exists
 from salescope.sources.tables import REPORT_COLUMNS
 
 RELEASE_WEEK = ("name", "platform", "region", "week_start")
@@ -59,18 +59,19 @@ def merge_current_reports(
     The table is Parquet partitioned by the month of ``week_start``. Only the
     months the updates touch are read, merged (latest per key over old and new
     rows) and rewritten, with dynamic partition overwrite. The merged months are
-    first written to ``<target>_merge`` (reused by every merge), which cuts their
-    lineage to the files being replaced and survives lost executors. Merging the same or
+    checkpointed first, which cuts their lineage to the files being replaced
+    and survives lost executors. Merging the same or
     older reports again leaves the table unchanged. Reports with unrecognised
     regions are merged by id into ``rejects_path``.
     """
+    checkpoint_root(spark)
     incoming = current_reports(updates).withColumn(PARTITION_COLUMN, F.trunc("week_start", "month"))
     if table_exists(spark, target_path):
         existing = spark.read.parquet(target_path)
         months = incoming.select(PARTITION_COLUMN).distinct()
         touched = existing.join(months, PARTITION_COLUMN, "left_semi")
         merged = latest_per_key(touched.unionByName(incoming), RELEASE_WEEK, PRECEDENCE)
-        incoming = _staged(spark, merged.select(*CURRENT_COLUMNS, PARTITION_COLUMN), f"{target_path}_merge")
+        incoming = merged.select(*CURRENT_COLUMNS, PARTITION_COLUMN).checkpoint(eager=True)
     # Contiguous week ranges per task: each task writes into few month folders.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
@@ -88,18 +89,8 @@ def _merge_rejects(spark: SparkSession, rejects: DataFrame, path: str) -> None:
     if not table_exists(spark, path):
         rejects.write.mode("overwrite").parquet(path)
         return
-    merged = dedupe_by_id(spark.read.parquet(path).unionByName(rejects), "report_id")
-    _staged(spark, merged, f"{path}_merge").write.mode("overwrite").parquet(path)
-
-
-def _staged(spark: SparkSession, df: DataFrame, staging: str) -> DataFrame:
-    """Write ``df`` to a staging folder (replacing it) and read it back.
-
-    This cuts the lineage to the table about to be overwritten; the folder is
-    reused by every merge into the same table, so it does not accumulate.
-    """
-    df.write.mode("overwrite").parquet(staging)
-    return spark.read.parquet(staging)
+    merged = dedupe_by_id(spark.read.parquet(path).unionByName(rejects), "report_id").checkpoint(eager=True)
+    merged.write.mode("overwrite").parquet(path)
 
 
 def weekly_platform_region_totals(current: DataFrame) -> DataFrame:

@@ -110,16 +110,15 @@ def with_global_sales(typed: DataFrame) -> DataFrame:
     return typed.withColumn("global_sales", row_total(REGION_COLUMNS))
 
 
-def enriched_sales(typed: DataFrame, partitions: int | None = None, work_path: str | None = None) -> DataFrame:
+def enriched_sales(typed: DataFrame, partitions: int | None = None) -> DataFrame:
     """The fifteen-column enriched table: rank, the typed row, and four dimension totals.
 
     The rank is a gap-free 1..N over all rows (see ``global_rank``), whose
-    sorted ranges are written once to the shared checkpoint folder. Each total
-    is a partial-then-final aggregate over those written rows, so the sheet is
-    read and parsed once, and is joined on afterwards. ``work_path`` is the
-    folder for those ranges (see ``global_rank``).
+    sorted ranges are checkpointed once. Each total is a partial-then-final
+    aggregate over those checkpointed rows, so the sheet is read and parsed
+    once, and is joined on afterwards.
     """
-    ranked = global_rank(with_global_sales(typed), RANK_ORDER, "rank", partitions, work_path)
+    ranked = global_rank(with_global_sales(typed), RANK_ORDER, "rank", partitions)
     return attach_totals(ranked, ranked, TOTAL_COLUMNS).select(*ENRICHED_COLUMNS)
 
 
