@@ -45,6 +45,7 @@ def test_clusters_reduce_spread(spark, data_dir):
 
 
 def test_forecast_extends_a_line(spark):
+    # A made-up weekly series on an exact line.
     start = dt.date(2020, 1, 6)
     weeks = [start + dt.timedelta(days=7 * i) for i in range(20)]
     rows = [("AB", "NA", w, 2.0 + 0.5 * i) for i, w in enumerate(weeks)]

@@ -34,7 +34,7 @@ def union_find_components(edges):
 
 
 def test_components_of_a_long_chain(spark):
-    # Publishers linked in a chain through shared titles, plus a loner.
+    # Made-up publishers linked in a chain through shared titles, plus a loner.
     rows = [(f"T{i}", f"P{i:02d}") for i in range(25)] + [(f"T{i}", f"P{i + 1:02d}") for i in range(24)]
     rows.append(("Solo", "Z"))
     typed = spark.createDataFrame(rows, "name string, publisher string")

@@ -36,6 +36,7 @@ def test_rank_follows_order_with_a_hot_key(spark):
 
 
 def test_rank_of_chosen_rows_matches_brute_force(spark):
+    # Made-up scores with ties and NULLs.
     rows = [(float(i % 13) if i % 9 else None, i % 5, i % 4) for i in range(400)]
     df = spark.createDataFrame(rows, "v double, k int, g int")
     chosen = top_k(df.where(F.col("g") == 1), ORDER, 7)
@@ -54,6 +55,7 @@ def test_rank_of_chosen_rows_matches_brute_force(spark):
 
 
 def test_top_k_per_group(spark):
+    # Made-up titles in two groups.
     rows = [("a" if i % 4 else "b", f"t{i}", float(i)) for i in range(100)]
     df = spark.createDataFrame(rows, "g string, name string, s double")
     got = top_k_per_group(df, ["g"], [("s", True), ("name", False)], 3).collect()
