@@ -10,7 +10,7 @@ import pytest
 
 from helpers import duck, duck_rows, rows_of
 from salescope import jobs
-from salescope.plans import analytics, feed, ingest, quality, reports, sheet, steps
+from salescope.plans import analytics, feed, ingest, network, quality, reports, sheet, steps
 
 CASES = {
     "typed_sales": (jobs.typed_sales, sheet.TYPED_SALES_SQL),
@@ -117,6 +117,8 @@ CASES = {
     "map_labels": (jobs.map_labels, steps.PLATFORM_COLOUR_LABELS_SQL),
     "rank_movement": (jobs.rank_movement, quality.RANK_MOVEMENT_SQL),
     "new_titles_per_year": (jobs.new_titles_per_year, analytics.NEW_TITLES_PER_YEAR_SQL),
+    "near_duplicate_titles": (jobs.near_duplicate_titles, network.NEAR_DUPLICATE_TITLES_SQL),
+    "publisher_components": (jobs.publisher_components, network.PUBLISHER_COMPONENTS_SQL),
 }
 
 
