@@ -68,8 +68,9 @@ def global_rank(
 
     1. each row gets a tie-breaker (its id in the input split), so the sort key
        is unique and even a huge group of identical keys is spread over ranges;
-    2. one range shuffle on the full key splits the rows into ``partitions``
-       contiguous, balanced ranges, sorted within each range;
+    2. one range shuffle on the full key splits the rows into contiguous,
+       balanced ranges (``partitions`` of them, or the session's shuffle width
+       with adaptive merging of small ranges), sorted within each range;
     3. the sorted ranges are checkpointed to the session's shared checkpoint
        folder. Range boundaries come from sampling, so evaluating the shuffle
        twice could draw them differently; the checkpoint fixes them for every
@@ -86,14 +87,12 @@ def global_rank(
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = sort_exprs(order) + [F.asc(_ROW_ID)]
-    ranged = (
-        df.withColumn(_ROW_ID, F.monotonically_increasing_id())
-        .repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .checkpoint(eager=True)
-    )
+    keyed = df.withColumn(_ROW_ID, F.monotonically_increasing_id())
+    # Without a fixed count, adaptive execution may merge neighbouring small
+    # ranges; merged ranges stay contiguous and are sorted again below.
+    shuffled = keyed.repartitionByRange(partitions, *keys) if partitions else keyed.repartitionByRange(*keys)
+    ranged = shuffled.sortWithinPartitions(*keys).checkpoint(eager=True)
     part = F.spark_partition_id()
     placed = ranged.withColumn(_PART, part).withColumn(
         _POS, F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)

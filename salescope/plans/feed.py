@@ -73,9 +73,8 @@ def merge_current_reports(
         merged = latest_per_key(touched.unionByName(incoming), RELEASE_WEEK, PRECEDENCE)
         incoming = merged.select(*CURRENT_COLUMNS, PARTITION_COLUMN).checkpoint(eager=True)
     # Contiguous week ranges per task: each task writes into few month folders.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        incoming.repartitionByRange(parts, "week_start", "name")
+        incoming.repartitionByRange("week_start", "name")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION_COLUMN)

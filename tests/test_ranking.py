@@ -64,3 +64,14 @@ def test_top_k_per_group(spark):
         by_group.setdefault(r["g"], []).append((r["position"], r["s"]))
     assert sorted(by_group["a"]) == [(1, 99.0), (2, 98.0), (3, 97.0)]
     assert sorted(by_group["b"]) == [(1, 96.0), (2, 92.0), (3, 88.0)]
+
+
+def test_rank_is_one_to_n_when_ranges_are_coalesced(spark, odd_dir):
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        typed = sheet.typed_sales(read_sheet(spark, odd_dir))
+        ranked = global_rank(sheet.with_global_sales(typed), sheet.RANK_ORDER, "rank")
+        assert sorted(r["rank"] for r in ranked.select("rank").collect()) == list(range(1, typed.count() + 1))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
