@@ -309,7 +309,7 @@ def sales_outliers(typed: DataFrame, threshold: float = 3.0) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the results
 
 _TYPED = "WITH " + TYPED_SALES_CTE + "\n"
 _ENRICHED = "WITH " + ENRICHED_SALES_CTE + "\n"

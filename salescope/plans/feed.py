@@ -246,7 +246,7 @@ def weekly_units_forecast(current: DataFrame, history_weeks: int = 12, horizon:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the results
 
 _REGION_KEY_SQL = (
     "CASE upper(regexp_replace(region, '^\\s+|\\s+$', '', 'g')) WHEN 'NA' THEN 'NA' WHEN 'EU' THEN 'EU' "

@@ -126,7 +126,7 @@ SELECT publisher, name_a, name_b FROM pairs WHERE
   OR (length(name_b) = length(name_a) + 1
    AND len(list_filter(range(1, length(name_b) + 1), lambda i: substring(name_b, 1, i - 1) || substring(name_b, i + 1) = name_a)) > 0)"""
 
-# Publisher families as a reachability closure over "released the same title" (reference only:
+# Publisher families as a reachability closure over "released the same title" (for checking only:
 # the closure lists every pair of a family, which the Spark plan never builds).
 PUBLISHER_COMPONENTS_SQL = """WITH RECURSIVE pubs AS (
   SELECT DISTINCT publisher FROM game_sales WHERE publisher IS NOT NULL),

@@ -186,7 +186,7 @@ def split_bad_rows(raw: DataFrame, quarantine_path: str, typed_path: str, mode:
     typed_sales(good).write.mode(mode).parquet(typed_path)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the results
 
 _TYPED = "WITH " + TYPED_SALES_CTE + "\n"
 _DEC = r"'^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+))\s*$'"

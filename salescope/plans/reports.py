@@ -164,7 +164,7 @@ def platform_colours(typed: DataFrame, platforms: DataFrame, k: int = 10) -> Dat
     return join_lookup(top_ranked(typed, k), colours, "platform").select(*_RANKED_COLUMNS, "colour")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the results
 
 _TYPED = "WITH " + TYPED_SALES_CTE + "\n"
 _ENRICHED = "WITH " + ENRICHED_SALES_CTE + "\n"

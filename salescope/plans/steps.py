@@ -176,7 +176,7 @@ def platform_colour_labels(typed: DataFrame, platforms: DataFrame, max_entries:
     return typed.join(checked_broadcast(pairs), "platform", "left").select("name", "platform", "colour")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the results
 
 _T = "WITH " + TYPED_SALES_CTE + "\n"
 _G = "CAST(na_sales + eu_sales + jp_sales + other_sales AS DECIMAL(38,2))"

@@ -40,7 +40,7 @@ def ref_decimal(s):
 
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(CELLS, min_size=20, max_size=60))
-def test_parsers_match_reference(spark, cells):
+def test_parsers_match_python_rules(spark, cells):
     df = spark.createDataFrame([(c,) for c in cells], "s string")
     got = df.select("s", parse_int("s").alias("i"), parse_year("s").alias("y"), parse_decimal("s").alias("d")).collect()
     for r in got:

@@ -1,4 +1,4 @@
-"""Every query with a reference SQL statement agrees with DuckDB on the odd tables.
+"""Every query with a SQL statement of its result agrees with DuckDB on the odd tables.
 
 The odd tables carry NULLs, repeated rows, repeated keys and an arrival order
 that is not the id order.
@@ -128,7 +128,7 @@ def con(odd_dir):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, odd_dir, con, name):
+def test_matches_sql_statement(spark, odd_dir, con, name):
     job, sql = CASES[name]
     df = job(spark, odd_dir)
     columns, expected = duck_rows(con, sql)
