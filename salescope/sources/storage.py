@@ -18,7 +18,11 @@ _SUBDIR = "salescope-checkpoints"
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, set beneath the warehouse when absent."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Spark Connect: the server keeps its own checkpoint folder.
+        return (spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")

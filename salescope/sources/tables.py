@@ -59,8 +59,13 @@ def spread(df: DataFrame) -> DataFrame:
     split size is set, which leaves the parsing that follows on one core. A
     large table already yields many splits, so this is a no-op there.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def table_path(folder: str, name: str) -> str:
