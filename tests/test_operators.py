@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-
 from helpers import rows_of
 from salescope.functions.text import region_key
 from salescope.operators.latest import latest_per_key
