@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from salescope.operators.ranking import global_rank, rank_of_rows, top_k, top_k_per_group
@@ -75,3 +77,21 @@ def test_rank_is_one_to_n_when_ranges_are_coalesced(spark, odd_dir):
         assert sorted(r["rank"] for r in ranked.select("rank").collect()) == list(range(1, typed.count() + 1))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(st.one_of(st.none(), st.integers(-3, 3)), st.one_of(st.none(), st.sampled_from("abc"))), min_size=1, max_size=80),
+    st.integers(1, 12),
+)
+def test_rank_matches_python_sort(spark, rows, partitions):
+    # Made-up keys with many ties and NULLs.
+    df = spark.createDataFrame([(None if v is None else float(v), k) for v, k in rows], "v double, k string")
+    ranked = global_rank(df, ORDER, "rank", partitions=partitions).collect()
+    assert sorted(r["rank"] for r in ranked) == list(range(1, len(rows) + 1))
+
+    def key(v, k):
+        return (v is None, -(v or 0.0), k is None, k or "")
+
+    by_rank = [key(r["v"], r["k"]) for r in sorted(ranked, key=lambda r: r["rank"])]
+    assert by_rank == sorted(by_rank)
