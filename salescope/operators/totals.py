@@ -65,6 +65,19 @@ def attach_totals(df: DataFrame, source: DataFrame, outputs: Mapping[str, str])
     return df
 
 
+def attach_dimension_totals(df: DataFrame, totals: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
+    """Left-join totals from a ``(dimension, value, total)`` table onto ``df``.
+
+    ``totals`` should be materialised (checkpointed or stored): each join filters
+    it to one dimension, and on a lazy plan the optimiser would push that filter
+    back into the aggregate and recompute it once per dimension.
+    """
+    for dim, out in outputs.items():
+        t = totals.where(F.col("dimension") == dim).select(F.col("value").alias(dim), F.col("total").alias(out))
+        df = df.join(t, dim, "left")
+    return df
+
+
 def leaderboard(
     df: DataFrame, key: str, k: int | None, out: str = "total_sales", parts: Sequence[str] = REGION_COLUMNS
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from salescope.functions.measures import REGION_COLUMNS, row_total
 from salescope.functions.parsing import DEFAULT_MEASURE_TYPE, parse_decimal, parse_int, parse_year
 from salescope.operators.ranking import Order, global_rank
-from salescope.operators.totals import attach_totals
+from salescope.operators.totals import attach_dimension_totals, dimension_totals
 
 TYPED_COLUMNS = (
     "source_rank",
@@ -114,12 +114,15 @@ def enriched_sales(typed: DataFrame, partitions: int | None = None) -> DataFrame
     """The fifteen-column enriched table: rank, the typed row, and four dimension totals.
 
     The rank is a gap-free 1..N over all rows (see ``global_rank``), whose
-    sorted ranges are checkpointed once. Each total is a partial-then-final
-    aggregate over those checkpointed rows, so the sheet is read and parsed
-    once, and is joined on afterwards.
+    sorted ranges are checkpointed once. All four dimension totals come from
+    one partial-then-final aggregate over those rows (each row feeds its four
+    groups), checkpointed in turn because it is small and read by four joins.
+    The ranked rows are thus read three times in all: per-range counts, totals
+    and the joined output.
     """
     ranked = global_rank(with_global_sales(typed), RANK_ORDER, "rank", partitions)
-    return attach_totals(ranked, ranked, TOTAL_COLUMNS).select(*ENRICHED_COLUMNS)
+    totals = dimension_totals(ranked, tuple(TOTAL_COLUMNS)).checkpoint(eager=True)
+    return attach_dimension_totals(ranked, totals, TOTAL_COLUMNS).select(*ENRICHED_COLUMNS)
 
 
 _INT_RE = r"'^\s*([+-]?[0-9]+)\s*$'"
