@@ -7,6 +7,8 @@ from decimal import Decimal as D
 
 import pytest
 
+from helpers import rows_of
+from salescope import jobs
 from salescope.plans import quality, reports, sheet
 from salescope.sources.csv import read_csv
 from salescope.sources.tables import SHEET_SCHEMA
@@ -169,3 +171,14 @@ def test_same_results_with_ansi_off(spark, typed, scratch):
         assert sorted(map(tuple, lenient.collect()), key=repr) == sorted(map(tuple, typed.collect()), key=repr)
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+@pytest.mark.parametrize("name", ["enriched_sales", "top_titles", "publisher_share_by_year", "current_reports"])
+def test_reports_same_with_ansi_off(spark, odd_dir, name):
+    on = rows_of(getattr(jobs, name)(spark, odd_dir))
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        off = rows_of(getattr(jobs, name)(spark, odd_dir))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+    assert on == off
