@@ -15,7 +15,7 @@ from salescope.functions.measures import REGION_COLUMNS, TOTAL_TYPE, group_total
 from salescope.operators.lookup import checked_broadcast
 from salescope.operators.ranking import top_k_per_group
 from salescope.operators.shares import shares_within
-from salescope.operators.totals import DIMENSIONS, by_dimension, dimension_total, dimension_totals
+from salescope.operators.totals import DIMENSIONS, by_dimension, dimension_totals
 from salescope.plans.sheet import ENRICHED_SALES_CTE, TYPED_SALES_CTE, with_global_sales
 
 REGION_LABELS = {"na_sales": "NA", "eu_sales": "EU", "jp_sales": "JP", "other_sales": "Other"}
@@ -182,18 +182,23 @@ def multi_platform_titles(typed: DataFrame, n: int = 3) -> DataFrame:
 
 
 def platform_exclusives(typed: DataFrame) -> DataFrame:
-    """Per platform: titles released on no other platform, counted, and their title totals summed."""
+    """Per platform: titles released on no other platform, counted, and their totals summed.
+
+    Only rows with a title and a platform take part; a title's total is its group
+    total over those rows. One aggregate per title, then one per platform.
+    """
     rows = typed.where(F.col("name").isNotNull() & F.col("platform").isNotNull())
     single = (
         rows.groupBy("name")
-        .agg(F.count_distinct("platform").alias("_n"), F.min("platform").alias("platform"))
+        .agg(
+            F.count_distinct("platform").alias("_n"),
+            F.min("platform").alias("platform"),
+            group_total().alias("title_total"),
+        )
         .where(F.col("_n") == 1)
     )
-    totals = dimension_total(typed, "name", "game_total_sales")
-    return (
-        single.join(totals, "name", "left")
-        .groupBy("platform")
-        .agg(F.count(F.lit(1)).alias("exclusives"), sum_as("game_total_sales").alias("exclusive_sales"))
+    return single.groupBy("platform").agg(
+        F.count(F.lit(1)).alias("exclusives"), sum_as("title_total").alias("exclusive_sales")
     )
 
 
@@ -427,11 +432,9 @@ MULTI_PLATFORM_TITLES_SQL = (
 )
 PLATFORM_EXCLUSIVES_SQL = (
     _TYPED
-    + f""", single AS (SELECT name, min(platform) AS platform FROM typed WHERE name IS NOT NULL AND platform IS NOT NULL
-  GROUP BY name HAVING count(DISTINCT platform) = 1),
-totals AS (SELECT name, {_GT} AS t FROM typed WHERE name IS NOT NULL GROUP BY name)
-SELECT s.platform, count(*) AS exclusives, CAST(SUM(t.t) AS DECIMAL(38,2)) AS exclusive_sales
-FROM single s LEFT JOIN totals t ON s.name = t.name GROUP BY s.platform"""
+    + f""", single AS (SELECT name, min(platform) AS platform, {_GT} AS t FROM typed
+  WHERE name IS NOT NULL AND platform IS NOT NULL GROUP BY name HAVING count(DISTINCT platform) = 1)
+SELECT platform, count(*) AS exclusives, CAST(SUM(t) AS DECIMAL(38,2)) AS exclusive_sales FROM single GROUP BY platform"""
 )
 GENRE_PUBLISHER_CONCENTRATION_SQL = (
     _ENRICHED
