@@ -109,8 +109,13 @@ def run_sales_report(
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """The exported CSV folder read back with every column as text."""
-    return read_csv(spark, path)
+    """The exported CSV folder read back with every column as text.
+
+    Read in multi-line mode so a quoted field holding a line break stays one
+    value; each part file is then read by one task, which is bounded by the
+    size one write task produced.
+    """
+    return read_csv(spark, path, multi_line=True)
 
 
 # The export read back as text: every enriched column rendered as the CSV holds it.

@@ -46,3 +46,13 @@ def test_quarantine_split_covers_every_row(spark, odd_dir, scratch):
     assert bad.count() + good.count() == raw.count()
     assert bad.where("size(bad_columns) = 0").count() == 0
     assert good.columns == list(sheet.TYPED_COLUMNS)
+
+
+def test_csv_quoting_round_trip(spark, scratch):
+    # Made-up names with a comma, doubled quotes, a line break and padding.
+    names = ["a,b", 'say "hi"', "two\nlines", " padded ", None]
+    df = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "name string, n int")
+    out = os.path.join(scratch, "io-quoting")
+    write_csv(df, out)
+    back = {int(r["n"]): r["name"] for r in ingest.read_export(spark, out).collect()}
+    assert back == dict(enumerate(names))
