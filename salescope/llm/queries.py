@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.llm import bpe, brown, contamination, html, neardup, personal, quality, urls, wordpiece
+from salescope.llm import bpe, brown, contamination, html, neardup, passages, personal, quality, urls, wordpiece
 from salescope.sources.tables import table_path
 
 
@@ -44,6 +44,11 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.judge_documents(_table(spark, folder, "documents")).drop("cleaned")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that occur more than once, as a digest."""
+    return passages.repeated_passage_report(_table(spark, folder, "documents"))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages' urls to allow and which to block, and the rule that decided."""
     return urls.judge_urls(_table(spark, folder, "pages")).drop("purity")

@@ -44,6 +44,29 @@ def mix(values: np.ndarray) -> np.ndarray:
         return values ^ (values >> np.uint64(33))
 
 
+def window_hashes(data: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every run of ``size`` bytes, and the prefix sums that ``run_hashes`` needs."""
+    _, down = _Powers.to(len(data) + 1)
+    sums = prefix_sums(data)
+    with np.errstate(over="ignore"):
+        return mix((sums[size:] - sums[:-size]) * down[: len(sums) - size]), sums
+
+
+def prefix_sums(data: np.ndarray) -> np.ndarray:
+    """Running sum of the bytes' values, each weighted by its place."""
+    up, _ = _Powers.to(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    with np.errstate(over="ignore"):
+        np.cumsum(_BYTES[data] * up[: len(data)], out=sums[1:])
+    return sums
+
+
+def run_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes between each start and end, the same wherever they stand."""
+    with np.errstate(over="ignore"):
+        return mix((sums[ends] - sums[starts]) * _Powers.to(len(sums))[1][starts])
+
+
 def normalised(text: bytes) -> bytes:
     """The words of a text, A-Z lower-cased, with one space between them."""
     return b" ".join(text.translate(LOWER).split())
@@ -59,15 +82,11 @@ def shingle_hashes(words: bytes, size: int = 5) -> np.ndarray:
     if not words:
         return np.zeros(0, np.uint64)
     data = np.frombuffer(words, np.uint8)
-    up, down = _Powers.to(len(data) + 1)
-    with np.errstate(over="ignore"):
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTES[data] * up[: len(data)], out=sums[1:])
-        gaps = np.flatnonzero(data == 32)
-        starts = np.concatenate(([0], gaps + 1))
-        ends = np.concatenate((gaps, [len(data)]))
-        if len(starts) > size:
-            starts, ends = starts[: len(starts) - size + 1], ends[size - 1 :]
-        else:
-            starts, ends = starts[:1], ends[-1:]
-        return np.unique(mix((sums[ends] - sums[starts]) * down[starts]))
+    gaps = np.flatnonzero(data == 32)
+    starts = np.concatenate(([0], gaps + 1))
+    ends = np.concatenate((gaps, [len(data)]))
+    if len(starts) > size:
+        starts, ends = starts[: len(starts) - size + 1], ends[size - 1 :]
+    else:
+        starts, ends = starts[:1], ends[-1:]
+    return np.unique(run_hashes(prefix_sums(data), starts, ends))

@@ -40,16 +40,9 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
             free[letter] -= 1
             order[free[letter]] = start
         free = [0, *ends[:-1].tolist()]
-        letter = letters[-1]
-        # The last suffix goes first: it is what the empty suffix behind it induces.
-        first = n - 1
-        slot = free[letter]
-        order_at = order
-        free[letter] = slot + 1
-        pending = order_at[slot]
-        order_at[slot] = first
-        if pending >= 0:
-            raise AssertionError("valleys never reach the front of a bucket that holds a falling suffix")
+        # The last suffix goes first: the empty suffix behind it would induce it.
+        order[free[letters[-1]]] = n - 1
+        free[letters[-1]] += 1
         for i in range(n):
             start = order[i] - 1
             if start >= 0 and not rising[start]:
