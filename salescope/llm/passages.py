@@ -63,12 +63,16 @@ def repeated_starts(fragments: list[bytes], length: int) -> list[np.ndarray]:
     # A zero between fragments keeps common prefixes inside them.
     letters = np.concatenate([x for f in fragments for x in (np.frombuffer(f, np.uint8).astype(np.int32) + 1, np.zeros(1, np.int32))])
     order = suffix_array(letters)
-    after = common_prefixes(letters.astype(">u2").tobytes().decode("utf-16-be", "surrogatepass"), order, length)
-    shared = np.zeros(len(letters) + 1, np.int64)
-    shared[order[:-1]] = after[order[1:]]  # with the suffix sorted next
-    repeated = np.maximum(shared[:-1], after) >= length
-    ends = np.cumsum([len(f) + 1 for f in fragments])
-    return [repeated[end - len(f) - 1 : end - length] for f, end in zip(fragments, ends.tolist())]
+    ends = np.cumsum([len(f) + 1 for f in fragments]) - length
+    firsts = np.cumsum([0, *(len(f) + 1 for f in fragments[:-1])])
+    starts = np.concatenate([np.arange(a, b) for a, b in zip(firsts, ends)])
+    text = letters.astype(">u2").tobytes().decode("utf-16-be")
+    alike = starts[common_prefixes(text, order, length, starts) >= length]
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    repeated = np.zeros(len(letters), bool)
+    repeated[alike] = repeated[order[rank[alike] - 1]] = True
+    return [repeated[a:b] for a, b in zip(firsts, ends)]
 
 
 def _spans(flags: np.ndarray) -> list[tuple[int, int]]:

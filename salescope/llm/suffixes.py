@@ -18,8 +18,8 @@ def _smaller_than_next(text: np.ndarray) -> np.ndarray:
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """Starts of all suffixes of ``text`` (small non-negative integers) in sorted order.
 
-    Suffixes that are smaller than both neighbours are sorted first: by their pieces up
-    to the next such suffix and, where pieces repeat, recursively by the names of the
+    Suffixes that are smaller than both neighbours are sorted first: by the pieces up to
+    the next such suffix and, where pieces repeat, recursively by the names of the
     pieces. All others follow from them in two passes over the buckets of first letters.
     """
     n = len(text)
@@ -32,68 +32,59 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     ends = np.cumsum(np.bincount(text))
     letters, rising = text.tolist(), smaller.tolist()
 
-    def induce(seeds: np.ndarray) -> list[int]:
-        order = [-1] * n
-        free = ends.tolist()
-        for start in seeds[::-1].tolist():
+    if len(valleys) > 1:
+        # With its direction in each letter no piece is the start of another one.
+        directed = (2 * text.astype(np.int64) + smaller).astype(">u4").tobytes()
+        ends_at = [*(4 * valleys[1:] + 4).tolist(), None]
+        pieces = [directed[start:end] for start, end in zip((4 * valleys).tolist(), ends_at)]
+        name_of = {piece: name for name, piece in enumerate(sorted(set(pieces)))}
+        names = np.fromiter(map(name_of.__getitem__, pieces), np.int64, len(pieces))
+        valleys = valleys[suffix_array(names) if len(name_of) < len(pieces) else np.argsort(names)]
+
+    order = [-1] * n
+    free = ends.tolist()
+    for start in valleys[::-1].tolist():
+        letter = letters[start]
+        free[letter] -= 1
+        order[free[letter]] = start
+    free = [0, *ends[:-1].tolist()]
+    # The last suffix goes first: the empty suffix behind it would induce it.
+    order[free[letters[-1]]] = n - 1
+    free[letters[-1]] += 1
+    for start in order:  # grows ahead of the loop
+        if start > 0 and not rising[start - 1]:
+            letter = letters[start - 1]
+            order[free[letter]] = start - 1
+            free[letter] += 1
+    free = ends.tolist()
+    for i in range(n - 1, -1, -1):
+        start = order[i] - 1
+        if start >= 0 and rising[start]:
             letter = letters[start]
             free[letter] -= 1
             order[free[letter]] = start
-        free = [0, *ends[:-1].tolist()]
-        # The last suffix goes first: the empty suffix behind it would induce it.
-        order[free[letters[-1]]] = n - 1
-        free[letters[-1]] += 1
-        for i in range(n):
-            start = order[i] - 1
-            if start >= 0 and not rising[start]:
-                letter = letters[start]
-                order[free[letter]] = start
-                free[letter] += 1
-        free = ends.tolist()
-        for i in range(n - 1, -1, -1):
-            start = order[i] - 1
-            if start >= 0 and rising[start]:
-                letter = letters[start]
-                free[letter] -= 1
-                order[free[letter]] = start
-        return order
-
-    if len(valleys) > 1:
-        order = np.array(induce(valleys))
-        ranked = order[is_valley[order]]
-        names = np.zeros(n, np.int64)
-        following = np.full(n, n)
-        following[valleys[:-1]] = valleys[1:]
-        data = text.astype(np.int32).tobytes()
-        name, last = 0, None
-        for start, end in zip(ranked.tolist(), following[ranked].tolist()):
-            piece = data[4 * start : 4 * end + 4] if end < n else None
-            name += piece is None or piece != last
-            names[start], last = name, piece
-        reduced = names[valleys] - 1
-        valleys = valleys[suffix_array(reduced)] if name < len(valleys) else ranked
-    return np.array(induce(valleys))
+    return np.array(order)
 
 
-def common_prefixes(text: bytes, order: np.ndarray, limit: int) -> np.ndarray:
-    """For each suffix, in text order, the letters it shares with the one sorted before it, up to ``limit``.
+def common_prefixes(text: str | bytes, order: np.ndarray, limit: int, starts: np.ndarray) -> np.ndarray:
+    """For each of ``starts`` (ascending), the letters its suffix shares with the one sorted before it, up to ``limit``.
 
     From one start to the next this falls by at most one, so the comparison goes on
     where the last one ended.
     """
     before = np.full(len(order), -1)
     before[order[1:]] = order[:-1]
-    shared, length = [], 0
-    for start, other in enumerate(before.tolist()):
+    shared, length, last = [], 0, -2
+    for start, other in zip(starts.tolist(), before[starts].tolist()):
+        length = max(0, length - 1) if start == last + 1 else 0
+        last = start
         if other < 0:
             length = 0
+        elif max(start, other) + limit <= len(text) and text[start + length : start + limit] == text[other + length : other + limit]:
+            length = limit
         else:
-            length = max(0, length - 1)
-            if text[start + length : start + limit] == text[other + length : other + limit] and max(start, other) + limit <= len(text):
-                length = limit
-            else:
-                last = len(text) - max(start, other)
-                while length < last and length < limit and text[start + length] == text[other + length]:
-                    length += 1
+            rest = min(limit, len(text) - max(start, other))
+            while length < rest and text[start + length] == text[other + length]:
+                length += 1
         shared.append(length)
-    return np.array(shared)
+    return np.array(shared, np.int64)

@@ -20,7 +20,7 @@ def test_suffix_array_equals_sorting(text):
     data = text.encode()
     order = suffix_array(np.frombuffer(data, np.uint8))
     assert order.tolist() == sorted(range(len(data)), key=lambda i: data[i:])
-    shared = common_prefixes(data, order, 5) if data else []
+    shared = common_prefixes(data, order, 5, np.arange(len(data)))
     for a, b in zip(order, order[1:]):
         limit = next((n for n in range(5) if data[a + n : a + n + 1] != data[b + n : b + n + 1] or b + n >= len(data)), 5)
         assert shared[b] == limit
