@@ -300,9 +300,10 @@ def dedupe_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the whole feed into a new current-report table and return its rows."""
+    """Add the whole feed to a new current-report table and return its rows."""
     root = scratch_path(spark, "current-reports")
-    return feed.merge_current_reports(spark, read_reports(spark, folder), f"{root}/current", f"{root}/unrecognised")
+    feed.add_reports(read_reports(spark, folder), f"{root}/current", f"{root}/unrecognised")
+    return feed.read_current_reports(spark, f"{root}/current")
 
 
 def weekly_platform_region_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -338,7 +339,15 @@ def release_sales_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekly_units_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.weekly_units_forecast(_current(spark, folder))
+    return feed.weekly_units_forecast(weekly_platform_region_totals(spark, folder))
+
+
+def weekly_units_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.weekly_units_forecast_accuracy(weekly_platform_region_totals(spark, folder))
+
+
+def report_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.report_gaps(_current(spark, folder))
 
 
 # ---------------------------------------------------------------- relations and models

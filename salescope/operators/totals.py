@@ -50,21 +50,6 @@ def dimension_total(
     return typed.where(F.col(dim).isNotNull()).groupBy(dim).agg(group_total(parts).alias(out))
 
 
-def attach_totals(df: DataFrame, source: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
-    """Left-join each dimension's total, computed over ``source``, onto ``df``.
-
-    ``outputs`` maps a dimension column to its output column. A NULL key matches
-    nothing, so its rows get a NULL total. Each total is its own aggregate, which
-    reads only that column and the regions. The join strategy is left to
-    adaptive execution: small totals (genres, platforms) are broadcast once
-    their measured size is known; title totals, which grow with the data, stay
-    a shuffle join.
-    """
-    for dim, out in outputs.items():
-        df = df.join(dimension_total(source, dim, out), dim, "left")
-    return df
-
-
 def attach_dimension_totals(df: DataFrame, totals: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
     """Left-join totals from a ``(dimension, value, total)`` table onto ``df``.
 

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.measures import REGION_COLUMNS, TOTAL_TYPE, group_total, ratio, sum_as
-from salescope.operators.lookup import checked_broadcast
 from salescope.operators.ranking import top_k_per_group
 from salescope.operators.shares import shares_within
 from salescope.operators.totals import DIMENSIONS, by_dimension, dimension_totals
 from salescope.plans.sheet import ENRICHED_SALES_CTE, TYPED_SALES_CTE, with_global_sales
+from salescope.sources.storage import stored
 
 REGION_LABELS = {"na_sales": "NA", "eu_sales": "EU", "jp_sales": "JP", "other_sales": "Other"}
 _BEST_TITLE = [("total_sales", True), ("name", False)]
@@ -235,7 +235,7 @@ def publisher_rank_by_year(typed: DataFrame) -> DataFrame:
 
 def maker_totals(typed: DataFrame, platforms: DataFrame) -> DataFrame:
     """Total, platforms and rows per platform maker (rows of unknown platforms left out)."""
-    joined = typed.join(checked_broadcast(platforms.select("platform", "maker")), "platform")
+    joined = typed.join(platforms.select("platform", "maker"), "platform")
     return joined.groupBy("maker").agg(
         group_total().alias("total_sales"),
         F.count_distinct("platform").alias("platforms"),
@@ -246,7 +246,7 @@ def maker_totals(typed: DataFrame, platforms: DataFrame) -> DataFrame:
 def kind_totals_by_year(typed: DataFrame, platforms: DataFrame) -> DataFrame:
     """Total and rows per platform kind and release year."""
     rows = typed.where(F.col("year").isNotNull())
-    joined = rows.join(checked_broadcast(platforms.select("platform", "kind")), "platform")
+    joined = rows.join(platforms.select("platform", "kind"), "platform")
     return joined.groupBy("kind", "year").agg(group_total().alias("total_sales"), F.count(F.lit(1)).alias("releases"))
 
 
@@ -307,7 +307,7 @@ def sales_outliers(typed: DataFrame, threshold: float = 3.0) -> DataFrame:
     stats = stats.where((F.col("_n") >= 3) & (F.col("_sd") > 0))
     z = (F.col("_x") - F.col("_mean")) / F.col("_sd")
     return (
-        rows.join(stats, ["platform", "genre"])
+        rows.join(stored(stats, "sales-spread"), ["platform", "genre"])
         .withColumn("z", z)
         .where(F.abs(F.col("z")) > threshold)
         .select("name", "platform", "genre", "year", "global_sales", "z")

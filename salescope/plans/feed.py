@@ -9,20 +9,25 @@ trimming and case folding; unrecognised regions are kept aside.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.measures import row_total
 from salescope.functions.text import REGIONS, fold, region_key
 from salescope.operators.latest import dedupe_by_id, latest_per_key
-from salescope.sources.storage import checkpoint_root, table_exists
 from salescope.sources.tables import REPORT_COLUMNS
 
 RELEASE_WEEK = ("name", "platform", "region", "week_start")
 PRECEDENCE = ("reported_at", "report_id")
 CURRENT_COLUMNS = ("name", "platform", "region", "week_start", "units", "source", "report_id", "reported_at")
 PARTITION_COLUMN = "week_month"
-DAY_SECONDS = 86_400
+DAY_MICROS = 86_400_000_000
+_CURRENT_SCHEMA = (
+    "name string, platform string, region string, week_start date, units double, source string, report_id long, reported_at timestamp"
+)
 LATE_AFTER_DAYS = 28
 
 
@@ -51,45 +56,36 @@ def unrecognised_reports(reports: DataFrame) -> DataFrame:
     return dedupe_reports(reports).where(region_key("region").isNull())
 
 
-def merge_current_reports(
-    spark: SparkSession, updates: DataFrame, target_path: str, rejects_path: str
-) -> DataFrame:
-    """Upsert reports into the current-report table at ``target_path``.
+def add_reports(updates: DataFrame, target_path: str, rejects_path: str) -> None:
+    """Add a batch of reports to the current-report table at ``target_path``.
 
-    The table is Parquet partitioned by the month of ``week_start``. Only the
-    months the updates touch are read, merged (latest per key over old and new
-    rows) and rewritten, with dynamic partition overwrite. The merged months are
-    checkpointed first, which cuts their lineage to the files being replaced
-    and survives lost executors. Merging the same or
-    older reports again leaves the table unchanged. Reports with unrecognised
-    regions are merged by id into ``rejects_path``.
+    The table only ever grows: the batch's own current reports are appended under the
+    month of their week, and ``read_current_reports`` picks the latest of each key. So
+    a write that fails loses nothing, adding the same or older reports again changes
+    nothing that is read, and a batch costs as much as its own rows. Reports with
+    unrecognised regions are appended to ``rejects_path``.
     """
-    checkpoint_root(spark)
-    incoming = current_reports(updates).withColumn(PARTITION_COLUMN, F.trunc("week_start", "month"))
-    if table_exists(spark, target_path):
-        existing = spark.read.parquet(target_path)
-        months = incoming.select(PARTITION_COLUMN).distinct()
-        touched = existing.join(months, PARTITION_COLUMN, "left_semi")
-        merged = latest_per_key(touched.unionByName(incoming), RELEASE_WEEK, PRECEDENCE)
-        incoming = merged.select(*CURRENT_COLUMNS, PARTITION_COLUMN).checkpoint(eager=True)
+    by_month = current_reports(updates).withColumn(PARTITION_COLUMN, F.trunc("week_start", "month"))
     # Contiguous week ranges per task: each task writes into few month folders.
-    (
-        incoming.repartitionByRange("week_start", "name")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COLUMN)
-        .parquet(target_path)
-    )
-    _merge_rejects(spark, unrecognised_reports(updates), rejects_path)
-    return spark.read.parquet(target_path).select(*CURRENT_COLUMNS)
+    by_month.repartitionByRange("week_start", "name").write.mode("append").partitionBy(PARTITION_COLUMN).parquet(target_path)
+    unrecognised_reports(updates).write.mode("append").parquet(rejects_path)
+
+
+def read_current_reports(spark: SparkSession, path: str, months: Sequence[dt.date] | None = None) -> DataFrame:
+    """The current reports in a table that ``add_reports`` fills, all or those of some months.
+
+    ``months`` are first days of months; only their folders are read.
+    """
+    rows = spark.read.schema(f"{_CURRENT_SCHEMA}, {PARTITION_COLUMN} date").parquet(path)
+    if months is not None:
+        rows = rows.where(F.col(PARTITION_COLUMN).isin(list(months)))
+    return latest_per_key(rows.select(*CURRENT_COLUMNS), RELEASE_WEEK, PRECEDENCE).select(*CURRENT_COLUMNS)
 
 
-def _merge_rejects(spark: SparkSession, rejects: DataFrame, path: str) -> None:
-    if not table_exists(spark, path):
-        rejects.write.mode("overwrite").parquet(path)
-        return
-    merged = dedupe_by_id(spark.read.parquet(path).unionByName(rejects), "report_id").checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(path)
+def compact_current_reports(spark: SparkSession, path: str, new_path: str) -> None:
+    """Write the current reports of ``path`` as a new table without replaced ones; the old one stays."""
+    rows = read_current_reports(spark, path).withColumn(PARTITION_COLUMN, F.trunc("week_start", "month"))
+    rows.repartitionByRange("week_start", "name").write.partitionBy(PARTITION_COLUMN).parquet(new_path)
 
 
 def weekly_platform_region_totals(current: DataFrame) -> DataFrame:
@@ -99,19 +95,21 @@ def weekly_platform_region_totals(current: DataFrame) -> DataFrame:
     )
 
 
-def seconds_after_week(reports: DataFrame) -> F.Column:
-    """Seconds from the end of a report's week (``week_start`` + 7 days, 00:00 UTC) to its arrival."""
-    week_end = (F.unix_date("week_start").cast("long") + 7) * DAY_SECONDS
-    return F.unix_seconds("reported_at") - week_end
+def is_late(days: int = LATE_AFTER_DAYS) -> F.Column:
+    """Whether a report arrived more than ``days`` days after its week ended."""
+    return micros_after_week() > days * DAY_MICROS
+
+
+def micros_after_week() -> F.Column:
+    """Microseconds from the end of a report's week (``week_start`` + 7 days, 00:00 UTC) to its arrival."""
+    return F.unix_micros("reported_at") - (F.unix_date("week_start").cast("long") + 7) * DAY_MICROS
 
 
 def late_reports(reports: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Reports arriving more than ``days`` days after their week ended, with whole days late."""
-    late_by = seconds_after_week(reports)
     return (
         dedupe_reports(reports)
-        .withColumn("_late", late_by)
-        .where(F.col("_late") > days * DAY_SECONDS)
+        .where(is_late(days))
         .select(
             "report_id",
             "name",
@@ -119,7 +117,7 @@ def late_reports(reports: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
             "region",
             "week_start",
             "reported_at",
-            F.floor(F.col("_late") / DAY_SECONDS).cast("int").alias("days_late"),
+            F.floor(micros_after_week() / DAY_MICROS).cast("int").alias("days_late"),
         )
     )
 
@@ -214,35 +212,71 @@ def release_sales_curve(current: DataFrame) -> DataFrame:
     )
 
 
-def weekly_units_forecast(current: DataFrame, history_weeks: int = 12, horizon: int = 4) -> DataFrame:
-    """Forecast units for the next ``horizon`` weeks of every platform and region.
+def _expected_units(series: Window) -> F.Column:
+    """The forecast for a block of four weeks: mean units of the three reported blocks before it, at least 0."""
+    before = series.rowsBetween(-3, -1)
+    return F.greatest(F.sum("_sum").over(before) / F.sum("_n").over(before), F.lit(0.0))
+
+
+def _blocks(weekly: DataFrame) -> DataFrame:
+    """Weekly units with ``_block``: how many whole spans of four weeks lie between the feed's last week and theirs."""
+    last = weekly.agg(F.max("week_start").alias("_last"))
+    return weekly.crossJoin(F.broadcast(last)).withColumn("_block", F.floor(F.datediff("_last", "week_start") / 28).cast("int"))
+
+
+def weekly_units_forecast(weekly: DataFrame, horizon: int = 4) -> DataFrame:
+    """Forecast units for the ``horizon`` weeks after the feed's last week.
 
-    Each series is fitted with a least-squares line over its last
-    ``history_weeks`` weeks (``regr_slope``/``regr_intercept``, plain
-    aggregates) and extended; a series with one point is carried flat.
+    ``weekly`` holds rows of ``weekly_platform_region_totals``. The forecast is the level
+    of the last three spans of four weeks with reported units; sales are too irregular
+    for a trend to help. Platforms and regions without units in the last four weeks have
+    ended and get no forecast.
     """
-    weekly = weekly_platform_region_totals(current).where(F.col("units").isNotNull())
-    last = weekly.groupBy("platform", "region").agg(F.max("week_start").alias("_last"))
-    recent = weekly.join(last, ["platform", "region"]).withColumn(
-        "_t", (F.datediff("week_start", "_last") / 7).cast("double")
+    series = Window.partitionBy("platform", "region").orderBy(F.desc("_block"))
+    sums = _blocks(weekly).where("units is not null").groupBy("platform", "region", "_last", "_block").agg(F.sum("units").alias("_sum"), F.count("units").alias("_n"))
+    latest = series.rowsBetween(-2, 0)
+    level = F.greatest(F.sum("_sum").over(latest) / F.sum("_n").over(latest), F.lit(0.0))
+    return (
+        sums.select("*", level.alias("forecast_units"), F.sum("_n").over(latest).alias("points"))
+        .where("_block = 0")
+        .select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("weeks_ahead"))
+        .select("platform", "region", F.date_add("_last", F.col("weeks_ahead") * 7).alias("week_start"), "weeks_ahead", "forecast_units", "points")
     )
-    recent = recent.where(F.col("_t") > -history_weeks)
-    fit = recent.groupBy("platform", "region", "_last").agg(
-        F.regr_slope("units", "_t").alias("slope"),
-        F.regr_intercept("units", "_t").alias("intercept"),
-        F.avg("units").alias("_mean"),
-        F.count(F.lit(1)).alias("points"),
+
+
+def weekly_units_forecast_accuracy(weekly: DataFrame) -> DataFrame:
+    """Error of the forecast on every reported week, beside repeating the last known value.
+
+    Each span of four weeks is forecast from older ones only, as ``weekly_units_forecast``
+    would have done then. Per platform and region: the ``weeks`` scored, their
+    ``mean_units``, and the mean absolute ``forecast_error`` and ``baseline_error``.
+    """
+    keys = ["platform", "region", "_block"]
+    known = _blocks(weekly).where("units is not null")
+    blocks = known.groupBy(*keys).agg(F.sum("units").alias("_sum"), F.count("units").alias("_n"), F.max_by("units", "week_start").alias("_latest"))
+    series = Window.partitionBy("platform", "region").orderBy(F.desc("_block"))
+    expected = blocks.select(*keys, _expected_units(series).alias("_forecast"), F.lag("_latest").over(series).alias("_repeated"))
+    error = lambda c: F.avg(F.abs(F.col(c) - F.col("units")))
+    return (
+        known.join(expected.where("_forecast is not null"), keys)
+        .groupBy("platform", "region")
+        .agg(F.count("units").alias("weeks"), F.avg("units").alias("mean_units"), error("_forecast").alias("forecast_error"), error("_repeated").alias("baseline_error"))
     )
-    steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
-    forecast = fit.select("*", steps)
-    value = F.when(F.col("slope").isNotNull(), F.col("intercept") + F.col("slope") * F.col("step")).otherwise(F.col("_mean"))
-    return forecast.select(
-        "platform",
-        "region",
-        F.date_add("_last", F.col("step") * 7).alias("week_start"),
-        F.col("step").cast("int").alias("weeks_ahead"),
-        value.alias("forecast_units"),
-        "points",
+
+
+def report_gaps(current: DataFrame) -> DataFrame:
+    """Runs of weeks without a report between two reported weeks of a release in a region.
+
+    One row per gap: ``gap_start`` (the first missing week), ``resumed`` (the next
+    reported week) and ``missing_weeks``. Neighbouring weeks less than 14 days apart
+    enclose no gap.
+    """
+    weeks = Window.partitionBy("name", "platform", "region").orderBy("week_start")
+    days = F.datediff("resumed", "week_start")
+    return (
+        current.select("name", "platform", "region", "week_start", F.lead("week_start").over(weeks).alias("resumed"))
+        .where(days >= 14)
+        .select("name", "platform", "region", F.date_add("week_start", 7).alias("gap_start"), "resumed", (F.floor(days / 7) - 1).cast("int").alias("missing_weeks"))
     )
 
 
@@ -266,6 +300,11 @@ WEEKLY_PLATFORM_REGION_TOTALS_SQL = (
     _CUR + "SELECT platform, region, week_start, SUM(units) AS units, count(*) AS reports FROM current "
     "GROUP BY platform, region, week_start"
 )
+REPORT_GAPS_SQL = (
+    _CUR + ", n AS (SELECT *, lead(week_start) OVER (PARTITION BY name, platform, region ORDER BY week_start) AS resumed FROM current)\n"
+    "SELECT name, platform, region, CAST(week_start + INTERVAL 7 DAY AS DATE) AS gap_start, resumed, "
+    "CAST((resumed - week_start) // 7 - 1 AS INTEGER) AS missing_weeks FROM n WHERE resumed - week_start >= 14"
+)
 LATE_REPORTS_SQL = (
     "WITH d AS (SELECT DISTINCT * FROM sales_reports), s AS (SELECT *, epoch(reported_at) - "
     "(epoch(CAST(week_start AS TIMESTAMP)) + 7 * 86400) AS late FROM d)\n"

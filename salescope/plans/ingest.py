@@ -3,8 +3,8 @@
 ``load_raw_sales`` reads the headed sheet as text and stores it once as a
 Parquet table; ``export_enriched_csv`` writes the enriched rows as headed CSV;
 ``run_sales_report`` chains loading, typing, enrichment, export and the fifteen
-standard reports, storing the enriched table once so that every report reads
-it instead of recomputing the rank and totals.
+standard reports. The typed rows and the enriched table are stored once, and every
+report reads one of them.
 """
 
 from __future__ import annotations
@@ -15,20 +15,26 @@ from pyspark.sql import functions as F
 from salescope.plans import reports, sheet
 from salescope.sources.catalog import create_table_if_absent, read_table, register_view
 from salescope.sources.csv import read_csv, write_csv
+from salescope.sources.storage import stored
 from salescope.sources.tables import SHEET_SCHEMA
 
 
 def load_raw_sales(
-    spark: SparkSession, csv_path: str, table: str, view: str | None = None, path: str | None = None
+    spark: SparkSession,
+    csv_path: str,
+    table: str,
+    view: str | None = None,
+    path: str | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Store the sheet at ``csv_path`` as Parquet table ``table`` unless it exists.
 
     The CSV is read with a declared all-text schema (header row skipped), named
     as a session view, copied with ``CREATE TABLE IF NOT EXISTS ... AS SELECT``
     and read back by name. A rerun against an existing table leaves it as it
-    is, even when the CSV changed.
+    is, even when the CSV changed. ``multi_line`` is as in ``read_csv``.
     """
-    raw = read_csv(spark, csv_path, schema=SHEET_SCHEMA)
+    raw = read_csv(spark, csv_path, schema=SHEET_SCHEMA, multi_line=multi_line)
     name = view or f"{table.replace('.', '_')}_source"
     register_view(raw, name)
     create_table_if_absent(spark, name, table, path)
@@ -92,7 +98,7 @@ def run_sales_report(
     to keyword parameters for it (e.g. another platform code).
     """
     raw = load_raw_sales(spark, csv_path, table, path=table_path)
-    typed = sheet.typed_sales(raw)
+    typed = stored(sheet.typed_sales(raw), "typed-sales")
     enriched_path = f"{out_root}/enriched"
     sheet.enriched_sales(typed).write.mode("overwrite").parquet(enriched_path)
     enriched = spark.read.parquet(enriched_path)
@@ -115,7 +121,7 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     value; each part file is then read by one task, which is bounded by the
     size one write task produced.
     """
-    return read_csv(spark, path, multi_line=True)
+    return read_csv(spark, path)
 
 
 # The export read back as text: every enriched column rendered as the CSV holds it.

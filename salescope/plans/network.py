@@ -1,13 +1,8 @@
 """Relations between publishers and between titles.
 
 ``publisher_components`` finds families of publishers linked by a shared
-title. It never builds publisher pairs: it propagates the smallest label over
-the bipartite publisher–title graph, alternating "title takes the smallest
-label of its publishers" and "publisher takes the smallest label of its
-titles", plus a pointer-jumping step, until no label changes. Titles with a
-single publisher link nothing and are dropped first, so the rounds run over
-the few shared titles. Each round is a few aggregates and joins; the labels
-are checkpointed every round so the plan does not grow with the rounds.
+title. It never builds publisher pairs: each publisher of a title is linked to
+the title's smallest one, and the components of those links are the families.
 
 ``near_duplicate_titles`` finds title pairs one edit apart without comparing
 all pairs: names are joined on their one-character deletions (same position
@@ -21,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.functions.text import fold
-from salescope.sources.storage import checkpoint_root
+from salescope.operators.components import connected_components
 
 
 def publisher_title_edges(typed: DataFrame) -> DataFrame:
@@ -33,51 +28,23 @@ def publisher_title_edges(typed: DataFrame) -> DataFrame:
     )
 
 
-def publisher_components(typed: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Per publisher: the smallest publisher of its family (``component``) and the family ``size``.
-
-    Raises ``RuntimeError`` if labels still change after ``max_rounds`` rounds.
-    """
-    checkpoint_root(typed.sparkSession)
+def publisher_components(typed: DataFrame) -> DataFrame:
+    """Per publisher: the smallest publisher of its family (``component``) and the family ``size``."""
     pairs = publisher_title_edges(typed)
-    # Only titles released by two or more publishers link anything.
-    linking = pairs.groupBy("name").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("name")
-    edges = pairs.join(linking, "name", "left_semi").checkpoint(eager=True)
-    labels = (
-        typed.where(F.col("publisher").isNotNull())
-        .select("publisher")
-        .distinct()
-        .withColumn("label", F.col("publisher"))
-        .checkpoint(eager=True)
-    )
-    for _ in range(max_rounds):
-        title_label = edges.join(labels, "publisher").groupBy("name").agg(F.min("label").alias("t"))
-        reached = edges.join(title_label, "name").groupBy("publisher").agg(F.min("t").alias("r"))
-        stepped = labels.join(reached, "publisher", "left").select(
-            "publisher", F.least("label", F.coalesce("r", "label")).alias("label")
-        )
-        parent = stepped.select(F.col("publisher").alias("label"), F.col("label").alias("parent"))
-        jumped = stepped.join(parent, "label", "left").select(
-            "publisher", F.least("label", F.coalesce("parent", "label")).alias("label")
-        )
-        jumped = jumped.checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "publisher").where(
-            F.col("label") != F.col("old")
-        )
-        labels = jumped
-        if changed.limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"publisher labels still changing after {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("publisher", F.col("label").alias("component"), "size")
+    # One link to a title's smallest publisher joins all of them, without any pairs.
+    leaders = pairs.groupBy("name").agg(F.min("publisher").alias("leader"))
+    families = connected_components(pairs.join(leaders, "name"), "publisher", "leader").withColumnRenamed("node", "publisher")
+    publishers = typed.where(F.col("publisher").isNotNull()).select("publisher").distinct()
+    labels = publishers.join(families, "publisher", "left").select("publisher", F.coalesce("component", "publisher").alias("component"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("publisher", "component", "size")
 
 
 def deletion_variants(c: str) -> F.Column:
-    """Every ``(position, text)`` obtained by deleting one character of ``c``."""
+    """Position and hash of every text obtained by deleting one character of ``c``."""
     return F.expr(
         f"transform(sequence(1, char_length(`{c}`)), "
-        f"i -> named_struct('pos', i, 'key', concat(substring(`{c}`, 1, i - 1), substring(`{c}`, i + 1))))"
+        f"i -> named_struct('pos', i, 'key', xxhash64(concat(substring(`{c}`, 1, i - 1), substring(`{c}`, i + 1)))))"
     )
 
 
@@ -87,7 +54,7 @@ def near_duplicate_titles(typed: DataFrame) -> DataFrame:
     Two strings one replacement apart lose the same character position to the
     same text (joined on ``(publisher, deleted text, position)``); one insertion
     apart, the shorter equals a deletion of the longer (joined on ``(publisher,
-    text)``). Only such candidates are formed, then checked with ``levenshtein``.
+    text)``). Texts are joined by hash; ``levenshtein`` then checks each candidate.
     """
     names = (
         typed.where(F.col("publisher").isNotNull() & F.col("name").isNotNull())
@@ -100,7 +67,7 @@ def near_duplicate_titles(typed: DataFrame) -> DataFrame:
     a = deletions.select("publisher", "key", "pos", F.col("folded").alias("name_a"))
     b = deletions.select("publisher", "key", "pos", F.col("folded").alias("name_b"))
     replaced = a.join(b, ["publisher", "key", "pos"]).where(F.col("name_a") < F.col("name_b"))
-    shorter = names.select("publisher", F.col("folded").alias("key"), F.col("folded").alias("short"))
+    shorter = names.select("publisher", F.xxhash64("folded").alias("key"), F.col("folded").alias("short"))
     longer = deletions.select("publisher", "key", F.col("folded").alias("long"))
     inserted = shorter.join(longer, ["publisher", "key"]).select(
         "publisher",

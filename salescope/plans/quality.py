@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from salescope.functions.measures import REGION_COLUMNS, row_total
 from salescope.functions.parsing import fails_to_parse, parse_decimal, parse_int, parse_year
 from salescope.functions.text import fold
-from salescope.operators.lookup import checked_broadcast
 from salescope.operators.totals import by_dimension
 from salescope.plans.sheet import TYPED_COLUMNS, TYPED_SALES_CTE, typed_sales
 from salescope.sources.tables import SHEET_COLUMNS
@@ -148,7 +147,7 @@ def spelling_variants(raw: DataFrame) -> DataFrame:
 def unknown_platforms(raw: DataFrame, platforms: DataFrame) -> DataFrame:
     """Sheet platform codes missing from the lookup, with how many rows use them."""
     used = raw.where(F.col("platform").isNotNull()).groupBy("platform").agg(F.count(F.lit(1)).alias("rows"))
-    return used.join(checked_broadcast(platforms.select("platform")), "platform", "left_anti")
+    return used.join(platforms.select("platform"), "platform", "left_anti")
 
 
 def releases_outside_platform_life(typed: DataFrame, platforms: DataFrame) -> DataFrame:
@@ -158,7 +157,7 @@ def releases_outside_platform_life(typed: DataFrame, platforms: DataFrame) -> Da
     outside = (yr < F.col("launch_year")) | (F.col("end_year").isNotNull() & (yr > F.col("end_year")))
     return (
         typed.where(F.col("year").isNotNull())
-        .join(checked_broadcast(life), "platform")
+        .join(life, "platform")
         .where(outside)
         .select("source_rank", "name", "platform", "year", "launch_year", "end_year")
     )

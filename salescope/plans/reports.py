@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from salescope.functions.measures import sum_as
 from salescope.functions.predicates import contains, equals, in_year, since_year
-from salescope.operators.lookup import join_lookup
 from salescope.operators.ranking import number_rows, rank_of_rows, top_k
 from salescope.operators.shares import share_of_total
 from salescope.operators.totals import dimension_total, leaderboard
@@ -161,7 +160,7 @@ def top_titles_of_year_shares(typed: DataFrame, year: int = 2001, k: int = 10) -
 def platform_colours(typed: DataFrame, platforms: DataFrame, k: int = 10) -> DataFrame:
     """Top-ranked rows with the chart colour of their own platform (NULL if unknown)."""
     colours = platforms.select("platform", "colour")
-    return join_lookup(top_ranked(typed, k), colours, "platform").select(*_RANKED_COLUMNS, "colour")
+    return top_ranked(typed, k).join(colours, "platform", "left").select(*_RANKED_COLUMNS, "colour")
 
 
 # ---------------------------------------------------------------- SQL statements of the results

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from salescope.functions.measures import REGION_COLUMNS, group_total, row_total, sum_as
 from salescope.functions.parsing import format_year, parse_decimal, parse_int, parse_year
 from salescope.functions.predicates import contains, date_text_contains, equals, in_year, since_year
-from salescope.operators.lookup import checked_broadcast, map_labels
 from salescope.operators.ranking import global_rank, top_k
 from salescope.operators.shares import share_of_total
 from salescope.operators.totals import dimension_total
 from salescope.plans.sheet import RANK_ORDER, TYPED_COLUMNS, TYPED_SALES_CTE, with_global_sales
 from salescope.sources.catalog import materialize, read_table, register_view
+from salescope.sources.storage import stored
 
 MEASURE_CELLS = ("na_sales", "eu_sales", "jp_sales", "other_sales", "global_sales")
 
@@ -133,8 +133,12 @@ def distinct_rows(typed: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def attach_one_total(typed: DataFrame, dim: str, out: str) -> DataFrame:
-    """Typed rows with one dimension's total attached (NULL key, NULL total)."""
-    return typed.join(dimension_total(typed, dim, out), dim, "left").select(*TYPED_COLUMNS, out)
+    """Typed rows with one dimension's total attached (NULL key, NULL total).
+
+    The totals are stored first: a small table's size is then known to the planner,
+    which sends it to all tasks instead of shuffling every row by a key of few values.
+    """
+    return typed.join(stored(dimension_total(typed, dim, out), f"{dim}-totals"), dim, "left").select(*TYPED_COLUMNS, out)
 
 
 def ranked_rows(typed: DataFrame) -> DataFrame:
@@ -163,17 +167,9 @@ def genre_shares(typed: DataFrame) -> DataFrame:
     return share_of_total(with_global_sales(typed).select("genre", "global_sales"), "genre", "global_sales")
 
 
-def platform_colour_labels(typed: DataFrame, platforms: DataFrame, max_entries: int = 10_000) -> DataFrame:
-    """Every row's platform colour from a dictionary built from the platform lookup.
-
-    The lookup is fetched to the driver only after its size is checked; above
-    ``max_entries`` codes the colours are joined instead.
-    """
-    pairs = platforms.select("platform", "colour").where(F.col("platform").isNotNull())
-    if pairs.limit(max_entries + 1).count() <= max_entries:
-        mapping = {r["platform"]: r["colour"] for r in pairs.collect()}
-        return typed.select("name", "platform", map_labels("platform", mapping).alias("colour"))
-    return typed.join(checked_broadcast(pairs), "platform", "left").select("name", "platform", "colour")
+def platform_colour_labels(typed: DataFrame, platforms: DataFrame) -> DataFrame:
+    """Every row's platform colour by its platform code; unknown codes get none."""
+    return typed.join(platforms.select("platform", "colour"), "platform", "left").select("name", "platform", "colour")
 
 
 # ---------------------------------------------------------------- SQL statements of the results

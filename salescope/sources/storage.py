@@ -1,17 +1,16 @@
 """Shared scratch space for checkpoints and stored intermediate tables.
 
 Work that must survive a lost executor is written under the folder the cluster
-names in ``spark.checkpoint.dir`` (a shared file system on a real cluster). When
-the session has no such folder, one is set beneath the warehouse directory,
-which is shared storage as well; nothing is ever written to a machine-local
-temporary folder.
+names in ``spark.checkpoint.dir``, which all executors must reach. A session in
+local mode without that setting uses a folder beneath its warehouse directory; on a
+cluster a missing or machine-local folder is an error before any work starts.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SUBDIR = "salescope-checkpoints"
 
@@ -23,15 +22,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     except Exception:
         # Spark Connect: the server keeps its own checkpoint folder.
         return (spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
+    configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not sc.master.startswith("local") and (not configured or configured.startswith("file:")):
+        raise ValueError(f"spark.checkpoint.dir must name a folder that all executors share, not {configured!r}")
+    if not sc.getCheckpointDir():
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        configured = f"{warehouse}/{_SUBDIR}"
-    sc.setCheckpointDir(configured)
-    return (sc.getCheckpointDir() or configured).rstrip("/")
+        sc.setCheckpointDir(configured or f"{warehouse}/{_SUBDIR}")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -39,6 +36,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet to a new scratch folder and read back."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable Parquet table."""
     try:

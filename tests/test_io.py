@@ -8,6 +8,7 @@ from helpers import rows_of
 from salescope.plans import ingest, quality, sheet
 from salescope.sources.csv import write_csv
 from salescope.sources.tables import SHEET_COLUMNS, read_sheet
+from salescope.streaming import sheet_files
 
 
 def test_load_keeps_rows_and_ignores_a_changed_sheet(spark, small_dir, scratch):
@@ -56,3 +57,14 @@ def test_csv_quoting_round_trip(spark, scratch):
     write_csv(df, out)
     back = {int(r["n"]): r["name"] for r in ingest.read_export(spark, out).collect()}
     assert back == dict(enumerate(names))
+
+
+def test_a_quoted_line_break_survives_loading(spark, scratch):
+    # A made-up title with a comma, doubled quotes and a line break.
+    title = 'Quest, "the\nsecond"'
+    sheet_row = spark.createDataFrame([(("1", title) + ("x",) * 9)], ", ".join(f"{c} string" for c in SHEET_COLUMNS))
+    out = os.path.join(scratch, "io-line-break")
+    write_csv(sheet_row, out)
+    assert [r["name"] for r in ingest.load_raw_sales(spark, out, "io_line_break", path=f"{out}-table").collect()] == [title]
+    sheet_files.ingest_sales(spark, out, f"{out}-typed", f"{out}-progress").awaitTermination()
+    assert [r["name"] for r in spark.read.parquet(f"{out}-typed").collect()] == [title]

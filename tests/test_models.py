@@ -1,13 +1,12 @@
-"""Learned models beat trivial baselines on held-out rows; the forecast extends a line exactly."""
+"""Learned models beat trivial baselines on held-out rows, and so does the forecast on later weeks."""
 
 from __future__ import annotations
 
 import datetime as dt
-import math
 
-import numpy as np
 from pyspark.sql import functions as F
 
+from salescope import jobs
 from salescope.plans import feed, models, sheet
 from salescope.sources.tables import read_sheet
 
@@ -44,15 +43,16 @@ def test_clusters_reduce_spread(spark, data_dir):
     assert within < total
 
 
-def test_forecast_extends_a_line(spark):
-    # A made-up weekly series on an exact line.
-    start = dt.date(2020, 1, 6)
-    weeks = [start + dt.timedelta(days=7 * i) for i in range(20)]
-    rows = [("AB", "NA", w, 2.0 + 0.5 * i) for i, w in enumerate(weeks)]
-    current = spark.createDataFrame(rows, "platform string, region string, week_start date, units double")
-    got = feed.weekly_units_forecast(current, history_weeks=12, horizon=4).orderBy("weeks_ahead").collect()
-    t = np.arange(-11, 1, dtype=float)
-    slope, intercept = np.polyfit(t, [2.0 + 0.5 * (19 + x) for x in t], 1)
-    for r in got:
-        assert r["week_start"] == weeks[-1] + dt.timedelta(days=7 * r["weeks_ahead"])
-        assert math.isclose(r["forecast_units"], intercept + slope * r["weeks_ahead"], rel_tol=1e-9)
+def test_forecast_of_running_and_ended_series(spark):
+    # Made-up weekly series: one runs to the end of the feed, one only has returns, one ended early.
+    weeks = [dt.date(2020, 1, 6) + dt.timedelta(days=7 * i) for i in range(20)]
+    rows = [("AB", "NA", w, 4.0 + i % 2) for i, w in enumerate(weeks)] + [("AB", "EU", w, -1.0) for w in weeks] + [("CD", "NA", w, 9.0) for w in weeks[:8]]
+    weekly = spark.createDataFrame(rows, "platform string, region string, week_start date, units double")
+    got = {(r.platform, r.region, r.week_start): r.forecast_units for r in feed.weekly_units_forecast(weekly).collect()}
+    ahead = [weeks[-1] + dt.timedelta(days=7 * i) for i in range(1, 5)]
+    assert got == {("AB", region, w): units for region, units in (("NA", 4.5), ("EU", 0.0)) for w in ahead}
+
+
+def test_forecast_beats_repeating_the_last_value(spark, data_dir):
+    rows = jobs.weekly_units_forecast_accuracy(spark, f"{data_dir}/sf0.01").collect()
+    assert sum(r.weeks * r.forecast_error for r in rows) < sum(r.weeks * r.baseline_error for r in rows)

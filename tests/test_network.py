@@ -83,3 +83,11 @@ def test_near_duplicates_small_cases(spark):
     typed = spark.createDataFrame(rows, "name string, publisher string")
     got = {(r["name_a"], r["name_b"]) for r in network.near_duplicate_titles(typed).collect()}
     assert got == {("quest", "qwest"), ("quest", "quests"), ("cafe", "café")}
+
+
+def test_components_of_a_chain_in_the_worst_order(spark):
+    # Made-up publishers: the smallest name at one end, the others descending towards the far end.
+    order = [0, *range(400, 0, -1)]
+    rows = [(f"T{i}", f"P{p:03d}") for i, pair in enumerate(zip(order, order[1:])) for p in pair]
+    families = network.publisher_components(spark.createDataFrame(rows, "name string, publisher string"))
+    assert {(r["component"], r["size"]) for r in families.collect()} == {("P000", 401)}
