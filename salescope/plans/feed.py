@@ -212,55 +212,67 @@ def release_sales_curve(current: DataFrame) -> DataFrame:
     )
 
 
-def _expected_units(series: Window) -> F.Column:
-    """The forecast for a block of four weeks: mean units of the three reported blocks before it, at least 0."""
-    before = series.rowsBetween(-3, -1)
-    return F.greatest(F.sum("_sum").over(before) / F.sum("_n").over(before), F.lit(0.0))
+#: Units of a platform and region fall by about this factor each week once its latest releases are out.
+WEEKLY_DECAY = 0.9
 
 
 def _blocks(weekly: DataFrame) -> DataFrame:
-    """Weekly units with ``_block``: how many whole spans of four weeks lie between the feed's last week and theirs."""
+    """Reported weekly units, cut into blocks of four weeks back from the feed's last week (``_block`` 0).
+
+    ``_step`` is the place of a week in its block, 1 to 4.
+    """
     last = weekly.agg(F.max("week_start").alias("_last"))
-    return weekly.crossJoin(F.broadcast(last)).withColumn("_block", F.floor(F.datediff("_last", "week_start") / 28).cast("int"))
+    age = F.floor(F.datediff("_last", "week_start") / 7).cast("int")
+    return (
+        weekly.crossJoin(F.broadcast(last))
+        .where("units is not null")
+        .select("*", F.floor(age / 4).cast("int").alias("_block"), (4 - age % 4).alias("_step"))
+    )
+
+
+def _decayed(units: str, steps: str) -> F.Column:
+    return F.greatest(F.col(units), F.lit(0.0)) * F.pow(F.lit(WEEKLY_DECAY), F.col(steps))
 
 
 def weekly_units_forecast(weekly: DataFrame, horizon: int = 4) -> DataFrame:
     """Forecast units for the ``horizon`` weeks after the feed's last week.
 
-    ``weekly`` holds rows of ``weekly_platform_region_totals``. The forecast is the level
-    of the last three spans of four weeks with reported units; sales are too irregular
-    for a trend to help. Platforms and regions without units in the last four weeks have
-    ended and get no forecast.
+    ``weekly`` holds rows of ``weekly_platform_region_totals``. Sales fall from week to
+    week after a release, so the last known units (returns count as 0) are carried on
+    with ``WEEKLY_DECAY``. Platforms and regions without units in the last four weeks
+    have ended and get no forecast.
     """
-    series = Window.partitionBy("platform", "region").orderBy(F.desc("_block"))
-    sums = _blocks(weekly).where("units is not null").groupBy("platform", "region", "_last", "_block").agg(F.sum("units").alias("_sum"), F.count("units").alias("_n"))
-    latest = series.rowsBetween(-2, 0)
-    level = F.greatest(F.sum("_sum").over(latest) / F.sum("_n").over(latest), F.lit(0.0))
-    return (
-        sums.select("*", level.alias("forecast_units"), F.sum("_n").over(latest).alias("points"))
-        .where("_block = 0")
-        .select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("weeks_ahead"))
-        .select("platform", "region", F.date_add("_last", F.col("weeks_ahead") * 7).alias("week_start"), "weeks_ahead", "forecast_units", "points")
+    latest = _blocks(weekly).where("_block = 0").groupBy("platform", "region", "_last").agg(F.max_by("units", "week_start").alias("_latest"))
+    return latest.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("weeks_ahead")).select(
+        "platform",
+        "region",
+        F.date_add("_last", F.col("weeks_ahead") * 7).alias("week_start"),
+        "weeks_ahead",
+        _decayed("_latest", "weeks_ahead").alias("forecast_units"),
     )
 
 
 def weekly_units_forecast_accuracy(weekly: DataFrame) -> DataFrame:
     """Error of the forecast on every reported week, beside repeating the last known value.
 
-    Each span of four weeks is forecast from older ones only, as ``weekly_units_forecast``
+    Each block of four weeks is forecast from older ones only, as ``weekly_units_forecast``
     would have done then. Per platform and region: the ``weeks`` scored, their
     ``mean_units``, and the mean absolute ``forecast_error`` and ``baseline_error``.
     """
     keys = ["platform", "region", "_block"]
-    known = _blocks(weekly).where("units is not null")
-    blocks = known.groupBy(*keys).agg(F.sum("units").alias("_sum"), F.count("units").alias("_n"), F.max_by("units", "week_start").alias("_latest"))
+    known = _blocks(weekly)
     series = Window.partitionBy("platform", "region").orderBy(F.desc("_block"))
-    expected = blocks.select(*keys, _expected_units(series).alias("_forecast"), F.lag("_latest").over(series).alias("_repeated"))
-    error = lambda c: F.avg(F.abs(F.col(c) - F.col("units")))
+    latest = known.groupBy(*keys).agg(F.max_by("units", "week_start").alias("_latest"))
+    before = latest.select(*keys, F.lag("_latest").over(series).alias("_before")).where("_before is not null")
     return (
-        known.join(expected.where("_forecast is not null"), keys)
+        known.join(before, keys)
         .groupBy("platform", "region")
-        .agg(F.count("units").alias("weeks"), F.avg("units").alias("mean_units"), error("_forecast").alias("forecast_error"), error("_repeated").alias("baseline_error"))
+        .agg(
+            F.count("units").alias("weeks"),
+            F.avg("units").alias("mean_units"),
+            F.avg(F.abs(_decayed("_before", "_step") - F.col("units"))).alias("forecast_error"),
+            F.avg(F.abs(F.col("_before") - F.col("units"))).alias("baseline_error"),
+        )
     )
 
 
