@@ -6,6 +6,12 @@
 ``current_reports``, ...). Without ``--output`` the first rows are printed; with
 it the whole result is written (replacing ``PATH``). Submit it with
 ``spark-submit`` to run on a cluster; the session comes from the environment.
+
+Standard reports take their parameters with ``--set``, and the whole report run starts
+from a headed CSV file:
+
+    python -m salescope top_on_platform /data/sales --set platform=PS4 --set k=20
+    python -m salescope run_sales_report /landing/sheet.csv --output /data/report-run
 """
 
 from __future__ import annotations
@@ -17,7 +23,9 @@ import sys
 from pyspark.sql import SparkSession
 
 from salescope import jobs
+from salescope.plans import ingest, reports, sheet
 from salescope.sources.csv import write_csv
+from salescope.sources.tables import read_sheet
 
 
 def job_names() -> list[str]:
@@ -34,17 +42,32 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables", nargs="?", help="folder holding game_sales, sales_reports, platform_info")
     parser.add_argument("--output", help="write the result here instead of printing it")
     parser.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="parameter of a standard report")
+    parser.add_argument("--table", default="raw_sales", help="catalog table that run_sales_report loads the sheet into")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --output")
     parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = parser.parse_args(argv)
     if args.job == "list":
-        print("\n".join(job_names()))
+        print("\n".join([*job_names(), "run_sales_report"]))
         return 0
-    if args.job not in job_names() or not args.tables:
+    whole_run = args.job == "run_sales_report"
+    if whole_run and not (args.tables and args.output):
+        parser.error("run_sales_report needs a CSV file and --output")
+    given = dict(pair.split("=", 1) for pair in args.set)
+    if given and not hasattr(reports, args.job):
+        parser.error(f"{args.job} takes no parameters")
+    if args.job not in job_names() and not whole_run or not args.tables:
         parser.error(f"unknown job {args.job!r} or missing tables folder; try 'list'")
     builder = SparkSession.builder.appName(f"salescope-{args.job}")
     spark = builder.config("spark.ui.enabled", str(args.ui).lower()).getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.tables)
+    if whole_run:
+        ingest.run_sales_report(spark, args.tables, args.table, args.output).show(100, truncate=False)
+        return 0
+    if given:
+        values = {name: int(value) if value.isdecimal() else value for name, value in given.items()}
+        result = getattr(reports, args.job)(sheet.typed_sales(read_sheet(spark, args.tables)), **values)
+    else:
+        result = getattr(jobs, args.job)(spark, args.tables)
     if args.output is None:
         result.show(args.rows, truncate=False)
     elif args.format == "csv":

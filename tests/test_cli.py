@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 from salescope.__main__ import job_names, main
+from salescope.sources.csv import write_csv
+from salescope.sources.tables import read_sheet
 
 
 def test_lists_every_job():
@@ -17,3 +19,17 @@ def test_writes_a_result(spark, small_dir, scratch):
     out = os.path.join(scratch, "cli-top-titles")
     assert main(["top_titles", small_dir, "--output", out]) == 0
     assert spark.read.parquet(out).count() == 10
+
+
+def test_reports_take_parameters(spark, small_dir, scratch):
+    out = os.path.join(scratch, "cli-on-platform")
+    code = read_sheet(spark, small_dir).groupBy("platform").count().orderBy("count", ascending=False).first()["platform"]
+    assert main(["top_on_platform", small_dir, "--set", f"platform={code}", "--set", "k=3", "--output", out]) == 0
+    assert spark.read.parquet(out).count() == 3
+
+
+def test_the_whole_run_starts_from_a_csv_file(spark, small_dir, scratch):
+    source, out = os.path.join(scratch, "cli-sheet"), os.path.join(scratch, "cli-run")
+    write_csv(read_sheet(spark, small_dir), source)
+    assert main(["run_sales_report", source, "--table", "cli_sales", "--output", out]) == 0
+    assert spark.read.parquet(f"{out}/reports/top_titles").count() == 10
