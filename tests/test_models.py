@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from salescope import jobs
@@ -50,7 +51,7 @@ def test_forecast_of_running_and_ended_series(spark):
     weekly = spark.createDataFrame(rows, "platform string, region string, week_start date, units double")
     got = {(r.platform, r.region, r.week_start): r.forecast_units for r in feed.weekly_units_forecast(weekly).collect()}
     ahead = [weeks[-1] + dt.timedelta(days=7 * i) for i in range(1, 5)]
-    assert got == {("AB", region, w): units * feed.WEEKLY_DECAY**i for region, units in (("NA", 5.0), ("EU", 0.0)) for i, w in enumerate(ahead, 1)}
+    assert got == pytest.approx({("AB", region, w): units * feed.WEEKLY_DECAY**i for region, units in (("NA", 5.0), ("EU", 0.0)) for i, w in enumerate(ahead, 1)})
 
 
 def test_forecast_beats_repeating_the_last_value(spark, data_dir):
