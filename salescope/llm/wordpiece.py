@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from salescope.llm.texts import keyed_texts, portions
 

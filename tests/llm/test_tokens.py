@@ -6,7 +6,6 @@ import os
 import random
 
 import pytest
-import sentencepiece
 import tiktoken
 from pyspark.sql import functions as F
 
