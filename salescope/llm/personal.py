@@ -29,6 +29,7 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])++")
+_IN_FOURS = re.compile(r"[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{1,4}")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SPELLED_EMAIL = re.compile(r"[A-Za-z0-9._%+-]{1,64} ?[\[(]at[\])] ?[A-Za-z0-9-]+(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z0-9-]+)+")
 _ASSIGNED = re.compile(r"[=:] ?\"?([A-Za-z0-9+/_-]{16,})")
@@ -109,10 +110,12 @@ def candidates(text: str, taken: list[tuple[int, int, str]], digit_runs: list[tu
         good, bad = GAZETTEER[KINDS[kind]]
         attached = text[start - 1 : start].isalnum() or text[stop : stop + 1].isalnum()
         digits = sum(c.isdigit() for c in value)
-        shape = (True, None, digits in (13, 14, 15, 16), " " in value or "-" in value, len(set(value)) >= 10 and 0 < digits < len(value))[kind]
+        # A card's check digit has failed already: written in fours or near a word for cards it is a misspelt one, else just a number.
+        is_card = kind == 2
+        shape = (True, None, _IN_FOURS.fullmatch(value), " " in value or "-" in value, len(set(value)) >= 10 and 0 < digits < len(value))[kind]
         votes = (
-            int(bool(shape)),
-            1 if near & good else 0 if near & bad else -1,
+            1 if shape else -1 if is_card else 0,
+            1 if near & good else 0 if near & bad or is_card and not shape else -1,
             0 if attached else 1 if before.rstrip(" \"'").endswith((":", "=", "+", "#")) else -1,
             -1 if kind in (0, 4) else 0 if len(set(value) - set(" -")) <= 2 else -1,
         )

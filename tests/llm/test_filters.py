@@ -90,12 +90,15 @@ def test_strict_spans_equal_the_plain_patterns():
 
 
 def test_labelers_add_spans_and_masks_hide_them(spark):
-    # Made-up secrets and card numbers, the latter without a valid check digit.
+    # Made-up secrets, card numbers, mostly without a valid check digit, and other long numbers.
     texts = [f'ok token = "{i:02d}ab34cd56ef78ab90cd12ef34ab56cd78" end' for i in range(30)] + [f"card 45391488034364{i:02d} paid" for i in range(30)] + [None, "", "nothing"]
+    numbers = [f"sum of {n} items" for n in range(4539148803436400, 4539148803436440) if not personal.luhn_valid(str(n))]
+    texts += [*numbers, "sum of 4539 1488 0343 6400 items"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = personal.find_personal_data(docs).join(docs, "doc_id").withColumn("masked", personal.mask(F.coalesce("text", F.lit("")), F.col("spans")))
     rows = {r.doc_id: r.masked for r in found.collect()}
     assert rows[3] == 'ok token = "<SECRET>" end' and rows[40] == "card <CARD> paid" and [rows[i] for i in (60, 61, 62)] == ["", "", "nothing"]
+    assert [rows[i] for i in range(63, 63 + len(numbers))] == numbers and rows[len(texts) - 1] == "sum of <CARD> items"
 
 
 @pytest.mark.parametrize(
