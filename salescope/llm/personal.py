@@ -126,18 +126,22 @@ def estimate_votes(counts: dict[tuple[int, ...], int], rounds: int = 50) -> dict
     """Probability that a candidate is personal for each pattern of votes, by expectation-maximisation.
 
     Starts from the share of positive votes. Each round re-estimates how often each
-    labeler votes for, against or not at all on personal and other candidates.
+    labeler votes for personal and other candidates when it has an opinion. Labelers are
+    taken to be right nine times in ten, with the weight of a tenth of their votes, so
+    that a labeler whom no other one checks can't come to mean its opposite.
     """
     patterns = list(counts)
-    votes = np.array(patterns) + 1
+    votes = np.array(patterns)
     n = np.array([counts[p] for p in patterns], float)
     belief = np.clip([np.mean([v for v in p if v >= 0] or [0.5]) for p in patterns], 0.1, 0.9)
     for _ in range(rounds):
         log_odds = np.log((n @ belief + 1) / (n @ (1 - belief) + 1)) * np.ones(len(patterns))
         for labeler in votes.T:
-            yes = np.bincount(labeler, n * belief, 3) + 1
-            no = np.bincount(labeler, n * (1 - belief), 3) + 1
-            log_odds += np.log(yes / yes.sum())[labeler] - np.log(no / no.sum())[labeler]
+            voted = labeler >= 0
+            trust = 1 + 0.1 * n[voted].sum()
+            yes = np.bincount(labeler[voted], (n * belief)[voted], 2) + trust * np.array([0.1, 0.9])
+            no = np.bincount(labeler[voted], (n * (1 - belief))[voted], 2) + trust * np.array([0.9, 0.1])
+            log_odds[voted] += (np.log(yes / yes.sum()) - np.log(no / no.sum()))[labeler[voted]]
         belief = 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
     return dict(zip(patterns, belief.tolist()))
 
