@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salescope.plans import analytics, feed, ingest, models, network, quality, reports, sheet, steps
 from salescope.operators.ranking import global_rank as global_rank_rows
 from salescope.sources.csv import read_csv, write_csv
-from salescope.sources.storage import scratch_path
+from salescope.sources.storage import scratch_path, stored
 from salescope.sources.tables import SHEET_SCHEMA, read_platforms, read_reports, read_sheet
 
 DEFAULT_PLATFORM = "PQ4"
@@ -177,6 +177,11 @@ def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     return quality.spelling_variants(read_sheet(spark, folder))
 
 
+def clean_sales_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a repaired copy of the sheet as a table of its own and return its rows."""
+    return stored(quality.clean_sales_sheet(read_sheet(spark, folder)), "clean-sheet")
+
+
 def unknown_platforms(spark: SparkSession, folder: str) -> DataFrame:
     return quality.unknown_platforms(read_sheet(spark, folder), read_platforms(spark, folder))
 
@@ -338,6 +343,18 @@ def release_sales_curve(spark: SparkSession, folder: str) -> DataFrame:
     return feed.release_sales_curve(_current(spark, folder))
 
 
+def release_sales_curve_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.release_sales_curve_by_genre(release_sales_curve(spark, folder), _typed(spark, folder))
+
+
+def reporting_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.reporting_completeness(read_reports(spark, folder))
+
+
+def series_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.series_totals(_typed(spark, folder))
+
+
 def weekly_units_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return feed.weekly_units_forecast(weekly_platform_region_totals(spark, folder))
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.measures import REGION_COLUMNS, TOTAL_TYPE, group_total, ratio, sum_as
+from salescope.functions.text import fold, strip_space
 from salescope.operators.ranking import top_k_per_group
 from salescope.operators.shares import shares_within
 from salescope.operators.totals import DIMENSIONS, by_dimension, dimension_totals
@@ -22,6 +23,33 @@ REGION_LABELS = {"na_sales": "NA", "eu_sales": "EU", "jp_sales": "JP", "other_sa
 _BEST_TITLE = [("total_sales", True), ("name", False)]
 
 
+def series_of(name: str) -> F.Column:
+    """The series a title belongs to, folded: without its subtitle and its final number.
+
+    The subtitle starts at the first colon. A final word of digits, or of the letters
+    i, v and x, is a sequel's number unless it is the only word.
+    """
+    main = strip_space(F.regexp_extract(fold(name), r"^[^:]*", 0))
+    series = F.regexp_replace(main, r"(\S)\s+(?:[0-9]+|[ivx]+)$", "$1")
+    return F.when(series != "", series).otherwise(fold(name))
+
+
+def series_totals(typed: DataFrame) -> DataFrame:
+    """Per series of two titles or more: titles, releases, first and last year, total sales."""
+    return (
+        typed.where("name is not null")
+        .groupBy(series_of("name").alias("series"))
+        .agg(
+            F.count_distinct(fold("name")).alias("titles"),
+            F.count(F.lit(1)).alias("releases"),
+            F.min("year").alias("first_year"),
+            F.max("year").alias("last_year"),
+            group_total().alias("total_sales"),
+        )
+        .where("titles >= 2")
+    )
+
+
 def regional_totals(typed: DataFrame) -> DataFrame:
     """Per dimension and value (NULL included): each region's sum, the worldwide sum and rows."""
     measures = (*REGION_COLUMNS, "global_sales")
@@ -375,6 +403,14 @@ REGION_LEADERS_BY_YEAR_SQL = (
   FROM cells WHERE region_total IS NOT NULL)
 SELECT year, region, name, CAST(region_total AS DECIMAL(38,2)) AS region_total FROM numbered WHERE n = 1"""
 )
+SERIES_TOTALS_SQL = (
+    _TYPED
+    + rf""", folded AS (SELECT *, lower(regexp_replace(name, '^\s+|\s+$', '', 'g')) AS title FROM typed WHERE name IS NOT NULL),
+mains AS (SELECT *, regexp_replace(split_part(title, ':', 1), '^\s+|\s+$', '', 'g') AS main FROM folded),
+named AS (SELECT *, coalesce(nullif(regexp_replace(main, '(\S)\s+([0-9]+|[ivx]+)$', '\1'), ''), title) AS series FROM mains)
+SELECT series, count(DISTINCT title) AS titles, count(*) AS releases, min(year) AS first_year, max(year) AS last_year,
+       {_GT} AS total_sales FROM named GROUP BY series HAVING count(DISTINCT title) >= 2"""
+)
 PUBLISHER_GENRE_TOTALS_SQL = (
     _TYPED + f"SELECT publisher, genre, {_GT} AS total_sales, count(*) AS releases FROM typed GROUP BY publisher, genre"
 )

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salescope.functions.measures import row_total
+from salescope.functions.measures import ratio, row_total
 from salescope.functions.text import REGIONS, fold, region_key
 from salescope.operators.latest import dedupe_by_id, latest_per_key
 from salescope.sources.tables import REPORT_COLUMNS
@@ -212,6 +212,54 @@ def release_sales_curve(current: DataFrame) -> DataFrame:
     )
 
 
+def release_sales_curve_by_genre(curve: DataFrame, typed: DataFrame) -> DataFrame:
+    """Mean units of a genre's releases by weeks since their first reported week.
+
+    ``curve`` holds rows of ``release_sales_curve``. A release takes the genre that most
+    of its sheet rows have, ties to the smallest; releases without one are left out.
+    Weeks without known units do not count, so ``releases`` may be 0.
+    """
+    release = ["name_key", "platform"]
+    counted = sheet_keys(typed).where("genre is not null").groupBy(*release, "genre").agg(F.count(F.lit(1)).alias("_n"))
+    genres = counted.groupBy(*release).agg(F.min(F.struct(-F.col("_n"), "genre"))["genre"].alias("genre"))
+    return (
+        curve.withColumn("name_key", fold("name"))
+        .join(genres, release)
+        .groupBy("genre", "week_number")
+        .agg(F.count("units").alias("releases"), F.avg("units").alias("average_units"))
+    )
+
+
+def reporting_completeness(reports: DataFrame) -> DataFrame:
+    """How much of the finally reported units is known n weeks after a sales week ends.
+
+    One row per ``weeks_after`` from 0 until every report has arrived: the reports that
+    were current then, their ``known_units`` and the ``share`` of the last row's. A report
+    counts from its arrival until the next one of its release, region and week, so each
+    adds one gain and one loss, and only sums per number of weeks are put in order.
+    """
+    arrived = F.greatest(F.ceil(micros_after_week() / (7 * DAY_MICROS)), F.lit(0)).cast("int")
+    versions = Window.partitionBy(*RELEASE_WEEK).orderBy(*PRECEDENCE)
+    keyed = with_region_key(dedupe_reports(reports)).where("region is not null").withColumn("_from", arrived)
+    states = keyed.select("units", "_from", F.lead("_from").over(versions).alias("_until"))
+    sign = F.col("_change.sign")
+    changes = (
+        states.select("units", F.explode(F.array(F.struct(F.col("_from").alias("week"), F.lit(1).alias("sign")), F.struct(F.col("_until").alias("week"), F.lit(-1).alias("sign")))).alias("_change"))
+        .groupBy(F.col("_change.week").alias("weeks_after"))
+        .agg(F.sum(sign).alias("_reports"), F.sum(F.when(F.col("units").isNotNull(), sign)).alias("_known"), F.sum(F.col("units") * sign).alias("_units"))
+        .where("weeks_after is not null")
+    )
+    weeks = changes.agg(F.explode(F.sequence(F.lit(0), F.coalesce(F.max("weeks_after"), F.lit(0)))).alias("weeks_after"))
+    # A row per week of delay: a few hundred at most, whatever the number of reports.
+    upto = Window.orderBy("weeks_after").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = lambda c: F.coalesce(F.sum(c).over(upto), F.lit(0))
+    known = weeks.join(changes, "weeks_after", "left").select(
+        "weeks_after", total("_reports").alias("reports"), F.when(total("_known") > 0, total("_units")).alias("known_units")
+    )
+    final = F.last("known_units").over(Window.orderBy("weeks_after").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return known.withColumn("share", ratio(F.col("known_units"), final))
+
+
 #: Units of a platform and region fall by about this factor each week once its latest releases are out.
 WEEKLY_DECAY = 0.9
 
@@ -388,6 +436,28 @@ SELECT name, platform, week_start,
          AS cumulative_units
 FROM w"""
 )
+REPORTING_COMPLETENESS_SQL = f"""WITH keyed AS (
+  SELECT name, platform, {_REGION_KEY_SQL} AS region, week_start, units, report_id, reported_at,
+         epoch_us(reported_at) - epoch_us(CAST(week_start AS TIMESTAMP)) - 7 * 86400000000 AS delay
+  FROM (SELECT DISTINCT * FROM sales_reports)),
+weeks AS (SELECT unnest(range(0, 1000)) AS n),
+needed AS (SELECT n FROM weeks WHERE n = 0 OR (n - 1) * 7 * 86400000000 < (SELECT max(delay) FROM keyed WHERE region IS NOT NULL)),
+latest AS (SELECT n, arg_max(struct_pack(u := units), (reported_at, report_id)).u AS units
+  FROM needed JOIN keyed ON delay <= n * 7 * 86400000000 WHERE region IS NOT NULL GROUP BY n, name, platform, region, week_start),
+known AS (SELECT n, count(l.n) AS reports, sum(units) AS units FROM needed LEFT JOIN latest l USING (n) GROUP BY n)
+SELECT CAST(n AS INTEGER) AS weeks_after, reports, units AS known_units,
+       units / nullif((SELECT arg_max(struct_pack(u := units), n).u FROM known), 0) AS share FROM known"""
+
+
+def release_sales_curve_by_genre_sql(typed_cte: str) -> str:
+    return f"""WITH {typed_cte},
+counted AS (SELECT {_FOLD_SQL} AS name_key, platform, genre, count(*) AS n FROM typed WHERE name IS NOT NULL AND genre IS NOT NULL GROUP BY ALL),
+genres AS (SELECT name_key, platform, genre FROM counted QUALIFY row_number() OVER (PARTITION BY name_key, platform ORDER BY n DESC, genre) = 1),
+curve AS ({RELEASE_SALES_CURVE_SQL})
+SELECT g.genre, week_number, count(units) AS releases, avg(units) AS average_units
+FROM curve c JOIN genres g ON g.name_key = {_FOLD_SQL.replace('name', 'c.name')} AND g.platform = c.platform GROUP BY ALL"""
+
+
 ON_TIME_WEEKLY_TOTALS_SQL = f"""WITH dedup AS (SELECT DISTINCT * FROM sales_reports),
 keyed AS (SELECT report_id, name, platform, {_REGION_KEY_SQL} AS region, week_start, units, reported_at FROM dedup
   WHERE epoch(reported_at) - (epoch(CAST(week_start AS TIMESTAMP)) + 7 * 86400) <= 28 * 86400),

@@ -7,14 +7,15 @@ years, unreadable cells, repeated rows, spelling variants and unknown codes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.measures import REGION_COLUMNS, row_total
 from salescope.functions.parsing import fails_to_parse, parse_decimal, parse_int, parse_year
-from salescope.functions.text import fold
+from salescope.functions.text import fold, strip_space
 from salescope.operators.totals import by_dimension
 from salescope.plans.sheet import TYPED_COLUMNS, TYPED_SALES_CTE, typed_sales
+from salescope.sources.storage import stored
 from salescope.sources.tables import SHEET_COLUMNS
 
 _MEASURE_CELLS = ("na_sales", "eu_sales", "jp_sales", "other_sales", "global_sales")
@@ -144,6 +145,27 @@ def spelling_variants(raw: DataFrame) -> DataFrame:
     )
 
 
+def clean_sales_sheet(raw: DataFrame) -> DataFrame:
+    """Typed rows with repaired text: one spelling per value, no marks for missing values, no repeats.
+
+    Surrounding white space goes; empty text and ``N/A`` become NULL, as does a publisher
+    ``Unknown``. Values that differ only in case take their commonest spelling, ties to
+    the greatest. A comma before one or two final digits of a sales figure is a decimal
+    point. Only the spellings to replace are stored and joined, so most rows match none.
+    """
+    missing = {"publisher": ["", "n/a", "unknown"]}
+    text = {c: F.when(~fold(c).isin(missing.get(c, ["", "n/a"])), strip_space(c)) for c in SPELLED_COLUMNS}
+    sales = {c: F.regexp_replace(c, r",([0-9]{1,2}\s*)$", ".$1") for c in (*REGION_COLUMNS, "global_sales")}
+    rows = typed_sales(raw.withColumns(text | sales))
+    counted = by_dimension(rows, SPELLED_COLUMNS).where("value is not null").groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("n"))
+    common = Window.partitionBy("dimension", F.lower("value")).orderBy(F.desc("n"), F.desc("value"))
+    replaced = stored(counted.withColumn("spelling", F.first("value").over(common)).where("value <> spelling"), "spellings")
+    for column in SPELLED_COLUMNS:
+        of_column = replaced.where(F.col("dimension") == column).select(F.col("value").alias(column), "spelling")
+        rows = rows.join(of_column, column, "left").withColumn(column, F.coalesce("spelling", column)).drop("spelling")
+    return rows.select(*TYPED_COLUMNS).distinct()
+
+
 def unknown_platforms(raw: DataFrame, platforms: DataFrame) -> DataFrame:
     """Sheet platform codes missing from the lookup, with how many rows use them."""
     used = raw.where(F.col("platform").isNotNull()).groupBy("platform").agg(F.count(F.lit(1)).alias("rows"))
@@ -243,6 +265,28 @@ SPELLING_VARIANTS_SQL = (
 SELECT column_name, folded, list_sort(list(DISTINCT value)) AS spellings, count(*) AS rows
 FROM folded GROUP BY column_name, folded HAVING count(DISTINCT value) >= 2"""
 )
+_TRIMMED_SQL = r"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
+
+
+def _repaired_sql(c: str) -> str:
+    if c in SPELLED_COLUMNS:
+        text = _TRIMMED_SQL.format(c=c)
+        marks = "'', 'n/a', 'unknown'" if c == "publisher" else "'', 'n/a'"
+        return f"CASE WHEN lower({text}) NOT IN ({marks}) THEN {text} END AS {c}"
+    return rf"regexp_replace({c}, ',([0-9]{{1,2}}\s*)$', '.\1') AS {c}" if c in _MEASURE_CELLS else c
+
+
+CLEAN_SALES_SHEET_SQL = (
+    f"WITH repaired AS (SELECT {', '.join(map(_repaired_sql, SHEET_COLUMNS))} FROM game_sales),\n"
+    + TYPED_SALES_CTE.replace("FROM game_sales", "FROM repaired")
+    + "".join(
+        f",\n{c}s AS (SELECT lower({c}) AS folded, {c} AS spelling FROM typed WHERE {c} IS NOT NULL GROUP BY {c} "
+        f"QUALIFY row_number() OVER (PARTITION BY lower({c}) ORDER BY count(*) DESC, {c} DESC) = 1)"
+        for c in SPELLED_COLUMNS
+    )
+    + f"\nSELECT DISTINCT {', '.join(f'{c}s.spelling AS {c}' if c in SPELLED_COLUMNS else c for c in TYPED_COLUMNS)} FROM typed"
+    + "".join(f" LEFT JOIN {c}s ON lower(typed.{c}) = {c}s.folded" for c in SPELLED_COLUMNS)
+)
 UNKNOWN_PLATFORMS_SQL = (
     "SELECT platform, count(*) AS rows FROM game_sales WHERE platform IS NOT NULL "
     "AND platform NOT IN (SELECT platform FROM platform_info WHERE platform IS NOT NULL) GROUP BY platform"
