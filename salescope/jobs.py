@@ -16,7 +16,7 @@ from salescope.plans import analytics, feed, ingest, models, network, quality, r
 from salescope.operators.ranking import global_rank as global_rank_rows
 from salescope.sources.csv import read_csv, write_csv
 from salescope.sources.storage import scratch_path, stored
-from salescope.sources.tables import SHEET_SCHEMA, read_platforms, read_reports, read_sheet
+from salescope.sources.tables import SHEET_SCHEMA, read_platforms, read_reports, read_sheet, table_path
 
 DEFAULT_PLATFORM = "PQ4"
 DEFAULT_PUBLISHER = "Kestrel Interactive"
@@ -383,7 +383,12 @@ def predict_release_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def genre_from_title(spark: SparkSession, folder: str) -> DataFrame:
-    return models.genre_from_title(_typed(spark, folder))
+    """Genres of the shop's listings from the words of their titles."""
+    return models.genre_from_title(spark.read.parquet(table_path(folder, "store_listings")))
+
+
+def genre_from_title_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    return models.genre_from_title_accuracy(spark.read.parquet(table_path(folder, "store_listings")))
 
 
 def publisher_region_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Learned models over the sales sheet, trained and applied with Spark ML.
+"""Learned models over the sales sheet and shop listings, trained and applied with Spark ML.
 
 Training and scoring run as distributed Spark ML stages (indexers, encoders,
 hashing, linear and Bayes models, k-means); nothing is collected to the driver
@@ -8,14 +8,17 @@ and reports on it, so its quality can be checked against a trivial baseline.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from functools import reduce
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IDF, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salescope.functions.text import fold
 from salescope.plans.analytics import region_mix
 from salescope.plans.sheet import with_global_sales
 
@@ -62,35 +65,55 @@ def predict_release_sales(typed: DataFrame, holdout: float = 0.2, seed: int = 11
     )
 
 
-def genre_from_title(typed: DataFrame, holdout: float = 0.2, seed: int = 13) -> DataFrame:
-    """Predict a release's genre from the words of its title.
+def _predict_genres(train: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add ``predicted_genre`` to ``rows`` by a model that learns from ``train`` alone.
 
-    Words (lower-cased, split on non-letters) are hashed into term counts,
-    weighted by IDF and fed to a multinomial naive Bayes model trained on rows
-    with a known genre outside the hold-out. Every named row is scored.
+    Words (lower-cased, split on non-letters) are hashed into term counts, weighted by
+    IDF and fed to a multinomial naive Bayes model.
     """
-    rows = _split(typed.where(F.col("name").isNotNull()), holdout, seed)
-    train = rows.where(~F.col(HOLDOUT) & F.col("genre").isNotNull())
     stages = [
-        StringIndexer(inputCol="genre", outputCol="label", handleInvalid="skip"),
-        RegexTokenizer(inputCol="name", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
-        HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 18),
-        IDF(inputCol="tf", outputCol="features"),
-        NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0),
+        StringIndexer(inputCol="genre", outputCol="_label", handleInvalid="skip"),
+        RegexTokenizer(inputCol="name", outputCol="_words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
+        HashingTF(inputCol="_words", outputCol="_counts", numFeatures=1 << 18),
+        IDF(inputCol="_counts", outputCol="_features"),
+        NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_genre", modelType="multinomial", smoothing=1.0),
     ]
     model = Pipeline(stages=stages).fit(train)
-    labels = model.stages[0].labels
-    # Score every row, genre known or not: skip the label indexer when transforming.
-    feats = rows
-    for stage in model.stages[1:-1]:
-        feats = stage.transform(feats)
-    predicted = model.stages[-1].transform(feats)
-    names = F.array(*[F.lit(x) for x in labels])
-    return predicted.select(
-        "name",
-        "genre",
-        F.element_at(names, F.col("prediction").cast("int") + 1).alias("predicted_genre"),
-        HOLDOUT,
+    # Every row is scored, genre known or not, so the label indexer is left out.
+    scored = PipelineModel(model.stages[1:]).transform(rows)
+    names = F.array(*[F.lit(x) for x in model.stages[0].labels])
+    return scored.select(*rows.columns, F.element_at(names, F.col("_genre").cast("int") + 1).alias("predicted_genre"))
+
+
+def genre_from_title(titles: DataFrame, holdout: float = 0.2, seed: int = 13) -> DataFrame:
+    """Predict the genre of every row with a name from the words of its title.
+
+    ``titles`` holds ``name`` and ``genre``; the model learns from the rows with a known
+    genre outside the hold-out.
+    """
+    rows = _split(titles.where(F.col("name").isNotNull()).select("name", "genre"), holdout, seed)
+    train = rows.where(~F.col(HOLDOUT) & F.col("genre").isNotNull())
+    return _predict_genres(train, rows).select("name", "genre", "predicted_genre", HOLDOUT)
+
+
+def genre_from_title_accuracy(titles: DataFrame, parts: int = 5) -> DataFrame:
+    """How often each genre is predicted right for titles that the model has not seen.
+
+    Titles, without case and surrounding white space, are dealt into ``parts``; each part
+    is predicted by a model that learns from the others. One row per genre: ``listings``,
+    ``correct``, ``accuracy``, and the ``baseline_accuracy`` of always guessing the
+    commonest genre. A missing name counts as a title without words.
+    """
+    known = titles.where("genre is not null").select(F.coalesce("name", F.lit("")).alias("name"), "genre")
+    known = known.withColumn("part", F.pmod(F.xxhash64(fold("name")), F.lit(parts)))
+    scored = [_predict_genres(known.where(F.col("part") != i), known.where(F.col("part") == i)) for i in range(parts)]
+    by_genre = reduce(DataFrame.unionByName, scored).groupBy("genre").agg(
+        F.count(F.lit(1)).alias("listings"), F.count_if(F.col("genre") == F.col("predicted_genre")).alias("correct")
+    )
+    # One row per genre, so a single ordered window is small.
+    commonest = F.first("genre").over(Window.orderBy(F.desc("listings"), "genre"))
+    return by_genre.select(
+        "genre", "listings", "correct", (F.col("correct") / F.col("listings")).alias("accuracy"), (F.col("genre") == commonest).cast("double").alias("baseline_accuracy")
     )
 
 

@@ -26,14 +26,21 @@ def test_sales_model_beats_the_mean(spark, data_dir):
 
 
 def test_genre_model_beats_the_majority(spark, data_dir):
-    typed = sheet.typed_sales(read_sheet(spark, f"{data_dir}/sf0.01"))
-    scored = models.genre_from_title(typed)
+    scored = jobs.genre_from_title(spark, f"{data_dir}/sf0.01")
     held = scored.where(F.col("held_out") & F.col("genre").isNotNull())
     accuracy = held.agg(F.avg((F.col("genre") == F.col("predicted_genre")).cast("double"))).first()[0]
     counts = held.groupBy("genre").count().orderBy(F.desc("count")).first()
     assert accuracy > counts["count"] / held.count()
 
 
+def test_genres_of_unseen_titles(spark, data_dir):
+    rows = jobs.genre_from_title_accuracy(spark, f"{data_dir}/sf0.01").collect()
+    known = spark.read.parquet(f"{data_dir}/sf0.01/store_listings.parquet").where("genre is not null")
+    assert {r.genre: r.listings for r in rows} == {r.genre: r["count"] for r in known.groupBy("genre").count().collect()}
+    assert sum(r.correct for r in rows) > max(r.listings for r in rows)
+    assert [r.listings for r in rows if r.baseline_accuracy == 1] == [max(r.listings for r in rows)]
+
+
 def test_clusters_reduce_spread(spark, data_dir):
     typed = sheet.typed_sales(read_sheet(spark, f"{data_dir}/sf0.01"))
     out = models.publisher_region_clusters(typed, k=4).toPandas()
