@@ -92,18 +92,18 @@ class Candidate:
 
 
 def candidates(text: str, taken: list[tuple[int, int, str]], digit_runs: list[tuple[int, int]]) -> Iterator[Candidate]:
-    """Loose candidates that overlap no span in ``taken``, with the labelers' votes."""
+    """Loose candidates that reach beyond every span in ``taken``, with the labelers' votes.
+
+    Candidates may overlap: a token can begin with digits that look like a phone number.
+    """
     found = [(a, b, 2 if sum(c.isdigit() for c in text[a:b]) >= 12 else 3) for a, b in digit_runs]
     if "(at)" in text or "[at]" in text:
         found += [(*m.span(), 0) for m in _SPELLED_EMAIL.finditer(text)]
     if "=" in text or ":" in text:
         found += [(*m.span(1), 4) for m in _ASSIGNED.finditer(text)]
-    end = 0
-    spans = sorted((start, stop) for start, _, stop in taken)
     for start, stop, kind in sorted(found):
-        if start < end or any(a < stop and start < b for a, b in spans):
+        if any(a <= start and stop <= b for a, _, b in taken):
             continue
-        end = stop
         value = text[start:stop]
         before = text[max(0, start - 40) : start].lower()
         near = set(_WORD.findall(before)[-4:])
@@ -122,6 +122,16 @@ def candidates(text: str, taken: list[tuple[int, int, str]], digit_runs: list[tu
         yield Candidate(start, stop, kind, votes, (min(9, (stop - start) // 4), int(attached), int(bool(near & good)), int(bool(near & bad)), int(bool(shape))))
 
 
+def outermost(spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The (start, kind, end) that lie in no other one; of equal ones the first kind."""
+    kept, reach = [], 0
+    for start, kind, end in sorted(spans, key=lambda s: (s[0], -s[2], s[1])):
+        if end > reach:
+            kept.append((start, kind, end))
+            reach = end
+    return kept
+
+
 def estimate_votes(counts: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[int, ...], float]:
     """Probability that a candidate is personal for each pattern of votes, by expectation-maximisation.
 
@@ -196,7 +206,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Returns ``doc_id`` and ``spans``, an array of (``kind``, ``start``, ``stop``,
     ``strict``) by start and kind, counted in code points, end exclusive. Strict forms
     are always listed; other candidates when the classifier gives them ``threshold``
-    or more. A null or empty text has no spans; repeated rows get the same spans.
+    or more, unless they lie inside another such one. A null or empty text has no spans; repeated rows get the same spans.
     """
     shared = docs.sparkSession.sparkContext.broadcast(train(docs, text_col))  # a few numbers per kind
     span_type = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("stop", pa.int32()), ("strict", pa.bool_())]))
@@ -207,7 +217,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             spans = []
             for text in batch.column(1).to_pylist():
                 strict, digit_runs = strict_spans(text)
-                more = [(c.start, c.kind, c.end) for c in candidates(text, strict, digit_runs) if _score(weights, c) >= threshold]
+                more = outermost([(c.start, c.kind, c.end) for c in candidates(text, strict, digit_runs) if _score(weights, c) >= threshold])
                 spans.append([{"kind": KINDS[k], "start": a, "stop": b, "strict": s} for a, k, b, s in sorted([*((*x, True) for x in strict), *((*x, False) for x in more)])])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, span_type)], names=["doc_id", "spans"])
 

@@ -101,6 +101,15 @@ def test_labelers_add_spans_and_masks_hide_them(spark):
     assert [rows[i] for i in range(63, 63 + len(numbers))] == numbers and rows[len(texts) - 1] == "sum of <CARD> items"
 
 
+def test_tokens_that_begin_with_digits_are_masked_whole(spark):
+    # Made-up secrets: some begin with a long number, one of them with a valid card number.
+    tokens = [f"{i:02d}ab34cd56ef78ab90cd12ef34ab56cd78" for i in range(30)] + ["186661156f3fab90cd12ef34ab56cd78", "4539148803436467ef3fab90cd12ef34"]
+    docs = spark.createDataFrame([(i, f'ok token = "{t}" end') for i, t in enumerate(tokens)], "doc_id long, text string")
+    found = personal.find_personal_data(docs).join(docs, "doc_id").select("doc_id", personal.mask(F.col("text"), F.col("spans")).alias("masked"))
+    rows = {r.doc_id: r.masked for r in found.collect()}
+    assert {rows[i] for i in range(31)} == {'ok token = "<SECRET>" end'} and rows[31] == 'ok token = "<CARD>" end'
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
