@@ -39,8 +39,8 @@ def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    repeated = neardup.near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
+    """Keep one document of each group that shares four fifths of its five-word runs or more."""
+    repeated = neardup.near_duplicates(docs, percent=80).where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
 
 

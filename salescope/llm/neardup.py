@@ -14,6 +14,7 @@ two groups leave a task, at most one for each document there.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,18 +27,35 @@ from salescope.llm.texts import portions
 from salescope.operators.components import connected_components
 from salescope.sources.storage import checkpoint_root
 
-#: At a similarity of 0.85 two documents share none of these bands once in 160 million pairs.
-BANDS, BAND_SIZE = 40, 6
-SAMPLES = BANDS * BAND_SIZE
+SAMPLES = 240
 SKETCH_BITS = 1024
-#: Sketches of documents with a similarity of 0.85 differ in 67 bits, give or take 11.
-MAX_DIFFERENT_BITS = 122
 
 _SEEDS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64))
 _FACTORS = _SEEDS.astype(np.uint32) | np.uint32(1)
 _OFFSETS = (_SEEDS >> np.uint64(32)).astype(np.uint32)
 
 
+def band_size(percent: int) -> int:
+    """Samples in a band: as many as let documents with a similarity of ``percent`` miss
+    each other in all bands at most once in 100 million pairs."""
+    sizes = [size for size in range(1, SAMPLES + 1) if SAMPLES % size == 0]
+    return max((size for size in sizes if (1 - (percent / 100) ** size) ** (SAMPLES // size) <= 1e-8), default=1)
+
+
+def max_different_bits(percent: int) -> int:
+    """In how many bits the sketches of documents with a similarity of ``percent`` may differ.
+
+    Each sample that differs flips two bits, some of them back. The limit lies 5.5
+    standard deviations above the mean: 67 and 10 bits at 85 percent, 88 and 11 at 80.
+    """
+    differ = SAMPLES * (1 - percent / 100)
+    odd = lambda bits: (1 - 2 * bits / SKETCH_BITS) ** (2 * differ)
+    mean = SKETCH_BITS / 2 * (1 - odd(1))
+    collisions = SKETCH_BITS / 4 * (1 - odd(2)) + SKETCH_BITS**2 / 4 * (odd(2) - odd(1) ** 2)
+    samples = differ * percent / 100 * (2 * odd(1)) ** 2
+    return math.ceil(mean + 5.5 * math.sqrt(collisions + samples))
+
+
 def min_hashes(shingles: np.ndarray) -> np.ndarray:
     """The smallest value of each of the sampling functions over all shingles."""
     low = np.full(SAMPLES, np.iinfo(np.uint32).max, np.uint32)
@@ -48,10 +66,11 @@ def min_hashes(shingles: np.ndarray) -> np.ndarray:
     return low
 
 
-def band_keys(samples: np.ndarray) -> np.ndarray:
+def band_keys(samples: np.ndarray, percent: int = 85) -> np.ndarray:
     """One 64-bit key for each band of samples."""
-    keys = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for column in samples.reshape(BANDS, BAND_SIZE).T.astype(np.uint64):
+    bands = samples.reshape(-1, band_size(percent))
+    keys = np.arange(1, len(bands) + 1, dtype=np.uint64)
+    for column in bands.T.astype(np.uint64):
         keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + column)
     return keys.astype(np.int64)
 
@@ -77,11 +96,12 @@ def spanning_links(keys: list[bytes], sketches: np.ndarray, sets: list[np.ndarra
     group = np.arange(len(keys))
     sizes = np.array([len(s) for s in sets])
     words = sketches.view(np.uint64)
+    most_bits = max_different_bits(percent)
     pairs = []
     for i in range(len(keys) - 1):
         bits = np.bitwise_count(words[i + 1 :] ^ words[i]).sum(axis=1)
         smaller, larger = np.minimum(sizes[i + 1 :], sizes[i]), np.maximum(sizes[i + 1 :], sizes[i])
-        near = np.flatnonzero((bits <= MAX_DIFFERENT_BITS) & (100 * smaller >= percent * larger))
+        near = np.flatnonzero((bits <= most_bits) & (100 * smaller >= percent * larger))
         pairs.append(np.stack([bits[near], np.full(len(near), i), near + i + 1], axis=1).astype(np.int32))
     links = []
     if pairs:
@@ -150,8 +170,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             shingles = [shingle_hashes(normalised(text)) for text in batch.column(2).to_pylist()]
-            bands = [band_keys(min_hashes(s)) for s in shingles if len(s)]
-            ends = np.cumsum([0, *(BANDS * bool(len(s)) for s in shingles)], dtype=np.int32)
+            bands = [band_keys(min_hashes(s), percent) for s in shingles if len(s)]
+            ends = np.cumsum([0, *(SAMPLES // band_size(percent) * bool(len(s)) for s in shingles)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),

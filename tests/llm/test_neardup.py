@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from salescope.llm import neardup
@@ -17,11 +18,11 @@ def shingles(text: str | None) -> set[tuple[str, ...]]:
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def plain_groups(docs):
+def plain_groups(docs, percent=85):
     sets, group = [shingles(t) for _, t in docs], {i: i for i, _ in docs}
     for a in range(len(docs)):
         for b in range(a):
-            if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 x, y = sorted((group[docs[a][0]], group[docs[b][0]]))
                 group = {i: x if g == y else g for i, g in group.items()}
     return {i: (len(s), group[i]) for (i, _), s in zip(docs, sets)}
@@ -69,10 +70,24 @@ def test_blocks_of_a_large_meeting_find_the_same_links(spark):
     assert count(2) == count(1000)
 
 
-def test_sketches_of_similar_sets_differ_in_few_bits():
+@pytest.mark.parametrize("percent", [85, 80])
+def test_sketches_and_bands_of_similar_sets_meet(percent):
     rng = np.random.default_rng(1)
     for _ in range(200):
-        common = rng.integers(0, 2**63, 850, dtype=np.uint64)
-        a, b = (np.unique(np.concatenate([common, rng.integers(0, 2**63, 75, dtype=np.uint64)])) for _ in range(2))
-        x, y = (neardup.odd_sketch(neardup.min_hashes(s)) for s in (a, b))
-        assert np.bitwise_count(x ^ y).sum() <= neardup.MAX_DIFFERENT_BITS
+        common = rng.integers(0, 2**63, 10 * percent, dtype=np.uint64)
+        a, b = (np.unique(np.concatenate([common, rng.integers(0, 2**63, 500 - 5 * percent, dtype=np.uint64)])) for _ in range(2))
+        x, y = (neardup.min_hashes(s) for s in (a, b))
+        assert np.bitwise_count(neardup.odd_sketch(x) ^ neardup.odd_sketch(y)).sum() <= neardup.max_different_bits(percent)
+        assert (neardup.band_keys(x, percent) == neardup.band_keys(y, percent)).any()
+
+
+def test_groups_at_a_lower_similarity(spark):
+    words = [f"w{i}" for i in range(200)]
+    docs = []
+    for family in range(30):
+        own = [f"{w}f{family}" for w in words]
+        # Each changed word takes five runs of words with it: 20 of 196, a similarity of 0.81.
+        docs += [(2 * family, " ".join(own)), (2 * family + 1, " ".join("x" if i in (30, 70, 110, 150) else w for i, w in enumerate(own)))]
+    rows = neardup.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"), percent=80).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == plain_groups(docs, 80)
+    assert sum(r.kept for r in rows) == 30

@@ -38,6 +38,13 @@ def test_stages(spark, tmp_path):
     assert texts[1] == plain and "<EMAIL>" in texts[4] and "@" not in texts[4] and "reserved" not in texts[8]
 
 
+def test_copies_with_a_fifth_of_their_runs_changed_go(spark, tmp_path):
+    words = [f"w{i}" for i in range(200)]
+    copy = ["x" if i in (30, 70, 110, 150) else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(copy))], "doc_id long, text string")
+    assert [r.doc_id for r in pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()] == [1]
+
+
 def test_run_without_documents(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
