@@ -6,7 +6,7 @@ prose has much of both, menus and link lists have little. The two ratios are
 smoothed over neighbouring blocks and fused; blocks above the page's average lead to
 the container that holds most of the prose, and everything in that container is the
 article, short paragraphs included. Parts that are marked as menus, forms, notices,
-adverts or comments are left out from the start.
+adverts or comments are left out from the start, unless the article lies in them.
 """
 
 from __future__ import annotations
@@ -39,6 +39,13 @@ LEFT_OUT_NAMES = frozenset(
     "nav navbar navigation menu menus breadcrumb breadcrumbs sidebar footer header masthead comment comments reply replies disqus "
     "share sharing social related recommended newsletter subscribe subscription widget toolbar pagination pager".split()
 )
+#: Words that only say where or what kind of part it is, as in site-header or comment-list.
+PART_WORDS = frozenset(
+    "site page top bottom left right main primary secondary list area box bar block section slot unit links post posts entry article "
+    "item items container wrapper wrap inner outer form button buttons icons user global mobile desktop google policy law info".split()
+)
+#: Parts that are never the article, however long they are; others may be named after one part of a layout that they hold.
+NEVER_TEXT = frozenset("ad ads advert adverts advertisement sponsored promo cookie cookies consent notice notices popup comment comments reply replies disqus".split())
 #: Elements that end an open one of the same kind.
 SELF_ENDING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -47,8 +54,10 @@ SELF_ENDING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"
 class Element:
     tag: str
     parent: Element | None
-    left_out: bool
+    mark: int = 0
+    marks: int = 0  # marked elements from the root to this one
     path: str = ""
+    prose: int = 0
     weight: float = 0.0
     inside: list[Element] = field(default_factory=list)
 
@@ -57,29 +66,70 @@ class Element:
 class Block:
     element: Element
     text: str
+    innermost: Element
+
+
+#: Marks of elements to leave out: ``WRAPPER`` unless they turn out to hold the article, ``OUT`` unless they hold an article element.
+WRAPPER, OUT = 1, 2
 
 
-def _is_left_out(tag: str, attributes: str) -> bool:
+def _mark(tag: str, attributes: str) -> int:
     if tag in LEFT_OUT_TAGS:
-        return True
+        return WRAPPER if tag == "form" else OUT
     if tag in ("html", "body", "main", "article") or "=" not in attributes:
-        return False
-    names = " ".join("".join(m) for m in _MARKS.findall(attributes)).lower()
-    return not LEFT_OUT_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+        return 0
+    mark = 0
+    for name in " ".join("".join(m) for m in _MARKS.findall(attributes)).lower().split():
+        words = set(re.split(r"[^a-z]+", name)) - {""}
+        if words & LEFT_OUT_NAMES and words <= LEFT_OUT_NAMES | PART_WORDS:
+            mark = max(mark, OUT if words & NEVER_TEXT else WRAPPER)
+    return mark
+
+
+def _marked(element: Element | None) -> list[Element]:
+    """The marked elements from this one up to the root."""
+    found = []
+    while element and element.marks:
+        if element.mark:
+            found.append(element)
+        element = element.parent
+    return found
+
+
+def _unmark_wrappers(articles: list[Element], blocks: list[Block]) -> None:
+    """Take the marks off elements around the page's articles or, where it names none, around most of its prose."""
+    if articles:
+        least = min(a.marks for a in articles)
+        for article in articles:
+            if article.marks == least:
+                for element in _marked(article):
+                    element.mark = 0
+        return
+    total = 0
+    for block in blocks:
+        around = _marked(block.innermost)
+        if len(block.text) >= 60 and _PUNCTUATION.search(block.text) and all(e.mark == WRAPPER for e in around):
+            total += len(block.text)
+            for element in around:
+                element.prose += len(block.text)
+    for block in blocks:
+        for element in _marked(block.innermost):
+            if 2 * element.prose > total:
+                element.mark = 0
 
 
 def blocks_of(html: str) -> tuple[Element, list[Block]]:
     """The root element and the blocks of text in page order, without the parts left out."""
-    root = Element("", None, False)
-    open_elements, blocks, words = [root], [], []
+    root = Element("", None)
+    open_elements, blocks, words, articles = [root], [], [], []
 
     def end_block() -> None:
         if not words:
             return
         holder = next(e for e in reversed(open_elements) if e.tag not in INLINE)
         text = " ".join(unescape("".join(words)).split())
-        if text and not open_elements[-1].left_out:
-            blocks.append(Block(holder, text))
+        if text:
+            blocks.append(Block(holder, text, open_elements[-1]))
         words.clear()
 
     at = 0
@@ -103,7 +153,7 @@ def blocks_of(html: str) -> tuple[Element, list[Block]]:
             same = next((i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i].tag == tag), 0)
             # An inline end tag closes nothing beyond its own block.
             if same and (tag not in INLINE or all(e.tag in INLINE for e in open_elements[same:])):
-                if open_elements[same].left_out != open_elements[same - 1].left_out:
+                if open_elements[-1].marks != open_elements[same - 1].marks:
                     end_block()
                 del open_elements[same:]
         elif tag in RAW:
@@ -119,14 +169,17 @@ def blocks_of(html: str) -> tuple[Element, list[Block]]:
                     if open_elements[i].tag in SECTIONS or open_elements[i].tag in ("ul", "ol", "dl"):
                         break
             parent = open_elements[-1]
-            left_out = parent.left_out or _is_left_out(tag, attributes)
-            if left_out and not parent.left_out:
+            mark = _mark(tag, attributes)
+            if mark:
                 end_block()
-            element = Element(tag, parent, left_out, f"{parent.path}/{tag}")
+            element = Element(tag, parent, mark, parent.marks + bool(mark), f"{parent.path}/{tag}")
+            if tag in ("article", "main"):
+                articles.append(element)
             parent.inside.append(element)
             open_elements.append(element)
     end_block()
-    return root, blocks
+    _unmark_wrappers(articles, blocks)
+    return root, [b for b in blocks if not _marked(b.innermost)]
 
 
 def main_text(html: str) -> str:

@@ -119,6 +119,10 @@ def test_tokens_that_begin_with_digits_are_masked_whole(spark):
         ("<body><nav><a>Home</a></nav><article><h1>A &amp; B</h1><p>One,\n two.<br>three<p><b>Four</b>.</article><div class='comments'><p>Nice post, thanks a lot!</div><footer>&copy;</footer>", "A & B\nOne, two. three\nFour."),
         ("<div id=main><p>Long text, with commas, and more.</p><p>Ok.</p></div><div class='ad'>Buy!</div><script>var a='<p>x</p>';</script>", "Long text, with commas, and more.\nOk."),
         ("<article><p>Cut off in a tag.</p><p cla", "Cut off in a tag."),
+        ("<div class='content has-sidebar'><article><p>One, two.</article></div><div class='sidebar'>More</div>", "One, two."),
+        ("<form id=page class=menu><nav>Home</nav><article><p>One, two.</article><ol class='comment-list'><li><article>Nice, thanks.</article></ol></form>", "One, two."),
+        ("<form><div class=menu>Home</div><div><p>A long enough paragraph, with commas, that is the only prose of the page.</div></form>", "A long enough paragraph, with commas, that is the only prose of the page."),
+        ("<div class='cookie-notice'><p>We use cookies, as all pages do, to remember what you have chosen here.</div>", ""),
         ("<article><ul><li>a<li>b</ul><!-- <p>no</p> --><form>Mail: <input></form></article>", "a\nb"),
     ],
 )
