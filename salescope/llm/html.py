@@ -3,9 +3,9 @@
 A page's text is gathered into blocks, each under its path of tags from the root.
 For every path the text length and the punctuation per block are added up; running
 prose has much of both, menus and link lists have little. The two ratios are
-smoothed over neighbouring blocks and fused; blocks above the page's average lead to
-the container that holds most of the prose, and everything in that container is the
-article, short paragraphs included. Parts that are marked as menus, forms, notices,
+smoothed over neighbouring blocks and fused; blocks that reach half the page's average
+lead to the article element or to the containers that hold them. Everything in those is
+the article, short paragraphs included, as are the headings before them. Parts that are marked as menus, forms, notices,
 adverts or comments are left out from the start, unless the article lies in them.
 """
 
@@ -30,6 +30,7 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 SECTIONS = frozenset("html body main article section div center table tbody tr td".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Their content is no text of the page.
 RAW = frozenset("script style noscript template textarea title".split())
 #: Elements and class, id or role names of everything that is not the article.
@@ -199,19 +200,48 @@ def main_text(html: str) -> str:
         while element:
             element.weight += score
             element = element.parent
-    container = root
-    while container.inside:
-        heaviest = max(container.inside, key=lambda e: e.weight)
-        if heaviest.tag not in SECTIONS or heaviest.weight < 0.7 * container.weight or not heaviest.weight:
+    chosen = _containers(root)
+    kept, follows = [], False
+    for block, score in zip(reversed(blocks), reversed(fused)):
+        # A heading belongs to what follows it.
+        follows = _is_within(block.element, chosen) or score >= 0.5 * average or (follows and block.element.tag in HEADINGS)
+        kept.append(follows)
+    if len(chosen) == 1 and next(iter(chosen.values())).tag in ("article", "main"):
+        kept = [_is_within(b.element, chosen) for b in reversed(blocks)]
+    return "\n".join(b.text for b, keep in zip(blocks, reversed(kept)) if keep)
+
+
+def _containers(root: Element) -> dict[int, Element]:
+    """The elements whose whole text is the article, by identity.
+
+    That is the article or main element with most of the prose. Without one, it is every
+    element that has prose of its own and not only in sections further inside.
+    """
+    element = root
+    while element.inside:
+        element = max(element.inside, key=lambda e: e.weight)
+        if element.weight < 0.7 * root.weight or not element.weight:
             break
-        container = heaviest
-    return "\n".join(b.text for b in blocks if _is_within(b.element, container))
-
-
-def _is_within(element: Element | None, container: Element) -> bool:
-    while element and element is not container:
+        if element.tag in ("article", "main"):
+            return {id(element): element}
+    chosen, waiting = {}, [root]
+    while waiting:
+        element = waiting.pop()
+        sections = [e for e in element.inside if e.tag in SECTIONS and e.weight]
+        own = element.weight - sum(e.weight for e in sections)
+        # A page's body may have a stray paragraph beside its containers.
+        least = 0.3 if element.tag in ("", "html", "body") else 1e-9
+        if element.tag in ("article", "main") or own >= least * element.weight:
+            chosen[id(element)] = element
+        else:
+            waiting += sections
+    return chosen
+
+
+def _is_within(element: Element | None, containers: dict[int, Element]) -> bool:
+    while element and id(element) not in containers:
         element = element.parent
-    return element is container
+    return element is not None
 
 
 def extract_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -123,6 +123,8 @@ def test_tokens_that_begin_with_digits_are_masked_whole(spark):
         ("<form id=page class=menu><nav>Home</nav><article><p>One, two.</article><ol class='comment-list'><li><article>Nice, thanks.</article></ol></form>", "One, two."),
         ("<form><div class=menu>Home</div><div><p>A long enough paragraph, with commas, that is the only prose of the page.</div></form>", "A long enough paragraph, with commas, that is the only prose of the page."),
         ("<div class='cookie-notice'><p>We use cookies, as all pages do, to remember what you have chosen here.</div>", ""),
+        ("<article><h1>Title</h1><section>" + 9 * "<p>A paragraph, with commas, and more.</p>" + "</section><section><h2>Next</h2><p>A paragraph, with commas, and more.</p><p>Ok</section></article>", "Title\n" + 9 * "A paragraph, with commas, and more.\n" + "Next\nA paragraph, with commas, and more.\nOk"),
+        ("<ul><li>Home</ul><div><h1>Title</h1><section>" + 9 * "<p>A paragraph, with commas, and more.</p>" + "</section><section><h2>Next</h2><p>A paragraph, with commas, and more.</p></section></div>", "Title\n" + 9 * "A paragraph, with commas, and more.\n" + "Next\nA paragraph, with commas, and more."),
         ("<article><ul><li>a<li>b</ul><!-- <p>no</p> --><form>Mail: <input></form></article>", "a\nb"),
     ],
 )
