@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.llm import bpe, brown, contamination, html, neardup, passages, personal, quality, urls, wordpiece
+from salescope.llm import bpe, brown, contamination, html, neardup, passages, personal, quality, urls, word_bpe, wordpiece
 from salescope.sources.tables import table_path
 
 
@@ -73,3 +73,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of every document under models learned on six sevenths of all documents."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return brown.score_documents(_table(spark, folder, "documents"), held_out)
+
+
+def word_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded with a lower-casing BPE vocabulary and decoded again, as digests."""
+    return word_bpe.encoded_digests(_table(spark, folder, "documents"), word_bpe.read_vocabulary(_vocabulary("word_bpe_49k.json")))
