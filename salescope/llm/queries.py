@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.llm import bpe, brown, contamination, html, neardup, passages, personal, quality, urls, word_bpe, wordpiece
+from salescope.llm import bpe, brown, clusters, contamination, html, neardup, passages, personal, quality, urls, word_bpe, wordpiece
 from salescope.sources.tables import table_path
 
 
@@ -78,3 +78,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def word_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded with a lower-casing BPE vocabulary and decoded again, as digests."""
     return word_bpe.encoded_digests(_table(spark, folder, "documents"), word_bpe.read_vocabulary(_vocabulary("word_bpe_49k.json")))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding and how far it lies from the centroid."""
+    return clusters.cluster_vectors(_table(spark, folder, "embeddings"))

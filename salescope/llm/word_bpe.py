@@ -33,7 +33,7 @@ WORD_END = "</w>"
 _END = "\n"
 
 #: White space as Unicode defines it: without the information separators that Python adds.
-_SPACE = r"\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_SPACE}\p{{L}}\p{{N}}]+")
 
 NO_MERGE = np.int64(1) << 40
