@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.llm import bpe, brown, clusters, contamination, html, neardup, passages, personal, quality, urls, word_bpe, wordpiece
+from salescope.llm import audit, bpe, brown, clusters, contamination, html, neardup, passages, personal, quality, urls, word_bpe, wordpiece
 from salescope.sources.tables import table_path
 
 
@@ -83,3 +83,8 @@ def word_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The cluster of every embedding and how far it lies from the centroid."""
     return clusters.cluster_vectors(_table(spark, folder, "embeddings"))
+
+
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from the documents of each language, in every order of the filters."""
+    return audit.audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
