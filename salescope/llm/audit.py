@@ -1,42 +1,32 @@
 """What each filter removes, depending on the order in which filters are applied.
 
-For every filter the ids of the documents that fail it are stored once. A document
-survives some filters when its id is in none of their tables, whatever their order, so
-one left-anti join for each set of filters takes the survivors of a smaller set to
-those of a larger one. Everything asked about a position in an order follows from
-survivors: what a filter removes there is what survives the filters before it but not
-the filter itself, what it would have removed but found gone is redundant, and labels are
-lost with the documents that carry them. Documents that fail nothing survive everywhere
-and are counted without any join.
+For every filter the ids of the documents that fail it are stored once. A left-semi join
+with such a table gives what the filter removes, a left-anti join what survives it. Taking
+the filters in turn splits all documents by what they fail, and that answers every order:
+a document survives the filters before a step when it fails none of them. What survives
+up to a filter but fails it is removed there, what fails it but was gone is redundant,
+and labels are lost with the documents that carry them.
 """
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import combinations, permutations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.sources.storage import scratch_path, stored
 
-UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-MARKUP_SIGNS = "#$%&*|"
-
 #: Rows whose text is equal are dealt out to this many groups before their smallest id is looked up.
 SPREAD = 64
 
-
-def text_failures(text: Column) -> dict[str, Column]:
-    """Failure conditions on a document's own text: short, repetitive, shouting, full of markup signs."""
-    words = F.filter(F.split(text, r"[ \t\n\x0B\f\r]+"), lambda w: w != "")
-    count = lambda characters: F.length(text) - F.length(F.translate(text, characters, ""))
-    return {
-        "A": F.size(words) < 100,
-        "B": 100 * F.size(F.array_distinct(words)).cast("long") < 80 * F.size(words).cast("long"),
-        "C": 100 * count(UPPER_CASE).cast("long") > 10 * F.length(text).cast("long"),
-        "D": count(MARKUP_SIGNS) > 0,
-    }
+#: Failure conditions on a document's own ``text`` and ``words``: short, repetitive, many capital letters, signs of markup.
+OWN_FAILURES = {
+    "A": "size(words) < 100",
+    "B": "100L * size(array_distinct(words)) < 80L * size(words)",
+    "C": "100L * regexp_count(text, '[A-Z]') > 10L * length(text)",
+    "D": "text rlike '[#$%&*|]'",
+}
 
 
 def smallest_ids(rows: DataFrame) -> DataFrame:
@@ -58,45 +48,44 @@ def failing_ids(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     repeated ids apart.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    own = text_failures(F.col("text"))
     rows = docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"), F.coalesce(F.col(part_col).cast("string"), F.lit("")).alias("part"), text.alias("text")
     )
-    fails = F.array_compact(F.array(*(F.when(condition, f) for f, condition in own.items())))
-    measured = stored(rows.select("row", "doc_id", "part", F.sha2(F.col("text").cast("binary"), 256).alias("digest"), fails.alias("fails")), "audited-documents")
+    fails = F.array_compact(F.array(*(F.when(F.expr(condition), f) for f, condition in OWN_FAILURES.items())))
+    words = F.array_remove(F.split("text", r"[ \t\n\x0B\f\r]+"), "")
+    measured = stored(rows.withColumn("words", words).select("row", "doc_id", "part", F.sha2(F.col("text").cast("binary"), 256).alias("digest"), fails.alias("fails")), "audited-documents")
     copies = smallest_ids(measured.select("row", "doc_id", "digest")).where("doc_id > first_id").select("row", F.lit("E").alias("filter"))
     path = scratch_path(docs.sparkSession, "failing-ids")
     measured.select("row", F.explode("fails").alias("filter")).unionByName(copies).write.partitionBy("filter").parquet(path)
     tables = docs.sparkSession.read.schema("row long, filter string").parquet(path)
-    return measured.select("row", "doc_id", "part"), {f: tables.where(F.col("filter") == f).select("row") for f in (*own, "E")}
+    return measured.select("row", "doc_id", "part"), {f: tables.where(F.col("filter") == f).select("row") for f in (*OWN_FAILURES, "E")}
+
 
+def failed_sets(rows: DataFrame, failing: dict[str, DataFrame]) -> DataFrame:
+    """``rows`` with ``failed``, the letters of all filters that each of them fails.
 
-def _all_sets(filters: list[str]) -> list[str]:
-    return ["".join(letters) for size in range(len(filters) + 1) for letters in combinations(filters, size)]
+    One filter after the other splits the rows into those whose id is in its table and
+    the survivors. Each split is stored, so the next one joins it once.
+    """
+    rows = rows.withColumn("failed", F.lit(""))
+    for letter, ids in sorted(failing.items()):
+        removed = rows.join(ids, "row", "left_semi").withColumn("failed", F.concat("failed", F.lit(letter)))
+        rows = stored(rows.join(ids, "row", "left_anti").unionByName(removed), "split-documents")
+    return rows
 
 
-def survivor_counts(rows: DataFrame, failing: dict[str, DataFrame]) -> DataFrame:
+def survivor_counts(rows: DataFrame, filters: str) -> DataFrame:
     """How many documents of each ``part`` survive each set of filters: ``part`` and ``left``.
 
-    ``rows`` has ``row``, ``part``, ``good`` and ``toxic``. ``left`` maps every set, named by its
+    ``rows`` has ``failed``, ``part``, ``good`` and ``toxic``. ``left`` maps every set, named by its
     letters in alphabetical order, to the numbers of ``kept``, ``good`` and ``toxic`` documents.
     """
-    measures = [F.count(F.lit(1)).alias("kept"), F.count_if("good").alias("good"), F.count_if("toxic").alias("toxic")]
-    count = lambda survivors, passed: survivors.groupBy("part").agg(*measures).withColumn("passed", F.lit(passed))
-    any_failing = reduce(DataFrame.unionByName, failing.values())
-    sets = _all_sets(sorted(failing))
-    counts = count(rows, "").withColumn("failing", F.lit(False))
-    survivors = {"": rows.join(any_failing, "row", "left_semi")}
-    for passed in sets:
-        if passed:
-            survivors[passed] = survivors[passed[:-1]].join(failing[passed[-1]], "row", "left_anti")
-        counts = counts.unionByName(count(survivors[passed], passed).withColumn("failing", F.lit(True)))
-    # Those that fail nothing are all but the failing ones, and are left after every set.
-    number = lambda measure, condition: F.coalesce(F.sum(F.when(condition, F.col(measure))), F.lit(0))
-    names = ("kept", "good", "toxic")
-    nothing_failed = {m: number(m, ~F.col("failing")) - number(m, F.col("failing") & (F.col("passed") == "")) for m in names}
-    of_set = lambda s: F.struct(*((number(m, F.col("failing") & (F.col("passed") == s)) + nothing_failed[m]).alias(m) for m in names))
-    return counts.groupBy("part").agg(F.create_map(*(x for s in sets for x in (F.lit(s), of_set(s)))).alias("left"))
+    sets = ["".join(letters) for size in range(len(filters) + 1) for letters in combinations(filters, size)]
+    counts = rows.groupBy("part", "failed").agg(F.count(F.lit(1)).alias("kept"), F.count_if("good").alias("good"), F.count_if("toxic").alias("toxic"))
+    survives = lambda passed: F.translate("failed", passed, "") == F.col("failed")
+    number = lambda passed, measure: F.coalesce(F.sum(F.when(survives(passed), F.col(measure))), F.lit(0)).alias(measure)
+    entries = [x for passed in sets for x in (F.lit(passed), F.struct(*(number(passed, m) for m in ("kept", "good", "toxic"))))]
+    return counts.groupBy("part").agg(F.create_map(*entries).alias("left"))
 
 
 def audit_filters(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", part_col: str = "lang") -> DataFrame:
@@ -115,9 +104,9 @@ def audit_filters(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     """
     rows, failing = failing_ids(docs, id_col, text_col, part_col)
     labelled = labels.where("doc_id is not null").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
-    left = survivor_counts(rows.join(labelled, "doc_id", "left"), failing)
-
     filters = sorted(failing)
+    left = survivor_counts(failed_sets(rows.join(labelled, "doc_id", "left"), failing), "".join(filters))
+
     named = lambda letters: "".join(sorted(letters))
     steps = [("".join(o), i + 1, named(o[:i]), named(o[: i + 1]), o[i], named(set(filters) - {o[i]})) for o in permutations(filters) for i in range(len(filters))]
     orders = docs.sparkSession.createDataFrame(steps, "filter_order string, step int, before string, after string, filter string, others string")
