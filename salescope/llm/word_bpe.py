@@ -15,6 +15,7 @@ import json
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,8 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_SPACE}\p{{L}}\p{{N}}]+")
 
 NO_MERGE = np.int64(1) << 40
+#: Longer words are merged one by one.
+SHORT = 40
 
 
 def byte_letters() -> list[str]:
@@ -61,13 +64,15 @@ class Vocabulary:
         self.ids = {merged(token): i for token, i in ids.items()}
         self.longest = max(map(len, self.ids))
         self.letters = {b: c for b, c in enumerate(byte_letters())}
-        self.split_special = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True)))) if self.special else None
+        self.split_special = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))))
 
         pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in content["model"]["merges"]]
         left, right = (np.array([ids[p[side]] for p in pairs], np.int64) for side in (0, 1))
-        made = np.array([ids[a + b] for a, b in pairs], np.int64)
+        self.made = made = np.array([ids[a + b] for a, b in pairs], np.int64)
         self.merges = {(a, b): (rank, c) for rank, (a, b, c) in enumerate(zip(left.tolist(), right.tolist(), made.tolist()))}
         self.size = size
+        #: Tokens of words met before, kept for the next texts.
+        self.known: dict[str, list[int]] = {}
         #: Rank of the merge that makes each token, and the two tokens that it joins; -1 for single letters.
         self.rank, self.left, self.right = (np.full(size, -1, np.int64) for _ in range(3))
         self.rank[made], self.left[made], self.right[made] = np.arange(len(made)), left, right
@@ -144,6 +149,28 @@ class Vocabulary:
             offer(i)
         return [t for t in tokens if t >= 0]
 
+    def merge_short(self, words: list[str]) -> list[list[int]]:
+        """What ``merge`` gives for each of many short words, one merge in every word at a time."""
+        tokens = np.array([t for word in words for t in (*map(self.ids.__getitem__, word[:-2]), self.ids[word[-2:]])], np.int64)
+        word_of = np.repeat(np.arange(len(words)), [len(word) - 1 for word in words])
+        found: list[list[int]] = [[]] * len(words)
+        while len(tokens):
+            inside = np.append(word_of[:-1] == word_of[1:], False)
+            ranks = np.where(inside, self._ranks_of(tokens, np.append(tokens[1:], 0)), NO_MERGE)
+            starts = np.flatnonzero(np.append(True, word_of[:-1] != word_of[1:]))
+            sizes = np.diff(np.append(starts, len(tokens)))
+            lowest = np.minimum.reduceat(ranks, starts)
+            done = lowest == NO_MERGE
+            for start, size in zip(starts[done].tolist(), sizes[done].tolist()):
+                found[word_of[start]] = tokens[start : start + size].tolist()
+            best = np.flatnonzero(ranks == np.where(done, -1, lowest).repeat(sizes))
+            best = best[np.append(True, word_of[best][1:] != word_of[best][:-1])] if len(best) else best
+            tokens[best] = self.made[ranks[best]]
+            stay = ~done.repeat(sizes)
+            stay[best + 1] = False
+            tokens, word_of = tokens[stay], word_of[stay]
+        return found
+
     def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
         """Tokens of each distinct word."""
         words = list(words)
@@ -155,8 +182,13 @@ class Vocabulary:
         of_word = np.repeat(np.arange(len(words)), [len(tokens) for tokens in proposed])
         inside = np.flatnonzero(of_word[:-1] == of_word[1:])
         wrong = inside[self.crossed(flat[inside], flat[inside + 1], np.full(len(inside), 2 * NO_MERGE))]
-        for i in {*of_word[wrong].tolist(), *of_word[~self.reached[flat]].tolist()}:
-            proposed[i] = self.merge(spelled[i])
+        failing = np.unique(np.concatenate([of_word[wrong], of_word[~self.reached[flat]]])).tolist()
+        short = [i for i in failing if len(spelled[i]) <= SHORT]
+        for i, tokens in zip(short, self.merge_short([spelled[i] for i in short])):
+            proposed[i] = tokens
+        for i in failing:
+            if len(spelled[i]) > SHORT:
+                proposed[i] = self.merge(spelled[i])
         return dict(zip(words, proposed))
 
 
@@ -185,32 +217,31 @@ def encode(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", text_col:
 
     Special tokens are recognised where a text spells them out and never added. A null
     or empty text, or one of white space alone, has no ids; an empty table gives an empty
-    table. A task remembers the tokens of ``remembered`` words at most.
+    table. A worker keeps the tokens of about ``remembered`` words in memory.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # one file of a few megabytes
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, list[int]] = {}
         v = _vocabulary(shared.value)
+        known = v.known
         for batch in portions(batches):
             texts = []
             for text in batch.column(1).to_pylist():
                 at, parts = 0, []
-                for m in v.split_special.finditer(text) if v.split_special else ():
+                for m in v.split_special.finditer(text) if any(token in text for token in v.special) else ():
                     parts += [words_of(text[at : m.start()]), v.special[m[0]]]
                     at = m.end()
                 texts.append([*parts, words_of(text[at:] if at else text)])
             if len(known) > remembered:
                 known.clear()
-            known |= v.encode_words({w for parts in texts for words in parts if isinstance(words, list) for w in words} - known.keys())
+            known.update(v.encode_words(set().union(*(words for parts in texts for words in parts if isinstance(words, list))) - known.keys()))
             ids, ends = [], [0]
             for parts in texts:
                 for words in parts:
                     if isinstance(words, int):
                         ids.append(words)
                     else:
-                        for word in words:
-                            ids += known[word]
+                        ids.extend(chain.from_iterable(map(known.__getitem__, words)))
                 ends.append(len(ids))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))], names=["doc_id", "ids"])
 
