@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salescope.plans import analytics, feed, ingest, models, network, quality, reports, sheet, steps
 from salescope.operators.ranking import global_rank as global_rank_rows
@@ -323,6 +324,12 @@ def superseded_reports(spark: SparkSession, folder: str) -> DataFrame:
     return feed.superseded_reports(read_reports(spark, folder))
 
 
+def reports_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    reports_feed = read_reports(spark, folder)
+    last_year = reports_feed.agg(F.max(feed.next_new_year("reported_at"))).first()[0]
+    return feed.reports_as_of(stored(feed.report_history(reports_feed), "report-history"), last_year)
+
+
 def release_totals_from_reports(spark: SparkSession, folder: str) -> DataFrame:
     return feed.release_totals_from_reports(_current(spark, folder))
 

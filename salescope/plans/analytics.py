@@ -212,12 +212,12 @@ def multi_platform_titles(typed: DataFrame, n: int = 3) -> DataFrame:
 def platform_exclusives(typed: DataFrame) -> DataFrame:
     """Per platform: titles released on no other platform, counted, and their totals summed.
 
-    Only rows with a title and a platform take part; a title's total is its group
-    total over those rows. One aggregate per title, then one per platform.
+    A title's total covers all its rows, also those without a platform, which don't make it
+    less exclusive. One aggregate per title, then one per platform.
     """
-    rows = typed.where(F.col("name").isNotNull() & F.col("platform").isNotNull())
     single = (
-        rows.groupBy("name")
+        typed.where(F.col("name").isNotNull())
+        .groupBy("name")
         .agg(
             F.count_distinct("platform").alias("_n"),
             F.min("platform").alias("platform"),
@@ -469,7 +469,7 @@ MULTI_PLATFORM_TITLES_SQL = (
 PLATFORM_EXCLUSIVES_SQL = (
     _TYPED
     + f""", single AS (SELECT name, min(platform) AS platform, {_GT} AS t FROM typed
-  WHERE name IS NOT NULL AND platform IS NOT NULL GROUP BY name HAVING count(DISTINCT platform) = 1)
+  WHERE name IS NOT NULL GROUP BY name HAVING count(DISTINCT platform) = 1)
 SELECT platform, count(*) AS exclusives, CAST(SUM(t) AS DECIMAL(38,2)) AS exclusive_sales FROM single GROUP BY platform"""
 )
 GENRE_PUBLISHER_CONCENTRATION_SQL = (

@@ -29,6 +29,7 @@ _CURRENT_SCHEMA = (
     "name string, platform string, region string, week_start date, units double, source string, report_id long, reported_at timestamp"
 )
 LATE_AFTER_DAYS = 28
+STALLED_AFTER_DAYS = 28
 
 
 def dedupe_reports(reports: DataFrame) -> DataFrame:
@@ -135,6 +136,47 @@ def superseded_reports(reports: DataFrame) -> DataFrame:
     )
 
 
+def report_history(reports: DataFrame) -> DataFrame:
+    """Every report that was ever current, with the period in which it was.
+
+    Columns of ``current_reports``, ``known_from`` (its arrival) and ``known_until`` (the arrival of the
+    report that replaced it, exclusive; NULL while it is current). One that was replaced at the moment of
+    its arrival was never current.
+    """
+    keyed = with_region_key(dedupe_reports(reports)).where(F.col("region").isNotNull() & F.col("reported_at").isNotNull())
+    following = F.lead("reported_at").over(Window.partitionBy(*RELEASE_WEEK).orderBy(*PRECEDENCE))
+    periods = keyed.select(*CURRENT_COLUMNS, F.col("reported_at").alias("known_from"), following.alias("known_until"))
+    return periods.where(F.col("known_until").isNull() | (F.col("known_until") > F.col("known_from")))
+
+
+def next_new_year(moment: str) -> F.Column:
+    """The calendar year whose 1 January, 00:00 UTC, is the first at or after a timestamp."""
+    before = F.unix_micros(moment) - 1
+    return F.year(F.date_from_unix_date(((before - F.pmod(before, F.lit(DAY_MICROS))) / DAY_MICROS).cast("int"))) + 1
+
+
+def reports_as_of(history: DataFrame, last_year: int | None) -> DataFrame:
+    """Each platform's units per calendar year as they were known at every New Year up to ``last_year``.
+
+    ``history`` comes from ``report_history``. Reports that were current at the same New Years are
+    summed up first, so a report is not repeated for every year since: what is repeated is
+    one row per platform, year and span of New Years.
+    """
+    spans = (
+        history.select("platform", "units", F.year("week_start").alias("y"), next_new_year("known_from").alias("first"), next_new_year("known_until").alias("until"))
+        .withColumn("last", F.coalesce(F.col("until") - 1, F.lit(last_year).cast("int")))
+        .where("first <= last")
+        .groupBy("platform", "y", "first", "last")
+        .agg(F.count(F.lit(1)).alias("reports"), F.sum("units").alias("units"))
+    )
+    new_year = lambda y: F.make_date(y, F.lit(1), F.lit(1))
+    return (
+        spans.withColumn("known", F.explode(F.sequence("first", "last")))
+        .groupBy(new_year(F.col("known")).alias("as_of"), "platform", new_year(F.col("y")).alias("year"))
+        .agg(F.sum("reports").alias("reports"), F.sum("units").alias("units"))
+    )
+
+
 def release_totals_from_reports(current: DataFrame) -> DataFrame:
     """Current units rolled up per release and calendar year, one column per region."""
     names = ("na_units", "eu_units", "jp_units", "other_units")
@@ -365,6 +407,17 @@ REPORT_GAPS_SQL = (
     "SELECT name, platform, region, CAST(week_start + INTERVAL 7 DAY AS DATE) AS gap_start, resumed, "
     "CAST((resumed - week_start) // 7 - 1 AS INTEGER) AS missing_weeks FROM n WHERE resumed - week_start >= 14"
 )
+# Written out: the current reports among those that had arrived by each New Year.
+REPORTS_AS_OF_SQL = f"""WITH new_years AS (SELECT CAST(unnest(generate_series(date_trunc('year', min(reported_at)),
+  max(reported_at) + INTERVAL 1 YEAR, INTERVAL 1 YEAR)) AS DATE) AS as_of FROM sales_reports),
+needed AS (SELECT as_of FROM new_years WHERE as_of < (SELECT max(reported_at) + INTERVAL 1 YEAR FROM sales_reports)),
+keyed AS (SELECT DISTINCT report_id, name, platform, {_REGION_KEY_SQL} AS region, week_start, units, reported_at FROM sales_reports),
+known AS (SELECT *, row_number() OVER (PARTITION BY as_of, name, platform, region, week_start
+  ORDER BY reported_at DESC, report_id DESC) AS n FROM needed JOIN keyed ON reported_at <= as_of AND region IS NOT NULL)
+SELECT as_of, platform, CAST(date_trunc('year', week_start) AS DATE) AS year, count(*) AS reports, SUM(units) AS units
+FROM known WHERE n = 1 GROUP BY ALL"""
+STALLED_RELEASES_SQL = f"""SELECT name, platform, max(reported_at) AS last_reported_at, max(week_start) AS last_week FROM sales_reports
+GROUP BY name, platform HAVING max(reported_at) < (SELECT max(reported_at) FROM sales_reports) - INTERVAL {STALLED_AFTER_DAYS} DAY"""
 LATE_REPORTS_SQL = (
     "WITH d AS (SELECT DISTINCT * FROM sales_reports), s AS (SELECT *, epoch(reported_at) - "
     "(epoch(CAST(week_start AS TIMESTAMP)) + 7 * 86400) AS late FROM d)\n"

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.plans import reports, sheet
-from salescope.sources.catalog import create_table_if_absent, read_table, register_view
+from salescope.sources.catalog import create_table_if_absent, read_table, register_view, replace_table
 from salescope.sources.csv import read_csv, write_csv
 from salescope.sources.storage import stored
-from salescope.sources.tables import SHEET_SCHEMA
+from salescope.sources.tables import SHEET_COLUMNS, SHEET_SCHEMA
 
 
 def load_raw_sales(
@@ -41,6 +41,31 @@ def load_raw_sales(
     return read_table(spark, table)
 
 
+def edition_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Distinct sheet rows with a different number of copies in two editions.
+
+    Returns the eleven sheet columns, ``old_copies`` and ``new_copies``. Missing values are
+    equal to each other. Each edition is read once and counted in one aggregate, so a row that is
+    repeated very often is summed up before it is shuffled.
+    """
+    sides = old.select(*SHEET_COLUMNS, F.lit(1).alias("old"), F.lit(0).alias("new")).unionByName(
+        new.select(*SHEET_COLUMNS, F.lit(0).alias("old"), F.lit(1).alias("new"))
+    )
+    copies = sides.groupBy(*SHEET_COLUMNS).agg(F.sum("old").alias("old_copies"), F.sum("new").alias("new_copies"))
+    return copies.where("old_copies <> new_copies")
+
+
+def reload_sheet(spark: SparkSession, csv_path: str, table: str, path: str, multi_line: bool = True) -> DataFrame:
+    """Replace the rows of the stored ``table`` by the edition at ``csv_path``; the rows that changed.
+
+    ``load_raw_sales`` leaves an existing table alone, so a new delivery of the sheet comes in here.
+    The new edition is written to the new folder ``path``, then the table is pointed there. The result
+    is as in ``edition_changes``; an edition without changes gives no rows.
+    """
+    before = replace_table(read_csv(spark, csv_path, schema=SHEET_SCHEMA, multi_line=multi_line), table, path)
+    return edition_changes(spark.read.schema(SHEET_SCHEMA).parquet(before), read_table(spark, table))
+
+
 def csv_text(enriched: DataFrame) -> DataFrame:
     """The enriched columns rendered as the export's text (dates as yyyy-MM-dd, plain decimals)."""
     return enriched.select(*[F.col(c).cast("string").alias(c) for c in sheet.ENRICHED_COLUMNS])

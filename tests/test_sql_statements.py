@@ -74,6 +74,7 @@ CASES = {
     "current_reports": (jobs.current_reports, feed.CURRENT_REPORTS_SQL),
     "weekly_platform_region_totals": (jobs.weekly_platform_region_totals, feed.WEEKLY_PLATFORM_REGION_TOTALS_SQL),
     "late_reports": (jobs.late_reports, feed.LATE_REPORTS_SQL),
+    "reports_as_of": (jobs.reports_as_of, feed.REPORTS_AS_OF_SQL),
     "superseded_reports": (jobs.superseded_reports, feed.SUPERSEDED_REPORTS_SQL),
     "release_totals_from_reports": (jobs.release_totals_from_reports, feed.RELEASE_TOTALS_FROM_REPORTS_SQL),
     "reports_vs_sheet": (jobs.reports_vs_sheet, feed.reports_vs_sheet_sql(sheet.TYPED_SALES_CTE)),
