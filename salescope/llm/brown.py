@@ -1,18 +1,22 @@
 """Language-model scores from a class-based bigram model learned on the corpus itself.
 
-The commonest words, and all other words grouped by their form, are sorted into
-classes by exchange: each moves to the class where the classes predict one another
-best, until nothing moves. A text's probability is that of its sequence of classes
-times that of each word within its class. A word seen ever so rarely still counts
-with its own frequency, so counts are kept for every word of the corpus: the
-commonest are sent to all tasks, the others are joined.
+Words are sorted into classes by exchange: each moves to the class whose words follow
+the same classes as it does. The commonest words are exchanged one by one until nothing
+moves. All others that occur ``FREQUENT`` times or more then join in rounds, in which every
+word looks for its best class at once. A text's probability is that of each word's class after the
+class of the word before it, times that of the word within its class. Rarer words
+make up classes by their form.
+
+A corpus has more words than fit in one place. What each word follows is counted and stored in
+Spark; the commonest words with their classes are sent to all tasks, and everything about
+the others is joined.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,8 +27,10 @@ from pyspark.sql import functions as F
 from salescope.llm.texts import LOWER, keyed_texts, portions
 from salescope.sources.storage import checkpoint_root
 
-#: Forms of words outside the clustered vocabulary: how they end, and whether they are plain ASCII.
+#: Classes of rarer words: how they end, and whether they are plain ASCII.
 FORMS = 6
+#: Words that occur this often get a class by exchange.
+FREQUENT = 5
 END = b""
 
 
@@ -38,6 +44,22 @@ def form_of(word: bytes) -> int:
     return (1 if last in b".!?" else 2 if last in b",;:" else 0) + (0 if word.isascii() else 3)
 
 
+class WordNumbers(dict):
+    """Numbers words from 0 on as they are first looked up."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+    def of(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of all tokens of ``texts``, and where each text ends."""
+        numbers, ends = [], []
+        for text in texts:
+            numbers.extend(map(self.__getitem__, tokens(text)))
+            ends.append(len(numbers))
+        return np.array(numbers, np.int64), np.array(ends, np.int64)
+
+
 def exchange_classes(pairs: np.ndarray, classes: int, rounds: int = 10) -> np.ndarray:
     """Class of each symbol, given how often each follows each; the last symbol keeps a class of its own.
 
@@ -81,21 +103,15 @@ def exchange_classes(pairs: np.ndarray, classes: int, rounds: int = 10) -> np.nd
     return own
 
 
-@dataclass(frozen=True)
-class Model:
-    """What every task needs: of bounded size, whatever the corpus."""
-
-    total: int  # tokens in training texts
-    distinct: int
-    counts: dict[bytes, int]  # of the commonest words
-    symbols: dict[bytes, int]  # clustered words; the forms and the end mark follow
-    classes: np.ndarray
-    log_next: np.ndarray  # of a class after a class
-    log_symbol: np.ndarray  # of a symbol in its class
-    log_form_size: np.ndarray  # the share of one word that occurs once, within its form
+def best_classes(followed: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The class that each word fits best.
 
-    def symbol(self, word: bytes) -> int:
-        return self.symbols[word] if word in self.symbols else len(self.symbols) + form_of(word)
+    ``followed`` has how often each word (row) follows each context, ``table`` how often each
+    context precedes each class. Moving a word raises the likelihood most where
+    the class makes the contexts of the word most probable.
+    """
+    smooth = table + 0.1
+    return (followed @ np.log(smooth / smooth.sum(axis=0))).argmax(axis=1)
 
 
 def count_words(texts: DataFrame, flush: int = 400_000) -> DataFrame:
@@ -115,35 +131,151 @@ def count_words(texts: DataFrame, flush: int = 400_000) -> DataFrame:
     return texts.mapInArrow(count, "word binary, form int, n long").groupBy("word", "form").agg(F.sum("n").alias("n"))
 
 
-def count_pairs(texts: DataFrame, symbols: dict[bytes, int]) -> np.ndarray:
-    """How often each symbol follows each over all ``texts``; the table's size is fixed by the vocabulary."""
-    shared = texts.sparkSession.sparkContext.broadcast(symbols)
-    size = len(symbols) + FORMS + 1
+def count_contexts(texts: DataFrame, context_of: dict[bytes, int], contexts: int, only: frozenset[bytes] | None = None, flush: int = 3_000_000) -> DataFrame:
+    """What each word follows: ``word`` and ``cells``, pairs of a ``context`` and how often.
+
+    The context is that of the word before it in ``context_of``, or one for its form; the
+    last context is the start of a text. A word has at most ``contexts`` cells.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((context_of, only))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, table = shared.value, np.zeros(size * size, np.int64)
+        known, wanted = shared.value
+        numbers, found, size = WordNumbers(), [], 0
+
+        def rows() -> pa.RecordBatch:
+            keys = np.concatenate([k for k, _ in found]) if found else np.zeros(0, np.int64)
+            keys, place = np.unique(keys, return_inverse=True)
+            n = np.bincount(place, np.concatenate([c for _, c in found])) if found else keys
+            words = pa.array(list(numbers), pa.binary()).take(pa.array(keys // contexts))
+            return pa.RecordBatch.from_arrays([words, pa.array(keys % contexts, pa.int32()), pa.array(n.astype(np.int64))], names=["word", "context", "n"])
+
+        context = np.zeros(0, np.int64)
         for batch in portions(batches):
-            ids = [size - 1]
-            for text in batch.column(1).to_pylist():
-                ids += [known[w] if w in known else len(known) + form_of(w) for w in tokens(text)[:-1]]
-                ids.append(size - 1)
-            ids = np.array(ids)
-            table += np.bincount(ids[:-1] * size + ids[1:], minlength=size * size)
+            ids, ends = numbers.of(batch.column(1).to_pylist())
+            new = list(numbers)[len(context) :]
+            context = np.concatenate([context, np.array([known[w] if w in known else contexts - 1 - FORMS + form_of(w) if w else contexts - 1 for w in new], np.int64)])
+            before = np.concatenate([[contexts - 1], context[ids[:-1]]])
+            keys = ids * contexts + before
+            if wanted is not None:
+                keep = np.array([w in wanted for w in numbers], bool)
+                keys = keys[keep[ids]]
+            found.append(np.unique(keys, return_counts=True))
+            size += len(found[-1][0])
+            if size > flush:
+                yield rows()
+                numbers, found, size, context = WordNumbers(), [], 0, context[:0]
+        yield rows()
+
+    cells = texts.mapInArrow(count, "word binary, context int, n long").groupBy("word", "context").agg(F.sum("n").alias("n"))
+    return cells.groupBy("word").agg(F.collect_list(F.struct("context", "n")).alias("cells"))
+
+
+Choice = Callable[[list[bytes], np.ndarray], np.ndarray]
+
+
+def _dense(cells: pa.ListArray, contexts: int) -> np.ndarray:
+    """One row per word with its number for each context."""
+    row = np.repeat(np.arange(len(cells)), np.diff(cells.offsets.to_numpy()))
+    flat = cells.flatten()
+    cell = row * contexts + flat.field("context").to_numpy()
+    return np.bincount(cell, flat.field("n").to_numpy(), minlength=len(cells) * contexts).reshape(len(cells), contexts)
+
+
+def class_table(followed: DataFrame, contexts: int, classes: int, choose: Choice) -> np.ndarray:
+    """How often each context precedes each class, when ``choose`` gives the words' classes (-1 for none)."""
+    shared = followed.sparkSession.sparkContext.broadcast(choose)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros((contexts, classes))
+        for batch in batches:
+            for start in range(0, batch.num_rows, 2_000):
+                part = batch.slice(start, 2_000)
+                counts = _dense(part.column(1), contexts)
+                own = shared.value(part.column(0).to_pylist(), counts)
+                member = np.zeros((len(own), classes))
+                member[np.flatnonzero(own >= 0), own[own >= 0]] = 1
+                table += counts.T @ member
         cells = np.flatnonzero(table)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(table[cells])], names=["cell", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(table.ravel()[cells].astype(np.int64))], names=["cell", "n"])
 
-    table = np.zeros(size * size)
-    for row in texts.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toLocalIterator():
+    table = np.zeros(contexts * classes)
+    for row in followed.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect():
         table[row.cell] = row.n
-    return table.reshape(size, size)
+    return table.reshape(contexts, classes)
+
 
+@dataclass(frozen=True)
+class ByTable:
+    """Classes from a table of the last round; rare words and the end mark have theirs by form."""
+
+    table: np.ndarray  # contexts by exchanged classes
+
+    def __call__(self, words: list[bytes], followed: np.ndarray) -> np.ndarray:
+        count = self.table.shape[1]
+        own = best_classes(followed, self.table)
+        for i in np.flatnonzero(followed.sum(axis=1) < FREQUENT):
+            own[i] = count + form_of(words[i])
+        if END in words:
+            own[words.index(END)] = count + FORMS
+        return own
+
+
+@dataclass(frozen=True)
+class ByWord:
+    """Classes of the words in a dictionary."""
+
+    known: dict[bytes, int]
+
+    def __call__(self, words: list[bytes], followed: np.ndarray) -> np.ndarray:
+        return np.array([self.known.get(w, -1) for w in words], np.int64)
+
+
+def exchange_rounds(followed: DataFrame, contexts: int, classes: int, start: dict[bytes, int], rounds: int) -> ByTable:
+    """Sort all frequent words into ``classes``, beginning with those of ``start``."""
+    table = class_table(followed, contexts, classes, ByWord(start))
+    for _ in range(rounds):
+        table = class_table(followed, contexts, classes + FORMS + 1, ByTable(table))[:, :classes]
+    return ByTable(table)
+
+
+def classified(followed: DataFrame, contexts: int, choose: Choice) -> DataFrame:
+    """``word``, its count ``n`` and its ``class``."""
+    shared = followed.sparkSession.sparkContext.broadcast(choose)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 2_000):
+                part = batch.slice(start, 2_000)
+                counts = _dense(part.column(1), contexts)
+                own = shared.value(part.column(0).to_pylist(), counts)
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(counts.sum(axis=1).astype(np.int64)), pa.array(own, pa.int32())], names=["word", "n", "class"])
 
-def fit(texts: DataFrame, counts: DataFrame, vocabulary: int = 500, classes: int = 40, common: int = 300_000) -> Model:
-    """Learn the model from all training ``texts`` and their word ``counts``.
+    return followed.mapInArrow(run, "word binary, n long, class int")
 
-    ``vocabulary`` words are clustered one by one. At most ``common`` counts are sent
-    to the tasks: those of all words that occur at least as often as the lowest power of
-    two that keeps to this bound.
+
+@dataclass(frozen=True)
+class Model:
+    """What every task needs: of bounded size, whatever the corpus."""
+
+    total: int  # tokens in training texts
+    distinct: int
+    words: dict[bytes, tuple[int, int, int]]  # of the commonest words: count, class as context, class
+    log_next: np.ndarray  # of a class after a context
+    log_size: np.ndarray  # of each class: what a word's count is divided by
+
+    def inside(self, n: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """Log10 probability of words with counts ``n`` within their classes; a form also holds one unseen word."""
+        by_form = (own >= len(self.log_size) - 1 - FORMS) & (own < len(self.log_size) - 1)
+        return np.log10(np.maximum(n + by_form, 1)) - self.log_size[own]
+
+
+def fit(texts: DataFrame, counts: DataFrame, vocabulary: int = 500, classes: int = 60, common: int = 300_000) -> tuple[Model, DataFrame]:
+    """Learn the model from all training ``texts`` and their word ``counts``; also the class of every word.
+
+    ``vocabulary`` words are exchanged one by one and serve as contexts for the others. At
+    most ``common`` words are sent to the tasks: all that occur at least as often as the
+    lowest power of two that keeps to this bound.
     """
     bits = F.length(F.bin("n"))
     by_size = counts.groupBy(bits.alias("bits")).agg(F.count(F.lit(1)).alias("words"), F.sum("n").alias("n")).collect()
@@ -155,28 +287,35 @@ def fit(texts: DataFrame, counts: DataFrame, vocabulary: int = 500, classes: int
         least = row.bits
     head = {bytes(r.word): r.n for r in counts.where(bits >= least).select("word", "n").toLocalIterator()}
     top = sorted((w for w in head if w), key=lambda w: (-head[w], w))[:vocabulary]
+
     symbols = {word: i for i, word in enumerate(top)}
-    pairs = count_pairs(texts, symbols)
-    own = exchange_classes(pairs, classes)
-    member = np.eye(classes)[own]
-    following = member.T @ pairs @ member + 0.5
-    seen = pairs.sum(axis=0) + 0.5
-    forms = np.ones(FORMS)
-    for row in counts.where(F.col("word") != F.lit(END)).groupBy("form").agg((F.sum("n") + F.count(F.lit(1))).alias("size")).collect():
-        forms[row.form] += row.size
-    for word in top:
-        forms[form_of(word)] -= head[word] + 1
-    total = sum(r.n for r in by_size)
-    return Model(
-        total,
-        sum(r.words for r in by_size),
-        head,
-        symbols,
-        own,
-        np.log10(following / following.sum(axis=1, keepdims=True)),
-        np.log10(seen / (seen @ member)[own]),
-        -np.log10(forms),
-    )
+    contexts = len(top) + FORMS + 1
+    followed = count_contexts(texts, symbols, contexts, frozenset(w for w, n in head.items() if n >= FREQUENT or w in symbols or not w)).checkpoint()
+    pairs = np.zeros((len(top) + 1, len(top) + 1))
+    for row in followed.where(F.col("word").isin([*top, END])).toLocalIterator():
+        for context, n in row.cells:
+            if context < len(top) or context == contexts - 1:
+                pairs[min(context, len(top)), symbols.get(bytes(row.word), len(top))] = n
+    own = exchange_classes(pairs, classes + 1)
+    choose = exchange_rounds(followed, contexts, classes, {w: int(own[i]) for w, i in symbols.items()}, rounds=4)
+    context_of = {bytes(r.word): r["class"] for r in classified(followed, contexts, choose).where(F.col("class") < classes).select("word", "class").toLocalIterator()}
+
+    contexts = classes + FORMS + 1
+    followed = count_contexts(texts, context_of, contexts).checkpoint()
+    choose = exchange_rounds(followed, contexts, classes, context_of, rounds=2)
+    words = classified(followed, contexts, choose).checkpoint()
+    table = class_table(followed, contexts, contexts, choose)
+    sizes = table.sum(axis=0)
+    sizes[classes : classes + FORMS] += 1
+    for row in words.where((F.col("class") >= classes) & (F.col("class") < classes + FORMS)).groupBy("class").agg(F.count(F.lit(1)).alias("words")).collect():
+        sizes[row["class"]] += row.words
+    following = table + 0.5
+    common_words = {
+        bytes(r.word): (r.n, context_of.get(bytes(r.word), classes + form_of(bytes(r.word)) if r.word else classes + FORMS), r["class"])
+        for r in words.where(bits >= least).toLocalIterator()
+    }
+    log_next = np.log10(following / following.sum(axis=1, keepdims=True))
+    return Model(sum(r.n for r in by_size), sum(r.words for r in by_size), common_words, log_next, np.log10(np.maximum(sizes, 1))), words
 
 
 def score_documents(docs: DataFrame, held_out: F.Column | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -187,38 +326,46 @@ def score_documents(docs: DataFrame, held_out: F.Column | None = None, id_col: s
     in training), ``train_tokens``, ``base_score`` (words by frequency, add-one
     smoothed) and ``score`` (the class model), one row per input row. A null or empty
     text is only the end mark. Without any training text every word is equally unknown.
+    An empty table gives an empty table.
     """
     checkpoint_root(docs.sparkSession)
     held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     train = keyed_texts(docs.where(~held_out), id_col, text_col)
-    counts = count_words(train).checkpoint()
-    model = fit(train, counts)
+    model, words = fit(train, count_words(train).checkpoint())
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    rare_type = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))
+    rare_type = pa.list_(pa.struct([("word", pa.binary()), ("form", pa.int32()), ("context", pa.int32()), ("times", pa.int64())]))
+    forms_from = len(model.log_size) - 1 - FORMS
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        common = {w: (m.symbol(w) if w else len(m.classes) - 1, math.log10(n + 1)) for w, n in m.counts.items()}
-        end = len(m.classes) - 1
-        first_form = len(m.symbols)
-        log_form = np.concatenate([np.zeros(first_form), m.log_form_size, [0.0]])
+        contexts = len(m.log_next)
         for batch in portions(batches):
-            columns = {name: [] for name in ("n_tokens", "n_common", "log_counts", "log_class", "rare")}
-            for text in batch.column(2).to_pylist():
-                words = tokens(text)
-                found = [common.get(w) for w in words]
-                rare = Counter(w for w, f in zip(words, found) if f is None)
-                ids = np.array([end, *(f[0] if f else first_form + form_of(w) if w else end for w, f in zip(words, found))])
-                logs = np.array([f[1] if f else 0.0 for f in found])
-                steps = m.log_next[m.classes[ids[:-1]], m.classes[ids[1:]]]
-                inside = np.where((ids[1:] >= first_form) & (ids[1:] < end), logs + log_form[ids[1:]], 0.0)
-                columns["n_tokens"].append(len(words))
-                columns["n_common"].append(len(words) - sum(rare.values()))
-                columns["log_counts"].append(float(logs.sum()))
-                columns["log_class"].append(float((steps + m.log_symbol[ids[1:]] + inside).sum()))
-                columns["rare"].append([{"word": w, "times": n} for w, n in rare.items()])
-            types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), rare_type)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(3), *map(pa.array, columns.values(), types)], names=["row", "doc_id", "held_out", *columns])
+            numbers = WordNumbers()
+            ids, ends = numbers.of(batch.column(2).to_pylist())
+            known = list(numbers)
+            # Words that are not among the commonest are looked up later: count and class are still unknown.
+            unknown = lambda w: (0, forms_from + form_of(w), -1) if w else (0, contexts - 1, contexts - 1)
+            n, context, own = np.array([m.words[w] if w in m.words else unknown(w) for w in known], np.int64).reshape(-1, 3).T
+            is_rare = own < 0
+            before = np.concatenate([[contexts - 1], context[ids[:-1]]])
+            text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+            here = ~is_rare[ids]
+            of_class = (m.log_next[before, own[ids]] + m.inside(n, own)[ids])[here]
+            per_text = lambda values: np.bincount(text[here], values, minlength=len(ends))
+            keys, times = np.unique((text[~here] * contexts + before[~here]) * len(known) + ids[~here], return_counts=True)
+            word = keys % len(known)
+            rows = np.searchsorted(keys // len(known) // contexts, np.arange(len(ends) + 1))
+            rare = pa.StructArray.from_arrays(
+                [pa.array(known, pa.binary()).take(pa.array(word)), pa.array(context[word], pa.int32()), pa.array(keys // len(known) % contexts, pa.int32()), pa.array(times)], fields=list(rare_type.value_type)
+            )
+            columns = {
+                "n_tokens": pa.array(np.diff(ends, prepend=0)),
+                "n_common": pa.array(per_text((n > 0)[ids][here]).astype(np.int64)),
+                "log_counts": pa.array(per_text(np.log10(n + 1.0)[ids][here])),
+                "log_class": pa.array(per_text(of_class)),
+                "rare": pa.ListArray.from_arrays(pa.array(rows, pa.int32()), rare),
+            }
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(3), *columns.values()], names=["row", "doc_id", "held_out", *columns])
 
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(
@@ -229,22 +376,32 @@ def score_documents(docs: DataFrame, held_out: F.Column | None = None, id_col: s
     )
     scored = rows.mapInArrow(
         score,
-        f"row long, doc_id {id_type}, held_out boolean, n_tokens long, n_common long, log_counts double, log_class double, rare array<struct<word:binary,times:long>>",
+        f"row long, doc_id {id_type}, held_out boolean, n_tokens long, n_common long, log_counts double, log_class double, "
+        "rare array<struct<word:binary,form:int,context:int,times:long>>",
     ).checkpoint()
+    steps = [(i, j, float(model.log_next[i, j] - model.log_size[j])) for i in range(len(model.log_next)) for j in range(len(model.log_size))]
+    steps = docs.sparkSession.createDataFrame(steps, "context int, class int, log_step double")
+    n, by_form = F.coalesce("n", F.lit(0)), F.coalesce("class", "form")
     rare = (
         scored.select("row", F.explode("rare").alias("of"))
-        .select("row", "of.word", "of.times")
-        .join(counts.select("word", "n"), "word")
+        .select("row", "of.*")
+        .join(words, "word", "left")
+        .select("row", "context", "times", n.alias("n"), by_form.alias("class"))
+        .join(F.broadcast(steps), ["context", "class"])
         .groupBy("row")
-        .agg(F.sum("times").alias("n_rare"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("log_rare"))
+        .agg(
+            F.sum(F.when(F.col("n") > 0, F.col("times"))).alias("n_rare"),
+            F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("log_rare"),
+            F.sum(F.col("times") * (F.col("log_step") + F.log10(F.col("n") + (F.col("class") >= forms_from).cast("int")))).alias("class_rare"),
+        )
     )
-    log_rare = F.coalesce("log_rare", F.lit(0.0))
+    or_none = lambda column: F.coalesce(column, F.lit(0))
     return scored.join(rare, "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
-        (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+        (F.col("n_common") + or_none("n_rare")).alias("n_known"),
         F.lit(model.total).cast("long").alias("train_tokens"),
-        (F.col("log_counts") + log_rare - F.col("n_tokens") * math.log10(model.total + model.distinct + 1)).alias("base_score"),
-        (F.col("log_class") + log_rare).alias("score"),
+        (F.col("log_counts") + or_none("log_rare") - F.col("n_tokens") * math.log10(model.total + model.distinct + 1)).alias("base_score"),
+        (F.col("log_class") + or_none("class_rare")).alias("score"),
     )

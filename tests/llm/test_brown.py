@@ -38,19 +38,43 @@ def test_scores(spark):
     assert sum(r.score for r in unseen) > 0.85 * sum(r.base_score for r in unseen)
 
 
-def test_probabilities_add_up_to_one(spark):
-    docs = spark.createDataFrame(made_up_texts(), "doc_id long, text string")
-    texts = brown.keyed_texts(docs, "doc_id", "text")
-    counts = brown.count_words(texts)
-    model = brown.fit(texts, counts, vocabulary=30, classes=8)
-    assert np.allclose((10**model.log_next).sum(axis=1), 1)
-    assert np.allclose(np.bincount(model.classes, 10**model.log_symbol), 1)
-    mass = np.zeros(brown.FORMS)
-    for r in counts.collect():
-        if bytes(r.word) and bytes(r.word) not in model.symbols:
-            mass[r.form] += (r.n + 1) * 10 ** model.log_form_size[r.form]
-    # One unseen word per form holds what is left.
-    assert np.allclose(mass + 10**model.log_form_size, 1)
+def trained(spark, **sizes):
+    texts = brown.keyed_texts(spark.createDataFrame(made_up_texts(), "doc_id long, text string").repartition(3), "doc_id", "text")
+    model, words = brown.fit(texts, brown.count_words(texts), vocabulary=30, classes=8, **sizes)
+    return model, {bytes(r.word): (r.n, r["class"]) for r in words.collect()}
+
+
+@pytest.mark.parametrize("common", [300_000, 20])
+def test_probabilities_add_up_to_one(spark, common):
+    model, words = trained(spark, common=common)
+    n, own = np.array(list(words.values())).T
+    unseen = 8 + np.arange(brown.FORMS)
+    inside = np.bincount(own, 10 ** model.inside(n, own), minlength=15)
+    inside[unseen] += 10 ** model.inside(np.zeros(brown.FORMS, int), unseen)
+    assert np.allclose((10**model.log_next).sum(axis=1), 1) and np.allclose(inside[own], 1)
+
+
+def test_every_frequent_word_has_a_class_of_words_used_alike(spark):
+    _, words = trained(spark)
+    assert all((own < 8) == (n >= brown.FREQUENT) for word, (n, own) in words.items() if word)
+    nouns, verbs = ({words[f"{kind}{i}".encode()][1] for i in range(40)} for kind in "nv")
+    assert not nouns & verbs
+
+
+def test_scores_equal_a_plain_walk_through_the_text(spark, monkeypatch):
+    """Also when most words are too rare to be sent to the tasks and are joined."""
+    model, words = trained(spark, common=20)
+    monkeypatch.setattr(brown, "fit", lambda *_: (model, spark.createDataFrame([(w, *v) for w, v in words.items()], "word binary, n long, class int")))
+    docs = [(i, t) for i, t in made_up_texts() if i is not None][::7] + [(900, "New words, new. the n1 the n1 É"), (901, None)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r.score for r in brown.score_documents(frame).collect()}
+    for i, text in docs:
+        score, context = 0.0, 14
+        for word in brown.tokens((text or "").encode()):
+            n, own = words.get(word, (0, 8 + brown.form_of(word)))
+            score += model.log_next[context, own] + float(model.inside(np.array([n]), np.array([own]))[0])
+            context = model.words[word][1] if word in model.words else 8 + brown.form_of(word)
+        assert found[i] == pytest.approx(score), text
 
 
 def test_exchange_finds_the_classes_of_a_regular_language():
@@ -63,6 +87,10 @@ def test_exchange_finds_the_classes_of_a_regular_language():
     assert len(set(own[:4])) == len(set(own[4:8])) == 1 and len(set(own)) == 3
 
 
+def test_no_documents(spark):
+    assert brown.score_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_no_training_text(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     row = brown.score_documents(docs, F.lit(True)).first()
