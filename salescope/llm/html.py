@@ -12,7 +12,7 @@ adverts or comments are left out from the start, unless the article lies in them
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -55,9 +55,9 @@ SELF_ENDING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"
 class Element:
     tag: str
     parent: Element | None
+    path: int = 0  # number of the tag path from the root
     mark: int = 0
-    marks: int = 0  # marked elements from the root to this one
-    path: str = ""
+    around: int = 0  # the highest mark on the way to the root, this element's included
     prose: int = 0
     weight: float = 0.0
     inside: list[Element] = field(default_factory=list)
@@ -70,59 +70,70 @@ class Block:
     innermost: Element
 
 
-#: Marks of elements to leave out: ``WRAPPER`` unless they turn out to hold the article, ``OUT`` unless they hold an article element.
-WRAPPER, OUT = 1, 2
+#: Marks of elements to leave out: ``WRAPPER`` unless they turn out to hold most of the prose,
+#: ``OUT`` unless they hold the page's article element, and ``NEVER`` with all articles in them.
+WRAPPER, OUT, NEVER = 1, 2, 3
 
 
 def _mark(tag: str, attributes: str) -> int:
     if tag in LEFT_OUT_TAGS:
         return WRAPPER if tag == "form" else OUT
-    if tag in ("html", "body", "main", "article") or "=" not in attributes:
+    if tag in ("html", "body", "main") or "=" not in attributes:
         return 0
     mark = 0
     for name in " ".join("".join(m) for m in _MARKS.findall(attributes)).lower().split():
         words = set(re.split(r"[^a-z]+", name)) - {""}
         if words & LEFT_OUT_NAMES and words <= LEFT_OUT_NAMES | PART_WORDS:
-            mark = max(mark, OUT if words & NEVER_TEXT else WRAPPER)
-    return mark
+            mark = max(mark, NEVER if words & NEVER_TEXT else WRAPPER)
+    return mark if mark == NEVER or tag != "article" else 0
 
 
-def _marked(element: Element | None) -> list[Element]:
-    """The marked elements from this one up to the root."""
-    found = []
-    while element and element.marks:
-        if element.mark:
-            found.append(element)
-        element = element.parent
-    return found
+def _carry_marks(elements: list[Element]) -> None:
+    """Set ``around`` of all elements, which come after their parents."""
+    for element in elements[1:]:
+        element.around = max(element.mark, element.parent.around)
 
 
-def _unmark_wrappers(articles: list[Element], blocks: list[Block]) -> None:
-    """Take the marks off elements around the page's articles or, where it names none, around most of its prose."""
+def _unmark_wrappers(elements: list[Element], blocks: list[Block]) -> None:
+    """Take the marks off elements around the page's articles or, where it names none, around most of its prose.
+
+    An article among the comments or adverts, such as a reader's post, is none of the page's.
+    """
+    articles = [e for e in elements if e.tag in ("article", "main") and e.around < NEVER]
+    # Outside all marked parts if there are such articles, else those in the fewest.
+    depth = {id(elements[0]): 0}
+    for element in elements[1:]:
+        depth[id(element)] = depth[id(element.parent)] + bool(element.mark)
+    least = min((depth[id(a)] for a in articles), default=0)
+    for element in articles:
+        if depth[id(element)] == least:
+            while element and element.around:
+                element.mark = element.around = 0
+                element = element.parent
     if articles:
-        least = min(a.marks for a in articles)
-        for article in articles:
-            if article.marks == least:
-                for element in _marked(article):
-                    element.mark = 0
         return
     total = 0
     for block in blocks:
-        around = _marked(block.innermost)
-        if len(block.text) >= 60 and _PUNCTUATION.search(block.text) and all(e.mark == WRAPPER for e in around):
+        if len(block.text) >= 60 and _PUNCTUATION.search(block.text) and block.innermost.around <= WRAPPER:
             total += len(block.text)
-            for element in around:
-                element.prose += len(block.text)
-    for block in blocks:
-        for element in _marked(block.innermost):
-            if 2 * element.prose > total:
-                element.mark = 0
+            block.innermost.prose += len(block.text)
+    for element in reversed(elements[1:]):
+        element.parent.prose += element.prose
+        if 2 * element.prose > total:
+            element.mark = 0
 
 
-def blocks_of(html: str) -> tuple[Element, list[Block]]:
-    """The root element and the blocks of text in page order, without the parts left out."""
+def blocks_of(html: str) -> tuple[list[Element], list[Block]]:
+    """All elements, parents first, and the blocks of text in page order, without the parts left out."""
     root = Element("", None)
-    open_elements, blocks, words, articles = [root], [], [], []
+    elements, open_elements, blocks, words = [root], [root], [], []
+    paths: dict[tuple[int, str], int] = {}
+    open_tags: Counter = Counter()
+
+    def close(first: int) -> None:
+        """Close the open elements from ``first`` on."""
+        open_tags.subtract(e.tag for e in open_elements[first:])
+        del open_elements[first:]
 
     def end_block() -> None:
         if not words:
@@ -151,41 +162,45 @@ def blocks_of(html: str) -> tuple[Element, list[Block]]:
         if tag not in INLINE:
             end_block()
         if closing:
-            same = next((i for i in range(len(open_elements) - 1, 0, -1) if open_elements[i].tag == tag), 0)
-            # An inline end tag closes nothing beyond its own block.
-            if same and (tag not in INLINE or all(e.tag in INLINE for e in open_elements[same:])):
-                if open_elements[-1].marks != open_elements[same - 1].marks:
+            same = len(open_elements) - 1 if open_tags[tag] > 0 else 0
+            while same and open_elements[same].tag != tag:
+                # An inline end tag closes nothing beyond its own block.
+                same = 0 if tag in INLINE and open_elements[same].tag not in INLINE else same - 1
+            if same:
+                if any(e.mark for e in open_elements[same:]):
                     end_block()
-                del open_elements[same:]
+                close(same)
         elif tag in RAW:
             end = re.compile(f"</{tag}", re.I).search(html, at)
             at = end.start() if end else len(html)
         elif tag not in VOID:
             if tag not in INLINE:
                 ends = {"p"} | SELF_ENDING.get(tag, set())
-                for i in range(len(open_elements) - 1, 0, -1):
-                    if open_elements[i].tag in ends:
-                        del open_elements[i:]
-                        break
-                    if open_elements[i].tag in SECTIONS or open_elements[i].tag in ("ul", "ol", "dl"):
-                        break
+                last = len(open_elements) - 1 if any(open_tags[t] > 0 for t in ends) else 0
+                while last and open_elements[last].tag not in ends:
+                    last = 0 if open_elements[last].tag in SECTIONS or open_elements[last].tag in ("ul", "ol", "dl") else last - 1
+                if last:
+                    close(last)
             parent = open_elements[-1]
-            mark = _mark(tag, attributes)
+            # An article's own header holds its title.
+            mark = 0 if tag == "header" and open_tags["article"] > 0 else _mark(tag, attributes)
             if mark:
                 end_block()
-            element = Element(tag, parent, mark, parent.marks + bool(mark), f"{parent.path}/{tag}")
-            if tag in ("article", "main"):
-                articles.append(element)
+            element = Element(tag, parent, paths.setdefault((parent.path, tag), len(paths) + 1), mark)
+            elements.append(element)
             parent.inside.append(element)
             open_elements.append(element)
+            open_tags[tag] += 1
     end_block()
-    _unmark_wrappers(articles, blocks)
-    return root, [b for b in blocks if not _marked(b.innermost)]
+    _carry_marks(elements)
+    _unmark_wrappers(elements, blocks)
+    _carry_marks(elements)
+    return elements, [b for b in blocks if not b.innermost.around]
 
 
 def main_text(html: str) -> str:
     """The article of a page, one line per block; empty when the page has no text."""
-    root, blocks = blocks_of(html)
+    elements, blocks = blocks_of(html)
     length, marks, count = defaultdict(float), defaultdict(float), defaultdict(int)
     for block in blocks:
         length[block.element.path] += len(block.text)
@@ -196,18 +211,21 @@ def main_text(html: str) -> str:
     fused = [(a * b) ** 0.5 for a, b in zip(ratio, smooth)]
     average = sum(fused) / max(1, len(fused))
     for block, score in zip(blocks, fused):
-        element = block.element if score >= 0.5 * average else None
-        while element:
-            element.weight += score
-            element = element.parent
-    chosen = _containers(root)
+        if score >= 0.5 * average:
+            block.element.weight += score
+    for element in reversed(elements[1:]):
+        element.parent.weight += element.weight
+    chosen = _containers(elements[0])
+    within = {id(elements[0]): id(elements[0]) in chosen}
+    for element in elements[1:]:
+        within[id(element)] = id(element) in chosen or within[id(element.parent)]
     kept, follows = [], False
     for block, score in zip(reversed(blocks), reversed(fused)):
         # A heading belongs to what follows it.
-        follows = _is_within(block.element, chosen) or score >= 0.5 * average or (follows and block.element.tag in HEADINGS)
+        follows = within[id(block.element)] or score >= 0.5 * average or (follows and block.element.tag in HEADINGS)
         kept.append(follows)
     if len(chosen) == 1 and next(iter(chosen.values())).tag in ("article", "main"):
-        kept = [_is_within(b.element, chosen) for b in reversed(blocks)]
+        kept = [within[id(b.element)] for b in reversed(blocks)]
     return "\n".join(b.text for b, keep in zip(blocks, reversed(kept)) if keep)
 
 
@@ -238,18 +256,13 @@ def _containers(root: Element) -> dict[int, Element]:
     return chosen
 
 
-def _is_within(element: Element | None, containers: dict[int, Element]) -> bool:
-    while element and id(element) not in containers:
-        element = element.parent
-    return element is not None
-
-
 def extract_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Main text of every page: ``page_id``, ``url``, ``text``, ``n_chars long``, one row per input row.
 
     Broken markup is read as browsers do: open paragraphs and list items end where the
     next begins, an unfinished tag ends with the page. A null or empty page, or one
-    with only menus and notices, has an empty text.
+    with only menus and notices, has an empty text. Repeated rows get the same text. The time
+    for a page grows with its length alone, however deep its elements are nested.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,9 +11,11 @@ the resulting probabilities train the classifier that decides on each candidate.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,7 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _IN_FOURS = re.compile(r"[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{1,4}")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_SPELLED_EMAIL = re.compile(r"[A-Za-z0-9._%+-]{1,64} ?[\[(]at[\])] ?[A-Za-z0-9-]+(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z0-9-]+)+")
+_SPELLED_EMAIL = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?[\[(]at[\])] ?[A-Za-z0-9-]+(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z0-9-]+)+")
 _ASSIGNED = re.compile(r"[=:] ?\"?([A-Za-z0-9+/_-]{16,})")
 
 #: Words before a candidate that speak for or against personal data, per kind.
@@ -101,8 +103,11 @@ def candidates(text: str, taken: list[tuple[int, int, str]], digit_runs: list[tu
         found += [(*m.span(), 0) for m in _SPELLED_EMAIL.finditer(text)]
     if "=" in text or ":" in text:
         found += [(*m.span(1), 4) for m in _ASSIGNED.finditer(text)]
+    starts = [a for a, _, _ in taken]
+    reach = list(accumulate((b for _, _, b in taken), max))
     for start, stop, kind in sorted(found):
-        if any(a <= start and stop <= b for a, _, b in taken):
+        before = bisect_right(starts, start)
+        if before and stop <= reach[before - 1]:
             continue
         value = text[start:stop]
         before = text[max(0, start - 40) : start].lower()
@@ -200,13 +205,32 @@ def train(docs: DataFrame, text_col: str = "text") -> dict[int, np.ndarray]:
     return fit_classifier(examples)
 
 
+def spans_in(text: str, weights: dict[int, np.ndarray], threshold: float = 0.5) -> list[tuple[int, int, int, bool]]:
+    """All spans as (start, index of the kind, end, whether its form is strict), in that order."""
+    strict, digit_runs = strict_spans(text)
+    more = outermost([(c.start, c.kind, c.end) for c in candidates(text, strict, digit_runs) if _score(weights, c) >= threshold])
+    return sorted([*((*span, True) for span in strict), *((*span, False) for span in more)])
+
+
+def masked(text: str, spans: list[tuple[int, int, int, bool]]) -> str:
+    """``text`` with each span replaced by its kind in angle brackets; overlapping spans count as one."""
+    parts, at = [], 0
+    for start, kind, end, _ in spans:
+        if start >= at:
+            parts += [text[at:start], f"<{KINDS[kind].upper()}>"]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.5) -> DataFrame:
     """Spans of personal data in every text, one row per input row.
 
-    Returns ``doc_id`` and ``spans``, an array of (``kind``, ``start``, ``stop``,
-    ``strict``) by start and kind, counted in code points, end exclusive. Strict forms
+    Returns ``doc_id``, ``spans``, an array of (``kind``, ``start``, ``stop``,
+    ``strict``) by start and kind, counted in code points, end exclusive, and ``masked``, the text with
+    its spans replaced by their kinds. Strict forms
     are always listed; other candidates when the classifier gives them ``threshold``
-    or more, unless they lie inside another such one. A null or empty text has no spans; repeated rows get the same spans.
+    or more, unless they lie inside another such one. A null or empty text has no spans; repeated rows
+    get the same spans, and an empty table gives an empty table.
     """
     shared = docs.sparkSession.sparkContext.broadcast(train(docs, text_col))  # a few numbers per kind
     span_type = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("stop", pa.int32()), ("strict", pa.bool_())]))
@@ -214,16 +238,14 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = shared.value
         for batch in portions(batches):
-            spans = []
-            for text in batch.column(1).to_pylist():
-                strict, digit_runs = strict_spans(text)
-                more = outermost([(c.start, c.kind, c.end) for c in candidates(text, strict, digit_runs) if _score(weights, c) >= threshold])
-                spans.append([{"kind": KINDS[k], "start": a, "stop": b, "strict": s} for a, k, b, s in sorted([*((*x, True) for x in strict), *((*x, False) for x in more)])])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, span_type)], names=["doc_id", "spans"])
+            texts = batch.column(1).to_pylist()
+            found = [spans_in(text, weights, threshold) for text in texts]
+            listed = [[{"kind": KINDS[k], "start": a, "stop": b, "strict": s} for a, k, b, s in spans] for spans in found]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(listed, span_type), pa.array(map(masked, texts, found), pa.string())], names=["doc_id", "spans", "masked"])
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     id_type = docs.schema[id_col].dataType.simpleString()
-    return texts.mapInArrow(find, f"doc_id {id_type}, spans array<struct<kind:string,start:int,stop:int,strict:boolean>>")
+    return texts.mapInArrow(find, f"doc_id {id_type}, spans array<struct<kind:string,start:int,stop:int,strict:boolean>>, masked string")
 
 
 def _score(weights: dict[int, np.ndarray], candidate: Candidate) -> float:
@@ -232,16 +254,6 @@ def _score(weights: dict[int, np.ndarray], candidate: Candidate) -> float:
     return float(1 / (1 + np.exp(-_design(np.array([candidate.traits]))[0] @ weights[candidate.kind])))
 
 
-def mask(text: F.Column, spans: F.Column) -> F.Column:
-    """``text`` with each span replaced by its kind in angle brackets; overlapping spans count as one."""
-    step = lambda a, s: F.when(
-        s["start"] >= a["at"],
-        F.struct(F.concat(a["out"], F.substring(text, a["at"] + 1, s["start"] - a["at"]), F.lit("<"), F.upper(s["kind"]), F.lit(">")).alias("out"), s["stop"].alias("at")),
-    ).otherwise(F.struct(a["out"].alias("out"), F.greatest(a["at"], s["stop"]).alias("at")))
-    masked = F.aggregate(spans, F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), step, lambda a: F.concat(a["out"], F.substring(text, a["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, masked).otherwise(text)
-
-
 def personal_data_report(docs: DataFrame) -> DataFrame:
     """Per document: spans of each strict kind, a digest of them, and all spans as text."""
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["stop"].cast("string"))), ",")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,7 +96,7 @@ def test_labelers_add_spans_and_masks_hide_them(spark):
     numbers = [f"sum of {n} items" for n in range(4539148803436400, 4539148803436440) if not personal.luhn_valid(str(n))]
     texts += [*numbers, "sum of 4539 1488 0343 6400 items"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = personal.find_personal_data(docs).join(docs, "doc_id").withColumn("masked", personal.mask(F.coalesce("text", F.lit("")), F.col("spans")))
+    found = personal.find_personal_data(docs).join(docs, "doc_id")
     rows = {r.doc_id: r.masked for r in found.collect()}
     assert rows[3] == 'ok token = "<SECRET>" end' and rows[40] == "card <CARD> paid" and [rows[i] for i in (60, 61, 62)] == ["", "", "nothing"]
     assert [rows[i] for i in range(63, 63 + len(numbers))] == numbers and rows[len(texts) - 1] == "sum of <CARD> items"
@@ -105,7 +106,7 @@ def test_tokens_that_begin_with_digits_are_masked_whole(spark):
     # Made-up secrets: some begin with a long number, one of them with a valid card number.
     tokens = [f"{i:02d}ab34cd56ef78ab90cd12ef34ab56cd78" for i in range(30)] + ["186661156f3fab90cd12ef34ab56cd78", "4539148803436467ef3fab90cd12ef34"]
     docs = spark.createDataFrame([(i, f'ok token = "{t}" end') for i, t in enumerate(tokens)], "doc_id long, text string")
-    found = personal.find_personal_data(docs).join(docs, "doc_id").select("doc_id", personal.mask(F.col("text"), F.col("spans")).alias("masked"))
+    found = personal.find_personal_data(docs).select("doc_id", "masked")
     rows = {r.doc_id: r.masked for r in found.collect()}
     assert {rows[i] for i in range(31)} == {'ok token = "<SECRET>" end'} and rows[31] == 'ok token = "<CARD>" end'
 
@@ -135,3 +136,45 @@ def test_page_texts(page, text):
 def test_pages_without_html(spark):
     pages = spark.createDataFrame([(1, "u", None), (1, None, "<p>é</p>")], "page_id long, url string, html string")
     assert sorted((r.text, r.n_chars) for r in html.extract_texts(pages).collect()) == [("", 0), ("é", 1)]
+
+
+def test_thousands_of_spans_are_masked_at_once(spark):
+    # Made-up addresses.
+    text = " ".join(f"a{i}@example.com and (at) b{i} [at] example [dot] com," for i in range(8000))
+    start = time.process_time()
+    spans = personal.spans_in(text, {})
+    assert personal.masked(text, spans).count("<EMAIL>") == 8000 and time.process_time() - start < 2
+    long_name = "x" * 200 + " (at) example.com"
+    docs = spark.createDataFrame([(1, f"Write to {long_name}."), (2, None)], "doc_id long, text string")
+    assert {r.doc_id: r.masked for r in personal.find_personal_data(docs).collect()} == {1: "Write to <EMAIL>.", 2: ""}
+
+
+PROSE = "<p>" + "A long sentence, with words and signs, that tells a story about rivers. " * 3 + "</p>"
+
+
+def test_reader_comments_are_no_article():
+    comment = f'<li class="comment"><article class="comment-body">{PROSE.replace("rivers", "trolls") * 4}</article></li>'
+    page = f'<body><div class="entry-content">{PROSE * 2}</div><ol class="comment-list">{comment}</ol></body>'
+    assert html.main_text(page).count("rivers") == 6 and "trolls" not in html.main_text(page)
+    alone = f'<body><div>{PROSE * 2}</div><article class="comment">{PROSE.replace("rivers", "trolls") * 4}</article></body>'
+    assert "rivers" in html.main_text(alone) and "trolls" not in html.main_text(alone)
+
+
+def test_an_article_keeps_its_own_header():
+    page = f"<header><h1>Site</h1></header><article><header><h1>Title</h1></header>{PROSE}</article>"
+    assert html.main_text(page).splitlines()[0] == "Title"
+
+
+@pytest.mark.parametrize("tag", ["div", "b", "li", "blockquote", 'div class="menu"'])
+def test_deep_nesting_takes_no_longer_than_its_length(tag):
+    start = time.process_time()
+    html.main_text(f"<{tag}>word. " * 20_000 + "</i></p>" * 20_000)
+    assert time.process_time() - start < 2
+
+
+def test_pages_with_clashing_columns_and_without_rows(spark):
+    page = f"<article>{PROSE}</article>"
+    pages = spark.createDataFrame([(1, "u", page, 5, "t"), (1, "u", page, 5, "t"), (None, None, None, None, None)], "page_id long, url string, html string, n_chars int, text string")
+    found = html.extract_texts(pages).collect()
+    assert sorted(r.n_chars for r in found) == [0, len(found[0].text or found[1].text), len(found[1].text or found[0].text)]
+    assert html.extract_texts(pages.limit(0)).count() == 0

@@ -45,6 +45,15 @@ def test_copies_with_a_fifth_of_their_runs_changed_go(spark, tmp_path):
     assert [r.doc_id for r in pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()] == [1]
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark, tmp_path):
+    first, second, third = (" ".join(f"{letter}{i}" for i in range(60)) for letter in "abc")
+    rows = [(1, first, "x"), (1, first, "y"), (2, first, "x"), (2, second, "x"), (None, third, "x"), (None, third, "x"), (None, None, "x"), (3, third, "x"), (4, "", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, digest string")
+    kept = pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted(r.text or "" for r in kept.collect()) == ["", "", first, second, third]
+
+
 def test_run_without_documents(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
