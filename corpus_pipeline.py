@@ -39,9 +39,22 @@ def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its five-word runs or more."""
-    repeated = neardup.near_duplicates(docs, percent=80).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group that shares four fifths of its five-word runs or more.
+
+    A document is its id with its text, so rows that repeat an id, or have none, are told
+    apart by what they say. Of rows equal in both, one stays.
+    """
+    digest = F.md5(F.coalesce(F.col("text"), F.lit("")))
+    named = docs.select(F.struct("doc_id", digest.alias("digest")).alias("document"), "text")
+    other = (F.col("document.doc_id").alias("_id"), F.col("document.digest").alias("_digest"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (digest == F.col("_digest"))
+    found = neardup.near_duplicates(named, id_col="document", percent=80).withColumnRenamed("doc_id", "document")
+    kept = docs.join(found.where(~F.col("kept")).select(*other).distinct(), same, "left_anti")
+    repeated = named.groupBy("document").count().where("count > 1").select(*other)
+    if repeated.isEmpty():
+        return kept
+    once, often = (kept.join(repeated, same, how) for how in ("left_anti", "left_semi"))
+    return once.unionByName(often.withColumn("_digest", digest).dropDuplicates(["doc_id", "_digest"]).select(*docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +67,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind in angle brackets."""
     found = personal.find_personal_data(_as_rows(docs), id_col="row").withColumnRenamed("doc_id", "_row")
-    text = F.coalesce(F.col("_row")["text"], F.lit(""))
-    return found.select(*_columns(docs, personal.mask(text, F.col("spans"))))
+    return found.select(*_columns(docs, F.col("masked")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
