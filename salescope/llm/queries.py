@@ -51,7 +51,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages' urls to allow and which to block, and the rule that decided."""
-    return urls.judge_urls(_table(spark, folder, "pages")).drop("purity")
+    return urls.judge_urls(_table(spark, folder, "pages"))
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,6 +66,53 @@ def test_a_template_with_mostly_blocked_urls_is_blocked(spark):
     assert {(r.part, r.verdict) for r in rows} == {("win", "block"), ("news", "allow")}
 
 
+def test_hosts_and_rules_equal_a_plain_version(spark):
+    rng = random.Random(7)
+    parts = ["http", "://", "/", "?", "#", "Example.org", "com", "a.COM", "org", ".", "/es/", "/en/1", "/fr/", "/de/", "É", "\n", "x"]
+    given = ["".join(rng.choices(parts, k=rng.randint(1, 9))) for _ in range(400)] + ["http://a.com/" + "".join(rng.choices(parts[3:], k=4)) for _ in range(400)]
+    given += [None, "", "http://deep.com/" + "s/" * 20_000, given[0]]
+
+    def judge(url):
+        host = path = ""
+        if url and "://" in url:
+            rest = url[url.index("://") + 3 :]
+            host = re.match(r"[^/?#]*", rest)[0]
+            path = re.match(r"[^?#]*", rest[len(host) :])[0]
+            host = "".join(c.lower() if c.isascii() else c for c in host)
+        fitting = [r for r in urls.RULES if (host == r.host or host.endswith("." + r.host)) and path.startswith(r.path)]
+        rule = max(fitting, key=lambda r: len(r.host + r.path), default=None)
+        return host, path, rule and rule.host + rule.path, rule and rule.verdict
+
+    pages = spark.createDataFrame([(i, u, "x", 1) for i, u in enumerate(given)], "page_id long, url string, host string, n int").repartition(3)
+    found = {r.page_id: r for r in urls.judge_urls(pages).collect()}
+    assert len(found) == len(given)
+    for i, url in enumerate(given):
+        *expected, verdict = judge(url)
+        assert list(found[i])[1:4] == expected and (verdict is None or found[i].verdict == verdict), url
+
+
+def test_titles_in_paths_share_a_template(spark):
+    """The hot host has pages with wordy names that no rule decides; those with a year in front were decided."""
+    rng = random.Random(3)
+    title = lambda: "-".join(rng.choices(["red", "river", "stone", "quiet", "map", "seven", "tall"], k=6))
+    given = [f"http://a.com/{part}/{first}{title()}" for part in ("spam", "news") for first in ("x-", "") for _ in range(200)]
+    rules = (urls.Rule("block", "a.com", "/spam/x-"), urls.Rule("allow", "a.com", "/news/x-"))
+    pages = spark.createDataFrame(list(enumerate(given)), "page_id long, url string")
+    open_ones = urls.judge_urls(pages, rules).where("rule is null")
+    assert {(r.path.split("/")[1], r.verdict) for r in open_ones.collect()} == {("spam", "block"), ("news", "allow")}
+
+
+def test_similar_siblings_are_merged(spark):
+    """Each section alone has too few blocked pages to tell; together they do."""
+    sections = [(f"bad{i}", 3, 0) for i in range(8)] + [(f"good{i}", 0, 30) for i in range(4)]
+    paths = [("a.com", [name], blocked + fine, blocked + fine, blocked) for name, blocked, fine in sections]
+    frame = spark.createDataFrame(paths, "host string, head array<string>, urls long, n long, blocked long")
+    tree = urls.with_templates(frame, 2, 100)
+    purity = {r.node: r.purity for r in urls.template_purity(tree, 2, 5.0, 2.0).collect()}
+    assert len(purity) == 12
+    assert all((share > 0.8) == node.startswith("/bad") for node, share in purity.items())
+
+
 STRICT = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
