@@ -87,39 +87,48 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(a) + len(b) - common)
 
 
-def spanning_links(keys: list[bytes], sketches: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[bytes, bytes]]:
-    """Confirmed links that connect exactly what all similar pairs would connect.
+def spanning_links(sketches: np.ndarray, sets: list[np.ndarray], percent: int, leader: int | None = None, seekers: np.ndarray | None = None) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Confirmed links that connect what all similar pairs would connect, and the group of each set.
 
-    Pairs are tried by how few bits their sketches differ in; a pair that earlier
-    links already join adds nothing and is left out.
+    With a ``leader``, all others are compared with it first. Those linked to it are one
+    group already, so only the rest look for links among all. ``seekers`` says which
+    sets look for links at all. Pairs are tried by how few bits their sketches differ in; a
+    pair that earlier links already join adds nothing and is left out.
     """
-    group = np.arange(len(keys))
+    group = np.arange(len(sets))
     sizes = np.array([len(s) for s in sets])
     words = sketches.view(np.uint64)
     most_bits = max_different_bits(percent)
-    pairs = []
-    for i in range(len(keys) - 1):
-        bits = np.bitwise_count(words[i + 1 :] ^ words[i]).sum(axis=1)
-        smaller, larger = np.minimum(sizes[i + 1 :], sizes[i]), np.maximum(sizes[i + 1 :], sizes[i])
-        near = np.flatnonzero((bits <= most_bits) & (100 * smaller >= percent * larger))
-        pairs.append(np.stack([bits[near], np.full(len(near), i), near + i + 1], axis=1).astype(np.int32))
+
+    def near(i: int) -> tuple[np.ndarray, np.ndarray]:
+        bits = np.bitwise_count(words ^ words[i]).sum(axis=1)
+        smaller, larger = np.minimum(sizes, sizes[i]), np.maximum(sizes, sizes[i])
+        found = np.flatnonzero((bits <= most_bits) & (100 * smaller >= percent * larger))
+        return found[found != i], bits
+
     links = []
+    seekers = np.ones(len(sets), bool) if seekers is None else seekers
+    if leader is not None:
+        linked = [j for j in near(leader)[0].tolist() if similar(sets[leader], sets[j], percent)]
+        links = [(leader, j) for j in linked]
+        group[linked] = leader
+        seekers = seekers & (group != leader)
+    pairs = []
+    for i in np.flatnonzero(seekers).tolist():
+        found, bits = near(i)
+        found = found[~seekers[found] | (found > i)]
+        pairs.append(np.stack([bits[found], np.full(len(found), i), found], axis=1).astype(np.int32))
     if pairs:
         ordered = np.concatenate(pairs)
         for _, i, j in ordered[np.argsort(ordered[:, 0], kind="stable")].tolist():
             if group[i] != group[j] and similar(sets[i], sets[j], percent):
                 group[group == group[j]] = group[i]
-                links.append((keys[i], keys[j]))
-    return links
+                links.append((i, j))
+    return links, group
 
 
-def similar_text_links(banded: DataFrame, texts: DataFrame, percent: int = 85, block: int = 1_000) -> DataFrame:
-    """Links between different texts: columns ``a`` and ``b``, keys of texts.
-
-    ``banded`` holds ``key`` and ``bands``, ``texts`` holds ``key`` and ``text`` as
-    bytes; equal texts have one key and may occur many times. Chains of links connect
-    two texts exactly when chains of similar pairs do.
-    """
+def _sketched(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``key``, ``sketch`` and ``shingles`` of each different text whose key is ``wanted``."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
@@ -129,27 +138,65 @@ def similar_text_links(banded: DataFrame, texts: DataFrame, percent: int = 85, b
                 [batch.column(0), pa.array(sketches, pa.binary()), pa.array([s.tobytes() for s in shingles], pa.binary())], names=["key", "sketch", "shingles"]
             )
 
+    return texts.join(wanted.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"]).mapInArrow(sketch, "key binary, sketch binary, shingles binary")
+
+
+def _unpacked(group: pa.Table) -> tuple[list[bytes], np.ndarray, list[np.ndarray]]:
+    keys = group.column("key").to_pylist()
+    sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint8).reshape(len(keys), -1)
+    return keys, sketches, [np.frombuffer(s, np.uint64) for s in group.column("shingles").to_pylist()]
+
+
+def _links_table(keys: list[bytes], links: list[tuple[int, int]], still_open: list[tuple[bytes, bytes]] = ()) -> pa.Table:
+    rows = [(keys[i], keys[j], False) for i, j in links] + [(leader, key, True) for leader, key in still_open]
+    a, b, is_open = zip(*rows) if rows else ((), (), ())
+    return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary()), "is_open": pa.array(is_open, pa.bool_())})
+
+
+def similar_text_links(banded: DataFrame, texts: DataFrame, percent: int = 85, block: int = 1_000) -> DataFrame:
+    """Links between different texts: columns ``a`` and ``b``, keys of texts.
+
+    ``banded`` holds ``key`` and ``bands``, ``texts`` holds ``key`` and ``text`` as
+    bytes; equal texts have one key and may occur many times. Chains of links connect
+    two texts exactly when chains of similar pairs do.
+
+    Each text meets its leader in one task, together with a block of the others that have it. So n near-copies
+    of one text take about n comparisons. Only texts that a block leaves without a link to their
+    leader have to meet all other blocks.
+    """
+    schema = "a binary, b binary, is_open boolean"
+
     def link(group: pa.Table) -> pa.Table:
-        keys = group.column("key").to_pylist()
-        sketches = np.frombuffer(b"".join(group.column("sketch").to_pylist()), np.uint8).reshape(len(keys), -1)
-        sets = [np.frombuffer(s, np.uint64) for s in group.column("shingles").to_pylist()]
-        found = spanning_links(keys, sketches, sets, percent)
-        return pa.table({"a": pa.array([a for a, _ in found], pa.binary()), "b": pa.array([b for _, b in found], pa.binary())})
+        keys, sketches, sets = _unpacked(group)
+        leader = keys.index(group.column("leader")[0].as_py())
+        links, groups = spanning_links(sketches, sets, percent, leader)
+        apart = np.flatnonzero(groups != groups[leader]) if group.column("blocks")[0].as_py() > 1 else ()
+        return _links_table(keys, links, [(keys[leader], keys[i]) for i in apart])
+
+    def seek(group: pa.Table) -> pa.Table:
+        # A text that seeks links may also be a member of this block; it then counts as a seeker.
+        group = group.sort_by("seeks")
+        last = dict(zip(group.column("key").to_pylist(), range(group.num_rows)))
+        group = group.take(pa.array(list(last.values()), pa.int64()))
+        keys, sketches, sets = _unpacked(group)
+        return _links_table(keys, spanning_links(sketches, sets, percent, seekers=np.array(group.column("seeks").to_pylist(), bool))[0])
 
     in_bands = banded.dropDuplicates(["key"]).select("key", F.explode("bands").alias("band"))
     leaders = in_bands.groupBy("band").agg(F.min("key").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1").select("band", "leader")
     meetings = in_bands.join(leaders, "band").select("leader", "key").distinct().checkpoint()
     blocks = meetings.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
-    # A block meets every block of its leader, itself included, in a task of its own.
-    dealt = (
-        meetings.join(blocks, "leader")
-        .withColumn("own", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
-        .select("leader", "key", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("leader", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    )
-    wanted = meetings.select("key").distinct()
-    sketched = texts.join(wanted, "key", "left_semi").dropDuplicates(["key"]).mapInArrow(sketch, "key binary, sketch binary, shingles binary")
-    return dealt.join(sketched, "key").groupBy("leader", "i", "j").applyInArrow(link, "a binary, b binary")
+    all_of = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
+    own = F.pmod(F.xxhash64("key"), "blocks").cast("int")
+    dealt = meetings.join(blocks, "leader").withColumn("own", F.explode(F.when(F.col("key") == F.col("leader"), all_of("blocks")).otherwise(F.array(own))))
+    found = dealt.join(_sketched(texts, meetings), "key").groupBy("leader", "own").applyInArrow(link, schema).checkpoint()
+    links, still_open = found.where("not is_open").select("a", "b"), found.where("is_open").select(F.col("a").alias("leader"), F.col("b").alias("key"))
+    if still_open.isEmpty():
+        return links
+    bins = still_open.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("bins")).join(blocks, "leader")
+    seekers = still_open.join(bins, "leader").select("leader", "key", F.pmod(F.xxhash64("key", F.lit(1)), "bins").cast("int").alias("bin"), F.explode(all_of("blocks")).alias("own"), F.lit(True).alias("seeks"))
+    members = meetings.join(bins, "leader").select("leader", "key", F.explode(all_of("bins")).alias("bin"), own.alias("own"), F.lit(False).alias("seeks"))
+    met = seekers.unionByName(members)
+    return links.unionByName(met.join(_sketched(texts, met), "key").groupBy("leader", "bin", "own").applyInArrow(seek, schema).select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85) -> DataFrame:

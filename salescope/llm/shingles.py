@@ -72,21 +72,32 @@ def normalised(text: bytes) -> bytes:
     return b" ".join(text.translate(LOWER).split())
 
 
+class _WordHashes(dict):
+    """A 64-bit digest of each word met so far."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > 500_000:
+            self.clear()
+        self[word] = digest = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+        return digest
+
+
+_WORDS = _WordHashes()
+
+
 def shingle_hashes(words: bytes, size: int = 5) -> np.ndarray:
     """Sorted distinct 64-bit hashes of all runs of ``size`` words.
 
     ``words`` comes from ``normalised``. With fewer words the whole text is the one
-    shingle; without words there is none. The hash of a run is the difference of two
-    prefix sums, moved to the start of the text, so each costs the same however long it is.
+    shingle; without words there is none. Words are digested one by one, so no text can be
+    made up whose runs get the same hash.
     """
-    if not words:
-        return np.zeros(0, np.uint64)
-    data = np.frombuffer(words, np.uint8)
-    gaps = np.flatnonzero(data == 32)
-    starts = np.concatenate(([0], gaps + 1))
-    ends = np.concatenate((gaps, [len(data)]))
-    if len(starts) > size:
-        starts, ends = starts[: len(starts) - size + 1], ends[size - 1 :]
-    else:
-        starts, ends = starts[:1], ends[-1:]
-    return np.unique(run_hashes(prefix_sums(data), starts, ends))
+    digests = np.array(list(map(_WORDS.__getitem__, words.split())), np.uint64)
+    if not len(digests):
+        return digests
+    count = max(1, len(digests) - size + 1)
+    hashes = np.full(count, min(size, len(digests)), np.uint64)
+    with np.errstate(over="ignore"):
+        for i in range(min(size, len(digests))):
+            hashes = mix(hashes * np.uint64(_BASE) + digests[i : i + count])
+    return np.unique(hashes)

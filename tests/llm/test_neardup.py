@@ -70,6 +70,25 @@ def test_blocks_of_a_large_meeting_find_the_same_links(spark):
     assert count(2) == count(1000)
 
 
+def test_near_copies_are_compared_with_their_leader_only(monkeypatch):
+    rng = np.random.default_rng(3)
+    text = rng.integers(0, 2**63, 400, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([text[i % 7 :], rng.integers(0, 2**63, 5, dtype=np.uint64)])) for i in range(800)]
+    sketches = np.array([neardup.odd_sketch(neardup.min_hashes(s)) for s in sets])
+    compared = []
+    real = neardup.similar
+    monkeypatch.setattr(neardup, "similar", lambda a, b, percent: compared.append(1) or real(a, b, percent))
+    links, group = neardup.spanning_links(sketches, sets, 85, leader=5)
+    assert len(links) == len(compared) == 799 and (group == 5).all()
+
+
+def test_texts_made_to_collide_in_a_wrapping_hash_stay_apart():
+    """Thue-Morse sequences: any sum of their letters weighted by powers is equal modulo 2^64."""
+    turn = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    a, b = (t.encode() for t in (turn, turn.translate(str.maketrans("ab", "ba"))))
+    assert not np.array_equal(shingle_hashes(a), shingle_hashes(b))
+
+
 @pytest.mark.parametrize("percent", [85, 80])
 def test_sketches_and_bands_of_similar_sets_meet(percent):
     rng = np.random.default_rng(1)
