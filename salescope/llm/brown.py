@@ -131,7 +131,7 @@ def count_words(texts: DataFrame, flush: int = 400_000) -> DataFrame:
     return texts.mapInArrow(count, "word binary, form int, n long").groupBy("word", "form").agg(F.sum("n").alias("n"))
 
 
-def count_contexts(texts: DataFrame, context_of: dict[bytes, int], contexts: int, only: frozenset[bytes] | None = None, flush: int = 3_000_000) -> DataFrame:
+def count_contexts(texts: DataFrame, context_of: dict[bytes, int], contexts: int, only: frozenset[bytes] | None = None, flush: int = 8_000_000) -> DataFrame:
     """What each word follows: ``word`` and ``cells``, pairs of a ``context`` and how often.
 
     The context is that of the word before it in ``context_of``, or one for its form; the
@@ -141,12 +141,10 @@ def count_contexts(texts: DataFrame, context_of: dict[bytes, int], contexts: int
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, wanted = shared.value
-        numbers, found, size = WordNumbers(), [], 0
+        numbers, found, size = WordNumbers(), [np.zeros(0, np.int64)], 0
 
         def rows() -> pa.RecordBatch:
-            keys = np.concatenate([k for k, _ in found]) if found else np.zeros(0, np.int64)
-            keys, place = np.unique(keys, return_inverse=True)
-            n = np.bincount(place, np.concatenate([c for _, c in found])) if found else keys
+            keys, n = np.unique(np.concatenate(found), return_counts=True)
             words = pa.array(list(numbers), pa.binary()).take(pa.array(keys // contexts))
             return pa.RecordBatch.from_arrays([words, pa.array(keys % contexts, pa.int32()), pa.array(n.astype(np.int64))], names=["word", "context", "n"])
 
@@ -160,14 +158,15 @@ def count_contexts(texts: DataFrame, context_of: dict[bytes, int], contexts: int
             if wanted is not None:
                 keep = np.array([w in wanted for w in numbers], bool)
                 keys = keys[keep[ids]]
-            found.append(np.unique(keys, return_counts=True))
-            size += len(found[-1][0])
+            found.append(keys)
+            size += len(keys)
             if size > flush:
                 yield rows()
-                numbers, found, size, context = WordNumbers(), [], 0, context[:0]
+                numbers, found, size, context = WordNumbers(), found[:1], 0, context[:0]
         yield rows()
 
-    cells = texts.mapInArrow(count, "word binary, context int, n long").groupBy("word", "context").agg(F.sum("n").alias("n"))
+    # A task has summed up its own cells already, so they are dealt out once, by word.
+    cells = texts.mapInArrow(count, "word binary, context int, n long").repartition("word").groupBy("word", "context").agg(F.sum("n").alias("n"))
     return cells.groupBy("word").agg(F.collect_list(F.struct("context", "n")).alias("cells"))
 
 
@@ -213,9 +212,10 @@ class ByTable:
 
     def __call__(self, words: list[bytes], followed: np.ndarray) -> np.ndarray:
         count = self.table.shape[1]
-        own = best_classes(followed, self.table)
-        for i in np.flatnonzero(followed.sum(axis=1) < FREQUENT):
-            own[i] = count + form_of(words[i])
+        own = np.empty(len(words), np.int64)
+        frequent = followed.sum(axis=1) >= FREQUENT
+        own[frequent] = best_classes(followed[frequent], self.table)
+        own[~frequent] = [count + form_of(words[i]) for i in np.flatnonzero(~frequent).tolist()]
         if END in words:
             own[words.index(END)] = count + FORMS
         return own
@@ -231,12 +231,17 @@ class ByWord:
         return np.array([self.known.get(w, -1) for w in words], np.int64)
 
 
-def exchange_rounds(followed: DataFrame, contexts: int, classes: int, start: dict[bytes, int], rounds: int) -> ByTable:
-    """Sort all frequent words into ``classes``, beginning with those of ``start``."""
+def exchange_rounds(followed: DataFrame, contexts: int, classes: int, start: dict[bytes, int], rounds: int) -> tuple[ByTable, np.ndarray]:
+    """Sort all frequent words into ``classes``, beginning with those of ``start``.
+
+    Returns what gives each word its class, and how often each context precedes these
+    classes, the forms and the end mark.
+    """
     table = class_table(followed, contexts, classes, ByWord(start))
     for _ in range(rounds):
-        table = class_table(followed, contexts, classes + FORMS + 1, ByTable(table))[:, :classes]
-    return ByTable(table)
+        choose = ByTable(table[:, :classes])
+        table = class_table(followed, contexts, classes + FORMS + 1, choose)
+    return choose, table
 
 
 def classified(followed: DataFrame, contexts: int, choose: Choice) -> DataFrame:
@@ -297,14 +302,13 @@ def fit(texts: DataFrame, counts: DataFrame, vocabulary: int = 500, classes: int
             if context < len(top) or context == contexts - 1:
                 pairs[min(context, len(top)), symbols.get(bytes(row.word), len(top))] = n
     own = exchange_classes(pairs, classes + 1)
-    choose = exchange_rounds(followed, contexts, classes, {w: int(own[i]) for w, i in symbols.items()}, rounds=4)
+    choose, _ = exchange_rounds(followed, contexts, classes, {w: int(own[i]) for w, i in symbols.items()}, rounds=4)
     context_of = {bytes(r.word): r["class"] for r in classified(followed, contexts, choose).where(F.col("class") < classes).select("word", "class").toLocalIterator()}
 
     contexts = classes + FORMS + 1
     followed = count_contexts(texts, context_of, contexts).checkpoint()
-    choose = exchange_rounds(followed, contexts, classes, context_of, rounds=2)
+    choose, table = exchange_rounds(followed, contexts, classes, context_of, rounds=2)
     words = classified(followed, contexts, choose).checkpoint()
-    table = class_table(followed, contexts, contexts, choose)
     sizes = table.sum(axis=0)
     sizes[classes : classes + FORMS] += 1
     for row in words.where((F.col("class") >= classes) & (F.col("class") < classes + FORMS)).groupBy("class").agg(F.count(F.lit(1)).alias("words")).collect():
