@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -166,8 +167,31 @@ def count_contexts(texts: DataFrame, context_of: dict[bytes, int], contexts: int
         yield rows()
 
     # A task has summed up its own cells already, so they are dealt out once, by word.
-    cells = texts.mapInArrow(count, "word binary, context int, n long").repartition("word").groupBy("word", "context").agg(F.sum("n").alias("n"))
-    return cells.groupBy("word").agg(F.collect_list(F.struct("context", "n")).alias("cells"))
+    cells = texts.mapInArrow(count, "word binary, context int, n long").repartition("word").sortWithinPartitions("word")
+    return cells.mapInArrow(_gathered, "word binary, cells array<struct<context:int,n:long>>")
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per word from cells that are sorted by word."""
+
+    def rows(table: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
+        cells = pa.StructArray.from_arrays([table["context"].combine_chunks(), table["n"].combine_chunks()], names=["context", "n"])
+        words = table["word"].combine_chunks().take(pa.array(starts))
+        return pa.RecordBatch.from_arrays([words, pa.ListArray.from_arrays(pa.array([*starts, len(cells)], pa.int32()), cells)], names=["word", "cells"])
+
+    waiting: pa.Table | None = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch]) if waiting is None else pa.concat_tables([waiting, pa.Table.from_batches([batch])])
+        if not table.num_rows:
+            continue
+        words = table["word"].combine_chunks()
+        starts = np.flatnonzero(np.append(True, pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False)))
+        if len(starts) > 1:
+            yield rows(table.slice(0, starts[-1]), starts[:-1])
+        # The last word may go on in the next batch; a very common one is summed up as it comes.
+        waiting = table.slice(starts[-1]).group_by(["word", "context"]).aggregate([("n", "sum")]).rename_columns(["word", "context", "n"])
+    if waiting is not None:
+        yield rows(waiting, np.array([0]))
 
 
 Choice = Callable[[list[bytes], np.ndarray], np.ndarray]
