@@ -14,10 +14,11 @@ the others is joined.
 
 from __future__ import annotations
 
+import hashlib
 import math
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ FORMS = 6
 #: Words that occur this often get a class by exchange.
 FREQUENT = 5
 END = b""
+END_BITS = 7
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -45,6 +47,12 @@ def form_of(word: bytes) -> int:
     return (1 if last in b".!?" else 2 if last in b",;:" else 0) + (0 if word.isascii() else 3)
 
 
+def key_of(word: bytes) -> int:
+    """A 64-bit digest that stands for a word in all tables; its last three bits hold the form, or 7 for the end mark."""
+    digest = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little", signed=True)
+    return digest & ~7 | (form_of(word) if word else 7)
+
+
 class WordNumbers(dict):
     """Numbers words from 0 on as they are first looked up."""
 
@@ -116,24 +124,31 @@ def best_classes(followed: np.ndarray, table: np.ndarray) -> np.ndarray:
 
 
 def count_words(texts: DataFrame, flush: int = 400_000) -> DataFrame:
-    """``word``, ``form`` and ``n`` for every distinct word of ``texts``, the end mark included."""
+    """``key`` and ``n`` for every distinct word of ``texts``, the end mark included."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
-        rows = lambda: pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), pa.array(map(form_of, seen), pa.int32()), pa.array(list(seen.values()), pa.int64())], names=["word", "form", "n"])
+        numbers, found = WordNumbers(), np.zeros(0, np.int64)
+        rows = lambda: pa.RecordBatch.from_arrays([pa.array(list(map(key_of, numbers)), pa.int64()), pa.array(found)], names=["key", "n"])
         for batch in portions(batches):
-            for text in batch.column(1).to_pylist():
-                seen.update(tokens(text))
-            if len(seen) > flush:
+            ids, _ = numbers.of(batch.column(1).to_pylist())
+            seen = np.bincount(ids, minlength=len(numbers))
+            seen[: len(found)] += found
+            found = seen
+            if len(numbers) > flush:
                 yield rows()
-                seen.clear()
+                numbers, found = WordNumbers(), found[:0]
         yield rows()
 
-    return texts.mapInArrow(count, "word binary, form int, n long").groupBy("word", "form").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def context_by_form(key: int, contexts: int) -> int:
+    """The context of a word that has no class: its form, or the start of a text after an end mark."""
+    return contexts - 1 if key & 7 == END_BITS else contexts - 1 - FORMS + (key & 7)
 
 
-def count_contexts(texts: DataFrame, context_of: dict[bytes, int], contexts: int, only: frozenset[bytes] | None = None, flush: int = 8_000_000) -> DataFrame:
-    """What each word follows: ``word`` and ``cells``, pairs of a ``context`` and how often.
+def count_contexts(texts: DataFrame, context_of: dict[int, int], contexts: int, only: frozenset[int] | None = None, flush: int = 8_000_000) -> DataFrame:
+    """What each word follows: ``key`` and ``cells``, pairs of a ``context`` and how often.
 
     The context is that of the word before it in ``context_of``, or one for its form; the
     last context is the start of a text. A word has at most ``contexts`` cells.
@@ -146,29 +161,29 @@ def count_contexts(texts: DataFrame, context_of: dict[bytes, int], contexts: int
 
         def rows() -> pa.RecordBatch:
             keys, n = np.unique(np.concatenate(found), return_counts=True)
-            words = pa.array(list(numbers), pa.binary()).take(pa.array(keys // contexts))
-            return pa.RecordBatch.from_arrays([words, pa.array(keys % contexts, pa.int32()), pa.array(n.astype(np.int64))], names=["word", "context", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(key[keys // contexts]), pa.array(keys % contexts, pa.int32()), pa.array(n.astype(np.int64))], names=["key", "context", "n"])
 
-        context = np.zeros(0, np.int64)
+        key = context = np.zeros(0, np.int64)
         for batch in portions(batches):
-            ids, ends = numbers.of(batch.column(1).to_pylist())
-            new = list(numbers)[len(context) :]
-            context = np.concatenate([context, np.array([known[w] if w in known else contexts - 1 - FORMS + form_of(w) if w else contexts - 1 for w in new], np.int64)])
+            ids, _ = numbers.of(batch.column(1).to_pylist())
+            new = list(map(key_of, islice(numbers, len(key), None)))
+            key = np.concatenate([key, np.array(new, np.int64)])
+            context = np.concatenate([context, np.array([known[k] if k in known else context_by_form(k, contexts) for k in new], np.int64)])
             before = np.concatenate([[contexts - 1], context[ids[:-1]]])
             keys = ids * contexts + before
             if wanted is not None:
-                keep = np.array([w in wanted for w in numbers], bool)
+                keep = np.array([k in wanted for k in key.tolist()], bool)
                 keys = keys[keep[ids]]
             found.append(keys)
             size += len(keys)
             if size > flush:
                 yield rows()
-                numbers, found, size, context = WordNumbers(), found[:1], 0, context[:0]
+                numbers, found, size, key, context = WordNumbers(), found[:1], 0, key[:0], context[:0]
         yield rows()
 
     # A task has summed up its own cells already, so they are dealt out once, by word.
-    cells = texts.mapInArrow(count, "word binary, context int, n long").repartition("word").sortWithinPartitions("word")
-    return cells.mapInArrow(_gathered, "word binary, cells array<struct<context:int,n:long>>")
+    cells = texts.mapInArrow(count, "key long, context int, n long").repartition("key").sortWithinPartitions("key")
+    return cells.mapInArrow(_gathered, "key long, cells array<struct<context:int,n:long>>")
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,25 +191,25 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def rows(table: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
         cells = pa.StructArray.from_arrays([table["context"].combine_chunks(), table["n"].combine_chunks()], names=["context", "n"])
-        words = table["word"].combine_chunks().take(pa.array(starts))
-        return pa.RecordBatch.from_arrays([words, pa.ListArray.from_arrays(pa.array([*starts, len(cells)], pa.int32()), cells)], names=["word", "cells"])
+        words = table["key"].combine_chunks().take(pa.array(starts))
+        return pa.RecordBatch.from_arrays([words, pa.ListArray.from_arrays(pa.array([*starts, len(cells)], pa.int32()), cells)], names=["key", "cells"])
 
     waiting: pa.Table | None = None
     for batch in batches:
         table = pa.Table.from_batches([batch]) if waiting is None else pa.concat_tables([waiting, pa.Table.from_batches([batch])])
         if not table.num_rows:
             continue
-        words = table["word"].combine_chunks()
+        words = table["key"].combine_chunks()
         starts = np.flatnonzero(np.append(True, pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False)))
         if len(starts) > 1:
             yield rows(table.slice(0, starts[-1]), starts[:-1])
         # The last word may go on in the next batch; a very common one is summed up as it comes.
-        waiting = table.slice(starts[-1]).group_by(["word", "context"]).aggregate([("n", "sum")]).rename_columns(["word", "context", "n"])
+        waiting = table.slice(starts[-1]).group_by(["key", "context"]).aggregate([("n", "sum")]).rename_columns(["key", "context", "n"])
     if waiting is not None:
         yield rows(waiting, np.array([0]))
 
 
-Choice = Callable[[list[bytes], np.ndarray], np.ndarray]
+Choice = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def _dense(cells: pa.ListArray, contexts: int) -> np.ndarray:
@@ -215,7 +230,7 @@ def class_table(followed: DataFrame, contexts: int, classes: int, choose: Choice
             for start in range(0, batch.num_rows, 2_000):
                 part = batch.slice(start, 2_000)
                 counts = _dense(part.column(1), contexts)
-                own = shared.value(part.column(0).to_pylist(), counts)
+                own = shared.value(part.column(0).to_numpy(), counts)
                 member = np.zeros((len(own), classes))
                 member[np.flatnonzero(own >= 0), own[own >= 0]] = 1
                 table += counts.T @ member
@@ -234,14 +249,11 @@ class ByTable:
 
     table: np.ndarray  # contexts by exchanged classes
 
-    def __call__(self, words: list[bytes], followed: np.ndarray) -> np.ndarray:
+    def __call__(self, keys: np.ndarray, followed: np.ndarray) -> np.ndarray:
         count = self.table.shape[1]
-        own = np.empty(len(words), np.int64)
-        frequent = followed.sum(axis=1) >= FREQUENT
+        own = count + np.where(keys & 7 == END_BITS, FORMS, keys & 7)
+        frequent = (followed.sum(axis=1) >= FREQUENT) & (keys & 7 != END_BITS)
         own[frequent] = best_classes(followed[frequent], self.table)
-        own[~frequent] = [count + form_of(words[i]) for i in np.flatnonzero(~frequent).tolist()]
-        if END in words:
-            own[words.index(END)] = count + FORMS
         return own
 
 
@@ -249,13 +261,13 @@ class ByTable:
 class ByWord:
     """Classes of the words in a dictionary."""
 
-    known: dict[bytes, int]
+    known: dict[int, int]
 
-    def __call__(self, words: list[bytes], followed: np.ndarray) -> np.ndarray:
-        return np.array([self.known.get(w, -1) for w in words], np.int64)
+    def __call__(self, keys: np.ndarray, followed: np.ndarray) -> np.ndarray:
+        return np.array([self.known.get(k, -1) for k in keys.tolist()], np.int64)
 
 
-def exchange_rounds(followed: DataFrame, contexts: int, classes: int, start: dict[bytes, int], rounds: int) -> tuple[ByTable, np.ndarray]:
+def exchange_rounds(followed: DataFrame, contexts: int, classes: int, start: dict[int, int], rounds: int) -> tuple[ByTable, np.ndarray]:
     """Sort all frequent words into ``classes``, beginning with those of ``start``.
 
     Returns what gives each word its class, and how often each context precedes these
@@ -269,7 +281,7 @@ def exchange_rounds(followed: DataFrame, contexts: int, classes: int, start: dic
 
 
 def classified(followed: DataFrame, contexts: int, choose: Choice) -> DataFrame:
-    """``word``, its count ``n`` and its ``class``."""
+    """``key``, its count ``n`` and its ``class``."""
     shared = followed.sparkSession.sparkContext.broadcast(choose)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -277,10 +289,10 @@ def classified(followed: DataFrame, contexts: int, choose: Choice) -> DataFrame:
             for start in range(0, batch.num_rows, 2_000):
                 part = batch.slice(start, 2_000)
                 counts = _dense(part.column(1), contexts)
-                own = shared.value(part.column(0).to_pylist(), counts)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(counts.sum(axis=1).astype(np.int64)), pa.array(own, pa.int32())], names=["word", "n", "class"])
+                own = shared.value(part.column(0).to_numpy(), counts)
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(counts.sum(axis=1).astype(np.int64)), pa.array(own, pa.int32())], names=["key", "n", "class"])
 
-    return followed.mapInArrow(run, "word binary, n long, class int")
+    return followed.mapInArrow(run, "key long, n long, class int")
 
 
 @dataclass(frozen=True)
@@ -289,7 +301,7 @@ class Model:
 
     total: int  # tokens in training texts
     distinct: int
-    words: dict[bytes, tuple[int, int, int]]  # of the commonest words: count, class as context, class
+    words: dict[int, tuple[int, int, int]]  # of the commonest words: count, class as context, class
     log_next: np.ndarray  # of a class after a context
     log_size: np.ndarray  # of each class: what a word's count is divided by
 
@@ -314,20 +326,21 @@ def fit(texts: DataFrame, counts: DataFrame, vocabulary: int = 500, classes: int
         if held > common:
             break
         least = row.bits
-    head = {bytes(r.word): r.n for r in counts.where(bits >= least).select("word", "n").toLocalIterator()}
-    top = sorted((w for w in head if w), key=lambda w: (-head[w], w))[:vocabulary]
+    head = {r.key: r.n for r in counts.where(bits >= least).select("key", "n").toLocalIterator()}
+    end = key_of(END)
+    top = sorted(head.keys() - {end}, key=lambda k: (-head[k], k))[:vocabulary]
 
-    symbols = {word: i for i, word in enumerate(top)}
+    symbols = {key: i for i, key in enumerate(top)}
     contexts = len(top) + FORMS + 1
-    followed = count_contexts(texts, symbols, contexts, frozenset(w for w, n in head.items() if n >= FREQUENT or w in symbols or not w)).checkpoint()
+    followed = count_contexts(texts, symbols, contexts, frozenset(k for k, n in head.items() if n >= FREQUENT or k in symbols or k == end)).checkpoint()
     pairs = np.zeros((len(top) + 1, len(top) + 1))
-    for row in followed.where(F.col("word").isin([*top, END])).toLocalIterator():
+    for row in followed.where(F.col("key").isin([*top, end])).toLocalIterator():
         for context, n in row.cells:
             if context < len(top) or context == contexts - 1:
-                pairs[min(context, len(top)), symbols.get(bytes(row.word), len(top))] = n
+                pairs[min(context, len(top)), symbols.get(row.key, len(top))] += n
     own = exchange_classes(pairs, classes + 1)
-    choose, _ = exchange_rounds(followed, contexts, classes, {w: int(own[i]) for w, i in symbols.items()}, rounds=4)
-    context_of = {bytes(r.word): r["class"] for r in classified(followed, contexts, choose).where(F.col("class") < classes).select("word", "class").toLocalIterator()}
+    choose, _ = exchange_rounds(followed, contexts, classes, {k: int(own[i]) for k, i in symbols.items()}, rounds=4)
+    context_of = {r.key: r["class"] for r in classified(followed, contexts, choose).where(F.col("class") < classes).select("key", "class").toLocalIterator()}
 
     contexts = classes + FORMS + 1
     followed = count_contexts(texts, context_of, contexts).checkpoint()
@@ -338,10 +351,7 @@ def fit(texts: DataFrame, counts: DataFrame, vocabulary: int = 500, classes: int
     for row in words.where((F.col("class") >= classes) & (F.col("class") < classes + FORMS)).groupBy("class").agg(F.count(F.lit(1)).alias("words")).collect():
         sizes[row["class"]] += row.words
     following = table + 0.5
-    common_words = {
-        bytes(r.word): (r.n, context_of.get(bytes(r.word), classes + form_of(bytes(r.word)) if r.word else classes + FORMS), r["class"])
-        for r in words.where(bits >= least).toLocalIterator()
-    }
+    common_words = {r.key: (r.n, context_of[r.key] if r.key in context_of else context_by_form(r.key, contexts), r["class"]) for r in words.where(bits >= least).toLocalIterator()}
     log_next = np.log10(following / following.sum(axis=1, keepdims=True))
     return Model(sum(r.n for r in by_size), sum(r.words for r in by_size), common_words, log_next, np.log10(np.maximum(sizes, 1))), words
 
@@ -361,7 +371,7 @@ def score_documents(docs: DataFrame, held_out: F.Column | None = None, id_col: s
     train = keyed_texts(docs.where(~held_out), id_col, text_col)
     model, words = fit(train, count_words(train).checkpoint())
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    rare_type = pa.list_(pa.struct([("word", pa.binary()), ("form", pa.int32()), ("context", pa.int32()), ("times", pa.int64())]))
+    rare_type = pa.list_(pa.struct([("key", pa.int64()), ("context", pa.int32()), ("times", pa.int64())]))
     forms_from = len(model.log_size) - 1 - FORMS
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -370,10 +380,10 @@ def score_documents(docs: DataFrame, held_out: F.Column | None = None, id_col: s
         for batch in portions(batches):
             numbers = WordNumbers()
             ids, ends = numbers.of(batch.column(2).to_pylist())
-            known = list(numbers)
+            known = np.array(list(map(key_of, numbers)), np.int64)
             # Words that are not among the commonest are looked up later: count and class are still unknown.
-            unknown = lambda w: (0, forms_from + form_of(w), -1) if w else (0, contexts - 1, contexts - 1)
-            n, context, own = np.array([m.words[w] if w in m.words else unknown(w) for w in known], np.int64).reshape(-1, 3).T
+            unknown = lambda k: (0, context_by_form(k, contexts), contexts - 1 if k & 7 == END_BITS else -1)
+            n, context, own = np.array([m.words[k] if k in m.words else unknown(k) for k in known.tolist()], np.int64).reshape(-1, 3).T
             is_rare = own < 0
             before = np.concatenate([[contexts - 1], context[ids[:-1]]])
             text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
@@ -384,7 +394,7 @@ def score_documents(docs: DataFrame, held_out: F.Column | None = None, id_col: s
             word = keys % len(known)
             rows = np.searchsorted(keys // len(known) // contexts, np.arange(len(ends) + 1))
             rare = pa.StructArray.from_arrays(
-                [pa.array(known, pa.binary()).take(pa.array(word)), pa.array(context[word], pa.int32()), pa.array(keys // len(known) % contexts, pa.int32()), pa.array(times)], fields=list(rare_type.value_type)
+                [pa.array(known[word]), pa.array(keys // len(known) % contexts, pa.int32()), pa.array(times)], fields=list(rare_type.value_type)
             )
             columns = {
                 "n_tokens": pa.array(np.diff(ends, prepend=0)),
@@ -405,15 +415,15 @@ def score_documents(docs: DataFrame, held_out: F.Column | None = None, id_col: s
     scored = rows.mapInArrow(
         score,
         f"row long, doc_id {id_type}, held_out boolean, n_tokens long, n_common long, log_counts double, log_class double, "
-        "rare array<struct<word:binary,form:int,context:int,times:long>>",
+        "rare array<struct<key:long,context:int,times:long>>",
     ).checkpoint()
     steps = [(i, j, float(model.log_next[i, j] - model.log_size[j])) for i in range(len(model.log_next)) for j in range(len(model.log_size))]
     steps = docs.sparkSession.createDataFrame(steps, "context int, class int, log_step double")
-    n, by_form = F.coalesce("n", F.lit(0)), F.coalesce("class", "form")
+    n, by_form = F.coalesce("n", F.lit(0)), F.coalesce("class", forms_from + F.col("key").bitwiseAND(7)).cast("int")
     rare = (
         scored.select("row", F.explode("rare").alias("of"))
         .select("row", "of.*")
-        .join(words, "word", "left")
+        .join(words, "key", "left")
         .select("row", "context", "times", n.alias("n"), by_form.alias("class"))
         .join(F.broadcast(steps), ["context", "class"])
         .groupBy("row")

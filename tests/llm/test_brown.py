@@ -41,7 +41,7 @@ def test_scores(spark):
 def trained(spark, **sizes):
     texts = brown.keyed_texts(spark.createDataFrame(made_up_texts(), "doc_id long, text string").repartition(3), "doc_id", "text")
     model, words = brown.fit(texts, brown.count_words(texts), vocabulary=30, classes=8, **sizes)
-    return model, {bytes(r.word): (r.n, r["class"]) for r in words.collect()}
+    return model, {r.key: (r.n, r["class"]) for r in words.collect()}
 
 
 @pytest.mark.parametrize("common", [300_000, 20])
@@ -56,24 +56,25 @@ def test_probabilities_add_up_to_one(spark, common):
 
 def test_every_frequent_word_has_a_class_of_words_used_alike(spark):
     _, words = trained(spark)
-    assert all((own < 8) == (n >= brown.FREQUENT) for word, (n, own) in words.items() if word)
-    nouns, verbs = ({words[f"{kind}{i}".encode()][1] for i in range(40)} for kind in "nv")
+    assert all((own < 8) == (n >= brown.FREQUENT) for key, (n, own) in words.items() if key != brown.key_of(b""))
+    nouns, verbs = ({words[brown.key_of(f"{kind}{i}".encode())][1] for i in range(40)} for kind in "nv")
     assert not nouns & verbs
 
 
 def test_scores_equal_a_plain_walk_through_the_text(spark, monkeypatch):
     """Also when most words are too rare to be sent to the tasks and are joined."""
     model, words = trained(spark, common=20)
-    monkeypatch.setattr(brown, "fit", lambda *_: (model, spark.createDataFrame([(w, *v) for w, v in words.items()], "word binary, n long, class int")))
+    monkeypatch.setattr(brown, "fit", lambda *_: (model, spark.createDataFrame([(w, *v) for w, v in words.items()], "key long, n long, class int")))
     docs = [(i, t) for i, t in made_up_texts() if i is not None][::7] + [(900, "New words, new. the n1 the n1 É"), (901, None)]
     frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
     found = {r.doc_id: r.score for r in brown.score_documents(frame).collect()}
     for i, text in docs:
         score, context = 0.0, 14
         for word in brown.tokens((text or "").encode()):
-            n, own = words.get(word, (0, 8 + brown.form_of(word)))
+            key = brown.key_of(word)
+            n, own = words.get(key, (0, 8 + brown.form_of(word)))
             score += model.log_next[context, own] + float(model.inside(np.array([n]), np.array([own]))[0])
-            context = model.words[word][1] if word in model.words else 8 + brown.form_of(word)
+            context = model.words[key][1] if key in model.words else 8 + brown.form_of(word)
         assert found[i] == pytest.approx(score), text
 
 
