@@ -35,6 +35,8 @@ FORMS = 6
 FREQUENT = 5
 END = b""
 END_BITS = 7
+#: A cell of the context table is one number, with the context in its last bits.
+CONTEXT_BITS = 12
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -148,7 +150,7 @@ def context_by_form(key: int, contexts: int) -> int:
 
 
 def count_contexts(texts: DataFrame, context_of: dict[int, int], contexts: int, only: frozenset[int] | None = None, flush: int = 8_000_000) -> DataFrame:
-    """What each word follows: ``key`` and ``cells``, pairs of a ``context`` and how often.
+    """What each word follows: ``key`` and ``cells``, for each context how often, packed as numbers.
 
     The context is that of the word before it in ``context_of``, or one for its form; the
     last context is the start of a text. A word has at most ``contexts`` cells.
@@ -183,16 +185,17 @@ def count_contexts(texts: DataFrame, context_of: dict[int, int], contexts: int,
 
     # A task has summed up its own cells already, so they are dealt out once, by word.
     cells = texts.mapInArrow(count, "key long, context int, n long").repartition("key").sortWithinPartitions("key")
-    return cells.mapInArrow(_gathered, "key long, cells array<struct<context:int,n:long>>")
+    return cells.mapInArrow(_gathered, "key long, cells binary")
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per word from cells that are sorted by word."""
 
     def rows(table: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
-        cells = pa.StructArray.from_arrays([table["context"].combine_chunks(), table["n"].combine_chunks()], names=["context", "n"])
-        words = table["key"].combine_chunks().take(pa.array(starts))
-        return pa.RecordBatch.from_arrays([words, pa.ListArray.from_arrays(pa.array([*starts, len(cells)], pa.int32()), cells)], names=["key", "cells"])
+        cells = table["n"].to_numpy() << CONTEXT_BITS | table["context"].to_numpy()
+        ends = np.append(starts, len(cells)).astype(np.int32) * cells.itemsize
+        packed = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(cells)])
+        return pa.RecordBatch.from_arrays([table["key"].combine_chunks().take(pa.array(starts)), packed], names=["key", "cells"])
 
     waiting: pa.Table | None = None
     for batch in batches:
@@ -212,12 +215,17 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 Choice = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def _dense(cells: pa.ListArray, contexts: int) -> np.ndarray:
+def _cells_of(packed: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, context and number of all cells."""
+    sizes = pc.binary_length(packed).to_numpy() // 8
+    cells = np.frombuffer(b"".join(packed.to_pylist()), np.int64)
+    return np.repeat(np.arange(len(packed)), sizes), cells & (1 << CONTEXT_BITS) - 1, cells >> CONTEXT_BITS
+
+
+def _dense(packed: pa.BinaryArray, contexts: int) -> np.ndarray:
     """One row per word with its number for each context."""
-    row = np.repeat(np.arange(len(cells)), np.diff(cells.offsets.to_numpy()))
-    flat = cells.flatten()
-    cell = row * contexts + flat.field("context").to_numpy()
-    return np.bincount(cell, flat.field("n").to_numpy(), minlength=len(cells) * contexts).reshape(len(cells), contexts)
+    row, context, n = _cells_of(packed)
+    return np.bincount(row * contexts + context, n, minlength=len(packed) * contexts).reshape(len(packed), contexts)
 
 
 def class_table(followed: DataFrame, contexts: int, classes: int, choose: Choice) -> np.ndarray:
@@ -335,9 +343,9 @@ def fit(texts: DataFrame, counts: DataFrame, vocabulary: int = 500, classes: int
     followed = count_contexts(texts, symbols, contexts, frozenset(k for k, n in head.items() if n >= FREQUENT or k in symbols or k == end)).checkpoint()
     pairs = np.zeros((len(top) + 1, len(top) + 1))
     for row in followed.where(F.col("key").isin([*top, end])).toLocalIterator():
-        for context, n in row.cells:
-            if context < len(top) or context == contexts - 1:
-                pairs[min(context, len(top)), symbols.get(row.key, len(top))] += n
+        _, context, n = _cells_of(pa.array([row.cells], pa.binary()))
+        kept = (context < len(top)) | (context == contexts - 1)
+        np.add.at(pairs[:, symbols.get(row.key, len(top))], np.minimum(context[kept], len(top)), n[kept])
     own = exchange_classes(pairs, classes + 1)
     choose, _ = exchange_rounds(followed, contexts, classes, {k: int(own[i]) for k, i in symbols.items()}, rounds=4)
     context_of = {r.key: r["class"] for r in classified(followed, contexts, choose).where(F.col("class") < classes).select("key", "class").toLocalIterator()}
@@ -377,13 +385,17 @@ def score_documents(docs: DataFrame, held_out: F.Column | None = None, id_col: s
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         contexts = len(m.log_next)
+        # Words that are not among the commonest are looked up later: count and class are still unknown.
+        unknown = lambda k: (0, context_by_form(k, contexts), contexts - 1 if k & 7 == END_BITS else -1)
+        numbers, known, about = WordNumbers(), np.zeros(0, np.int64), np.zeros((0, 3), np.int64)
         for batch in portions(batches):
-            numbers = WordNumbers()
+            if len(numbers) > 400_000:
+                numbers, known, about = WordNumbers(), known[:0], about[:0]
             ids, ends = numbers.of(batch.column(2).to_pylist())
-            known = np.array(list(map(key_of, numbers)), np.int64)
-            # Words that are not among the commonest are looked up later: count and class are still unknown.
-            unknown = lambda k: (0, context_by_form(k, contexts), contexts - 1 if k & 7 == END_BITS else -1)
-            n, context, own = np.array([m.words[k] if k in m.words else unknown(k) for k in known.tolist()], np.int64).reshape(-1, 3).T
+            new = list(map(key_of, islice(numbers, len(known), None)))
+            known = np.concatenate([known, np.array(new, np.int64)])
+            about = np.concatenate([about, np.array([m.words[k] if k in m.words else unknown(k) for k in new], np.int64).reshape(-1, 3)])
+            n, context, own = about.T
             is_rare = own < 0
             before = np.concatenate([[contexts - 1], context[ids[:-1]]])
             text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
