@@ -14,9 +14,8 @@ the others is joined.
 
 from __future__ import annotations
 
-import hashlib
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
@@ -25,6 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from salescope.llm.texts import LOWER, keyed_texts, portions
 from salescope.sources.storage import checkpoint_root
@@ -44,15 +44,19 @@ def tokens(text: bytes) -> list[bytes]:
     return [*text.translate(LOWER).split(), END]
 
 
+#: What the last byte of a word says about its form.
+_ENDINGS = [1 if b in b".!?" else 2 if b in b",;:" else 0 for b in range(256)]
+
+
 def form_of(word: bytes) -> int:
-    last = word[-1:]
-    return (1 if last in b".!?" else 2 if last in b",;:" else 0) + (0 if word.isascii() else 3)
+    return _ENDINGS[word[-1]] + (0 if word.isascii() else 3)
 
 
-def key_of(word: bytes) -> int:
-    """A 64-bit digest that stands for a word in all tables; its last three bits hold the form, or 7 for the end mark."""
-    digest = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little", signed=True)
-    return digest & ~7 | (form_of(word) if word else 7)
+def keys_of(words: Iterable[bytes]) -> np.ndarray:
+    """64-bit digests that stand for words in all tables; the last three bits hold the form, or 7 for the end mark."""
+    words = list(words)
+    digests = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
+    return digests & ~7 | np.fromiter((form_of(w) if w else END_BITS for w in words), np.int64, len(words))
 
 
 class WordNumbers(dict):
@@ -130,7 +134,7 @@ def count_words(texts: DataFrame, flush: int = 400_000) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, found = WordNumbers(), np.zeros(0, np.int64)
-        rows = lambda: pa.RecordBatch.from_arrays([pa.array(list(map(key_of, numbers)), pa.int64()), pa.array(found)], names=["key", "n"])
+        rows = lambda: pa.RecordBatch.from_arrays([pa.array(keys_of(numbers)), pa.array(found)], names=["key", "n"])
         for batch in portions(batches):
             ids, _ = numbers.of(batch.column(1).to_pylist())
             seen = np.bincount(ids, minlength=len(numbers))
@@ -168,9 +172,9 @@ def count_contexts(texts: DataFrame, context_of: dict[int, int], contexts: int,
         key = context = np.zeros(0, np.int64)
         for batch in portions(batches):
             ids, _ = numbers.of(batch.column(1).to_pylist())
-            new = list(map(key_of, islice(numbers, len(key), None)))
-            key = np.concatenate([key, np.array(new, np.int64)])
-            context = np.concatenate([context, np.array([known[k] if k in known else context_by_form(k, contexts) for k in new], np.int64)])
+            new = keys_of(islice(numbers, len(key), None))
+            key = np.concatenate([key, new])
+            context = np.concatenate([context, np.array([known[k] if k in known else context_by_form(k, contexts) for k in new.tolist()], np.int64)])
             before = np.concatenate([[contexts - 1], context[ids[:-1]]])
             keys = ids * contexts + before
             if wanted is not None:
@@ -335,7 +339,7 @@ def fit(texts: DataFrame, counts: DataFrame, vocabulary: int = 500, classes: int
             break
         least = row.bits
     head = {r.key: r.n for r in counts.where(bits >= least).select("key", "n").toLocalIterator()}
-    end = key_of(END)
+    end = int(keys_of([END])[0])
     top = sorted(head.keys() - {end}, key=lambda k: (-head[k], k))[:vocabulary]
 
     symbols = {key: i for i, key in enumerate(top)}
@@ -392,9 +396,9 @@ def score_documents(docs: DataFrame, held_out: F.Column | None = None, id_col: s
             if len(numbers) > 400_000:
                 numbers, known, about = WordNumbers(), known[:0], about[:0]
             ids, ends = numbers.of(batch.column(2).to_pylist())
-            new = list(map(key_of, islice(numbers, len(known), None)))
-            known = np.concatenate([known, np.array(new, np.int64)])
-            about = np.concatenate([about, np.array([m.words[k] if k in m.words else unknown(k) for k in new], np.int64).reshape(-1, 3)])
+            new = keys_of(islice(numbers, len(known), None))
+            known = np.concatenate([known, new])
+            about = np.concatenate([about, np.array([m.words[k] if k in m.words else unknown(k) for k in new.tolist()], np.int64).reshape(-1, 3)])
             n, context, own = about.T
             is_rare = own < 0
             before = np.concatenate([[contexts - 1], context[ids[:-1]]])

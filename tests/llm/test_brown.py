@@ -38,6 +38,10 @@ def test_scores(spark):
     assert sum(r.score for r in unseen) > 0.85 * sum(r.base_score for r in unseen)
 
 
+def key_of(word: bytes) -> int:
+    return int(brown.keys_of([word])[0])
+
+
 def trained(spark, **sizes):
     texts = brown.keyed_texts(spark.createDataFrame(made_up_texts(), "doc_id long, text string").repartition(3), "doc_id", "text")
     model, words = brown.fit(texts, brown.count_words(texts), vocabulary=30, classes=8, **sizes)
@@ -56,8 +60,8 @@ def test_probabilities_add_up_to_one(spark, common):
 
 def test_every_frequent_word_has_a_class_of_words_used_alike(spark):
     _, words = trained(spark)
-    assert all((own < 8) == (n >= brown.FREQUENT) for key, (n, own) in words.items() if key != brown.key_of(b""))
-    nouns, verbs = ({words[brown.key_of(f"{kind}{i}".encode())][1] for i in range(40)} for kind in "nv")
+    assert all((own < 8) == (n >= brown.FREQUENT) for key, (n, own) in words.items() if key != key_of(b""))
+    nouns, verbs = ({words[key_of(f"{kind}{i}".encode())][1] for i in range(40)} for kind in "nv")
     assert not nouns & verbs
 
 
@@ -71,10 +75,10 @@ def test_scores_equal_a_plain_walk_through_the_text(spark, monkeypatch):
     for i, text in docs:
         score, context = 0.0, 14
         for word in brown.tokens((text or "").encode()):
-            key = brown.key_of(word)
-            n, own = words.get(key, (0, 8 + brown.form_of(word)))
+            key = key_of(word)
+            n, own = words.get(key) or (0, 8 + brown.form_of(word))
             score += model.log_next[context, own] + float(model.inside(np.array([n]), np.array([own]))[0])
-            context = model.words[key][1] if key in model.words else 8 + brown.form_of(word)
+            context = model.words[key][1] if key in model.words else 8 + brown.form_of(word) if word else 14
         assert found[i] == pytest.approx(score), text
 
 
