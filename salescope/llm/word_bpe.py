@@ -72,7 +72,7 @@ class Vocabulary:
         self.merges = {(a, b): (rank, c) for rank, (a, b, c) in enumerate(zip(left.tolist(), right.tolist(), made.tolist()))}
         self.size = size
         #: Tokens of words met before, kept for the next texts.
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
         #: Rank of the merge that makes each token, and the two tokens that it joins; -1 for single letters.
         self.rank, self.left, self.right = (np.full(size, -1, np.int64) for _ in range(3))
         self.rank[made], self.left[made], self.right[made] = np.arange(len(made)), left, right
@@ -171,7 +171,7 @@ class Vocabulary:
             tokens, word_of = tokens[stay], word_of[stay]
         return found
 
-    def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
+    def encode_words(self, words: Iterable[str]) -> dict[str, tuple[int, ...]]:
         """Tokens of each distinct word."""
         words = list(words)
         if not words:
@@ -189,7 +189,8 @@ class Vocabulary:
         for i in failing:
             if len(spelled[i]) > SHORT:
                 proposed[i] = self.merge(spelled[i])
-        return dict(zip(words, proposed))
+        # Tuples of numbers are no burden on the garbage collector, however many are kept.
+        return dict(zip(words, map(tuple, proposed)))
 
 
 @lru_cache(maxsize=2)
@@ -212,7 +213,7 @@ def words_of(text: str) -> list[str]:
     return _WORD.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 
 
-def encode(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", text_col: str = "text", remembered: int = 300_000) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", text_col: str = "text", remembered: int = 100_000) -> DataFrame:
     """Token ids of every text: ``doc_id`` and ``ids array<int>``, one row per input row.
 
     Special tokens are recognised where a text spells them out and never added. A null
@@ -224,7 +225,7 @@ def encode(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", text_col:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = _vocabulary(shared.value)
         known = v.known
-        for batch in portions(batches):
+        for batch in portions(batches, limit=2 << 20):
             texts = []
             for text in batch.column(1).to_pylist():
                 at, parts = 0, []

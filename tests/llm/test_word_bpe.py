@@ -66,8 +66,8 @@ def test_checked_guesses_equal_merging(path):
     found = vocabulary.encode_words(words)
     guessed = 0
     for word in words:
-        assert found[word] == vocabulary.merge(word + "\n")
-        guessed += found[word] == vocabulary.propose(word + "\n")
+        assert list(found[word]) == vocabulary.merge(word + "\n")
+        guessed += list(found[word]) == vocabulary.propose(word + "\n")
     assert 0 < guessed < len(words)
 
 
