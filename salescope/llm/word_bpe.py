@@ -71,8 +71,6 @@ class Vocabulary:
         self.made = made = np.array([ids[a + b] for a, b in pairs], np.int64)
         self.merges = {(a, b): (rank, c) for rank, (a, b, c) in enumerate(zip(left.tolist(), right.tolist(), made.tolist()))}
         self.size = size
-        #: Tokens of words met before, kept for the next texts.
-        self.known: dict[str, tuple[int, ...]] = {}
         #: Rank of the merge that makes each token, and the two tokens that it joins; -1 for single letters.
         self.rank, self.left, self.right = (np.full(size, -1, np.int64) for _ in range(3))
         self.rank[made], self.left[made], self.right[made] = np.arange(len(made)), left, right
@@ -218,13 +216,13 @@ def encode(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", text_col:
 
     Special tokens are recognised where a text spells them out and never added. A null
     or empty text, or one of white space alone, has no ids; an empty table gives an empty
-    table. A worker keeps the tokens of about ``remembered`` words in memory.
+    table. A task keeps the tokens of about ``remembered`` words in memory.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # one file of a few megabytes
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = _vocabulary(shared.value)
-        known = v.known
+        known: dict[str, tuple[int, ...]] = {}
         for batch in portions(batches, limit=2 << 20):
             texts = []
             for text in batch.column(1).to_pylist():
