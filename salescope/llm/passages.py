@@ -7,6 +7,10 @@ that have the same anchor. A run whose anchor occurs nowhere else repeats nothin
 that are equal in full repeat each other. What is left are the edges of copies, where
 texts agree in part; these go to shards whose suffixes are sorted by induction, and a
 start repeats when it shares 200 bytes with its neighbour in that order.
+
+A passage that very many texts share, each with other text around it, gives one anchor
+very many such edges. They don't fit in one shard, so their starts are counted by the hash
+of their 200 bytes instead, which spreads them over all tasks.
 """
 
 from __future__ import annotations
@@ -111,12 +115,13 @@ def _counts() -> list[F.Column]:
     return [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_removed", "n_spans")]
 
 
-def texts_with_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200, shard_runs: int = 2_000) -> DataFrame:
+def texts_with_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200, shard_runs: int = 2_000, common_runs: int = 8_000) -> DataFrame:
     """One row for each different text that may hold repeated passages.
 
     Columns: ``key`` (MD5 of the text), ``n_removed``, ``n_spans`` and ``rest``, the
     bytes that are left. Texts that are not listed repeat nothing. ``shard_runs`` runs
-    of starts, each a few hundred bytes, are sorted together on average.
+    of starts, each a few hundred bytes, are sorted together on average; an anchor of more
+    than ``common_runs`` runs has its starts counted by hash.
     """
     checkpoint_root(docs.sparkSession)
     id_type = docs.schema[id_col].dataType.simpleString()
@@ -140,24 +145,24 @@ def texts_with_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         runs.groupBy("anchor")
         .agg(F.count(F.lit(1)).alias("n"), F.min("digest").alias("low"), F.max("digest").alias("high"), F.max("again").alias("again"))
         .where("n > 1 or again")
-        .select("anchor", (F.col("again") | (F.col("low") != F.col("high"))).alias("mixed"))
+        .select("anchor", (F.col("again") | (F.col("low") != F.col("high"))).alias("mixed"), (F.col("n") > common_runs).alias("common"))
     )
     # Copies of a whole text count here and are then one text.
     candidates = (
         runs.drop("again")
         .join(met, "anchor")
         .groupBy("key", "first")
-        .agg(F.first("anchor").alias("anchor"), F.first("digest").alias("digest"), F.first("mixed").alias("mixed"), F.count(F.lit(1)).alias("copies"))
+        .agg(*(F.first(c).alias(c) for c in ("anchor", "digest", "mixed", "common")), F.count(F.lit(1)).alias("copies"))
         .checkpoint()
     )
     mixed = candidates.where("mixed")
     equal = mixed.groupBy("anchor", "digest").agg(F.sum("copies").alias("n"), F.min(F.struct("key", "first")).alias("one"))
     is_one = (F.col("one.key") == F.col("key")) & (F.col("one.first") == F.col("first"))
     state = F.when(F.col("n") == 1, UNDECIDED).when(is_one, REPEATED_AND_COMPARED).otherwise(REPEATED)
-    known = candidates.where("not mixed").select("key", "first", "anchor", F.lit(REPEATED).alias("state")).unionByName(
-        mixed.join(equal, ["anchor", "digest"]).select("key", "first", "anchor", state.alias("state"))
+    known = candidates.where("not mixed").select("key", "first", "anchor", "common", F.lit(REPEATED).alias("state")).unionByName(
+        mixed.join(equal, ["anchor", "digest"]).select("key", "first", "anchor", "common", state.alias("state"))
     )
-    of_text = known.groupBy("key").agg(F.collect_list(F.struct("first", "anchor", "state")).alias("runs"))
+    of_text = known.groupBy("key").agg(F.collect_list(F.struct("first", "anchor", "common", "state")).alias("runs"))
     owners = sampled.groupBy("key").agg(F.min("doc_id").alias("owner"), F.first("firsts").alias("firsts"))
     affected = (
         texts.join(of_text.join(owners, "key"), "key")
@@ -174,7 +179,7 @@ def texts_with_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             rows = []
             for key, text, found, firsts in zip(*(c.to_pylist() for c in batch.columns)):
                 end = ends_of(firsts, len(text))
-                rows += [(key, r["first"], r["anchor"], text[r["first"] : end[r["first"]] + length - 1]) for r in found if r["state"] != REPEATED]
+                rows += [(key, r["first"], r["anchor"], text[r["first"] : end[r["first"]] + length - 1]) for r in found if r["state"] != REPEATED and not r["common"]]
             keys, starts, anchors, fragments = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys, pa.binary()), pa.array(starts, pa.int32()), pa.array(anchors, pa.int64()), pa.array(fragments, pa.binary())],
@@ -188,14 +193,30 @@ def texts_with_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         keys, starts, ends = zip(*rows) if rows else ((), (), ())
         return pa.table({"key": pa.array(keys, pa.binary()), "start": pa.array(starts, pa.int32()), "end": pa.array(ends, pa.int32())})
 
-    shards = max(1, mixed.count() // shard_runs)
-    sorted_spans = (
+    def hash_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches):
+            keys, starts, digests = [], [], []
+            for key, text, found, firsts in zip(*(c.to_pylist() for c in batch.columns)):
+                end = ends_of(firsts, len(text))
+                for first in (r["first"] for r in found):
+                    keys.append(key)
+                    starts.append(first)
+                    digests.append(window_hashes(np.frombuffer(text[first : end[first] + length - 1], np.uint8), length)[0].astype(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(starts, pa.int32()), pa.array(digests, pa.list_(pa.int64()))], names=["key", "first", "digests"])
+
+    n_mixed, any_common = mixed.agg(F.count(F.lit(1)), F.coalesce(F.max("common"), F.lit(False))).first()
+    spans = (
         affected.mapInArrow(cut, "key binary, first int, anchor long, fragment binary")
-        .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)))
+        .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(max(1, n_mixed // shard_runs))))
         .applyInArrow(sort_shard, "key binary, start int, end int")
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     )
+    if any_common:
+        common = F.filter("runs", lambda r: r["common"] & (r["state"] != REPEATED))
+        hashed = affected.withColumn("runs", common).where(F.size("runs") > 0).mapInArrow(hash_starts, "key binary, first int, digests array<long>").checkpoint()
+        starts = hashed.select("key", "first", F.posexplode("digests").alias("at", "digest")).select("key", (F.col("first") + F.col("at")).alias("start"), "digest")
+        repeated = starts.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        spans = spans.unionByName(starts.join(repeated, "digest", "left_semi").select("key", "start", (F.col("start") + 1).alias("end")))
+    sorted_spans = spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):

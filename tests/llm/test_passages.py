@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import Counter
 
@@ -51,10 +52,32 @@ def test_removal_equals_a_count_of_all_windows(spark):
     texts += [texts[10], texts[11][:-1] + "!", common[2], common[2]]
     frame = spark.createDataFrame([(i if i != 3 else None, t) for i, t in enumerate(texts)], "doc_id long, text string").withColumn("key", F.lit(0)).repartition(4)
     rows = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in passages.remove_repeated_passages(frame).collect()}
-    assert passages.texts_with_repeats(frame, shard_runs=5).agg(F.sum("n_removed")).first() == passages.texts_with_repeats(frame).agg(F.sum("n_removed")).first()
+    whole = passages.texts_with_repeats(frame).collect()
+    for sizes in ({"shard_runs": 5}, {"common_runs": 3}, {"common_runs": 0}):
+        assert sorted(passages.texts_with_repeats(frame, **sizes).collect()) == sorted(whole)
     expected = plain([(t or "").encode() for t in texts], 200)
     assert rows == {i if i != 3 else None: e for i, e in enumerate(expected)}
 
 
+def test_common_passage_with_other_text_around_it_is_split(spark):
+    """Every text ends and begins anew around the same passage; some agree for a few more bytes."""
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefgh ", k=40))
+    passage = "".join(word() for _ in range(12))
+    texts = [word() * 3 + "xyz"[: i % 4] + passage + "123"[: i % 3] + word() * 2 for i in range(90)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    rest = sorted(bytes(r.rest) for r in passages.texts_with_repeats(frame, common_runs=20).collect())
+    assert rest == sorted(kept for *_, kept in plain([t.encode() for t in texts], 200))
+
+
+def test_report_digests_what_is_kept(spark):
+    shared = "".join(chr(97 + i * i % 23) for i in range(230))
+    texts = ["one " + shared, shared + " two", None, "short", "é" * 90]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: tuple(r)[1:] for r in passages.repeated_passage_report(frame).collect()}
+    expected = plain([(t or "").encode() for t in texts], 200)
+    assert rows == {i: (*counts, hashlib.sha256(kept).hexdigest()) for i, (*counts, kept) in enumerate(expected)}
+
+
 def test_no_documents(spark):
     assert passages.remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
