@@ -147,10 +147,11 @@ def texts_with_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         .where("n > 1 or again")
         .select("anchor", (F.col("again") | (F.col("low") != F.col("high"))).alias("mixed"), (F.col("n") > common_runs).alias("common"))
     )
+    # Only mixed runs are compared any further, so only they keep their anchor and digest.
     # Copies of a whole text count here and are then one text.
     candidates = (
-        runs.drop("again")
-        .join(met, "anchor")
+        runs.join(met, "anchor")
+        .select("key", "first", *(F.when(F.col("mixed"), F.col(c)).alias(c) for c in ("anchor", "digest")), "mixed", "common")
         .groupBy("key", "first")
         .agg(*(F.first(c).alias(c) for c in ("anchor", "digest", "mixed", "common")), F.count(F.lit(1)).alias("copies"))
         .checkpoint()
@@ -159,10 +160,11 @@ def texts_with_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     equal = mixed.groupBy("anchor", "digest").agg(F.sum("copies").alias("n"), F.min(F.struct("key", "first")).alias("one"))
     is_one = (F.col("one.key") == F.col("key")) & (F.col("one.first") == F.col("first"))
     state = F.when(F.col("n") == 1, UNDECIDED).when(is_one, REPEATED_AND_COMPARED).otherwise(REPEATED)
-    known = candidates.where("not mixed").select("key", "first", "anchor", "common", F.lit(REPEATED).alias("state")).unionByName(
-        mixed.join(equal, ["anchor", "digest"]).select("key", "first", "anchor", "common", state.alias("state"))
+    shard_key = F.when((F.col("state") != REPEATED) & ~F.col("common"), F.col("anchor"))
+    known = candidates.where("not mixed").select("key", "first", F.lit(None).cast("long").alias("anchor"), F.lit(REPEATED).alias("state")).unionByName(
+        mixed.join(equal, ["anchor", "digest"]).withColumn("state", state).select("key", "first", shard_key.alias("anchor"), "state")
     )
-    of_text = known.groupBy("key").agg(F.collect_list(F.struct("first", "anchor", "common", "state")).alias("runs"))
+    of_text = known.groupBy("key").agg(F.collect_list(F.struct("first", "anchor", "state")).alias("runs"))
     owners = sampled.groupBy("key").agg(F.min("doc_id").alias("owner"), F.first("firsts").alias("firsts"))
     affected = (
         texts.join(of_text.join(owners, "key"), "key")
@@ -179,7 +181,7 @@ def texts_with_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             rows = []
             for key, text, found, firsts in zip(*(c.to_pylist() for c in batch.columns)):
                 end = ends_of(firsts, len(text))
-                rows += [(key, r["first"], r["anchor"], text[r["first"] : end[r["first"]] + length - 1]) for r in found if r["state"] != REPEATED and not r["common"]]
+                rows += [(key, r["first"], r["anchor"], text[r["first"] : end[r["first"]] + length - 1]) for r in found if r["anchor"] is not None]
             keys, starts, anchors, fragments = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys, pa.binary()), pa.array(starts, pa.int32()), pa.array(anchors, pa.int64()), pa.array(fragments, pa.binary())],
@@ -211,7 +213,7 @@ def texts_with_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         .applyInArrow(sort_shard, "key binary, start int, end int")
     )
     if any_common:
-        common = F.filter("runs", lambda r: r["common"] & (r["state"] != REPEATED))
+        common = F.filter("runs", lambda r: r["anchor"].isNull() & (r["state"] != REPEATED))
         hashed = affected.withColumn("runs", common).where(F.size("runs") > 0).mapInArrow(hash_starts, "key binary, first int, digests array<long>").checkpoint()
         starts = hashed.select("key", "first", F.posexplode("digests").alias("at", "digest")).select("key", (F.col("first") + F.col("at")).alias("start"), "digest")
         repeated = starts.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
