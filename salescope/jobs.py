@@ -183,6 +183,11 @@ def clean_sales_sheet(spark: SparkSession, folder: str) -> DataFrame:
     return stored(quality.clean_sales_sheet(read_sheet(spark, folder)), "clean-sheet")
 
 
+def fill_sheet_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the repaired sheet with its gaps filled as a table of its own and return its rows."""
+    return stored(quality.fill_sheet_gaps(clean_sales_sheet(spark, folder)), "filled-sheet")
+
+
 def unknown_platforms(spark: SparkSession, folder: str) -> DataFrame:
     return quality.unknown_platforms(read_sheet(spark, folder), read_platforms(spark, folder))
 
@@ -370,6 +375,10 @@ def weekly_units_forecast_accuracy(spark: SparkSession, folder: str) -> DataFram
     return feed.weekly_units_forecast_accuracy(weekly_platform_region_totals(spark, folder))
 
 
+def lifetime_units_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.lifetime_units_forecast(_current(spark, folder))
+
+
 def report_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return feed.report_gaps(_current(spark, folder))
 

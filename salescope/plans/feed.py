@@ -366,6 +366,40 @@ def weekly_units_forecast_accuracy(weekly: DataFrame) -> DataFrame:
     )
 
 
+def lifetime_units_forecast(current: DataFrame, folds: int = 5) -> DataFrame:
+    """Forecast the total units of every release from its first four weeks in the feed.
+
+    Early units are scaled by how much other releases went on to sell: the median of total by
+    early units, weighted by early units, which has the smallest absolute error. Releases
+    are dealt into ``folds`` by name and platform, and each fold's factor is learned from the
+    others, so a release's later weeks never touch its own forecast. Ratios are counted in
+    steps of 0.01 up to 100. A release without early units is forecast at 0.
+    """
+    release = Window.partitionBy("name", "platform")
+    # One row per release and week first, so the window holds weeks and not reports.
+    weeks = current.groupBy("name", "platform", "week_start").agg(F.sum("units").alias("units")).withColumn("first_week", F.min("week_start").over(release))
+    early = F.when(F.datediff("week_start", "first_week") < 28, F.col("units"))
+    totals = (
+        weeks.groupBy("name", "platform")
+        .agg(F.first("first_week").alias("first_week"), F.sum(early).alias("early_units"), F.sum("units").alias("total_units"))
+        .withColumn("fold", F.pmod(F.xxhash64("name", "platform"), F.lit(folds)).cast("int"))
+    )
+    ratio = F.round(F.least(F.greatest(F.col("total_units") / F.col("early_units"), F.lit(0.0)), F.lit(100.0)), 2)
+    counted = totals.where("early_units > 0 and total_units is not null").groupBy("fold", ratio.alias("ratio")).agg(F.sum("early_units").alias("weight"))
+    others = (
+        counted.select(F.explode(F.sequence(F.lit(0), F.lit(folds - 1))).alias("for_fold"), "*")
+        .where("for_fold <> fold")
+        .groupBy(F.col("for_fold").alias("fold"), "ratio")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    fold = Window.partitionBy("fold")
+    below = F.sum("weight").over(fold.orderBy("ratio"))
+    factors = others.select("fold", "ratio", (below >= F.sum("weight").over(fold) / 2).alias("half")).where("half").groupBy("fold").agg(F.min("ratio").alias("factor"))
+    forecast = F.coalesce(F.greatest("early_units", F.lit(0.0)), F.lit(0.0)) * F.coalesce("factor", F.lit(1.0))
+    # One row per fold, so it is small whatever the feed holds.
+    return totals.join(F.broadcast(factors), "fold", "left").select("name", "platform", "first_week", "early_units", "total_units", forecast.alias("forecast_units"))
+
+
 def report_gaps(current: DataFrame) -> DataFrame:
     """Runs of weeks without a report between two reported weeks of a release in a region.
 

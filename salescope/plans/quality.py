@@ -166,6 +166,33 @@ def clean_sales_sheet(raw: DataFrame) -> DataFrame:
     return rows.select(*TYPED_COLUMNS).distinct()
 
 
+FILLED_FROM_TITLE = ("year", "genre", "publisher")
+
+
+def fill_sheet_gaps(rows: DataFrame) -> DataFrame:
+    """Typed rows with missing values filled in where other values tell them.
+
+    Year, genre and publisher come from the title's other rows: the commonest value, ties
+    to the smallest. A missing region is what the stated total leaves for it, unless that is
+    negative, and a missing total is the sum of the regions. ``filled`` names the columns
+    filled in. Filled values are never used to fill others; what can't be told stays NULL.
+    ``rows`` is read twice, so pass a stored table.
+    """
+    cells = F.explode(F.array(*(F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in FILLED_FROM_TITLE)))
+    counted = rows.where("name is not null").select("name", cells.alias("c")).where("c.value is not null").groupBy("name", "c.column", "c.value").agg(F.count(F.lit(1)).alias("n"))
+    commonest = counted.groupBy("name").agg(
+        *(F.min(F.when(F.col("column") == c, F.struct(-F.col("n"), "value")))["value"].cast(rows.schema[c].dataType).alias(f"{c}_of_title") for c in FILLED_FROM_TITLE)
+    )
+    found = {c: F.col(f"{c}_of_title") for c in FILLED_FROM_TITLE}
+    for region in REGION_COLUMNS:
+        left = F.col("reported_sales") - sum(F.col(c) for c in REGION_COLUMNS if c != region)
+        found[region] = F.when(left >= 0, left.try_cast("decimal(18,2)"))
+    found["reported_sales"] = sum(F.col(c) for c in REGION_COLUMNS).try_cast("decimal(18,2)")
+    filled = F.array_compact(F.array(*(F.when(F.col(c).isNull() & value.isNotNull(), F.lit(c)) for c, value in found.items())))
+    columns = [F.coalesce(c, found[c]).alias(c) if c in found else F.col(c) for c in TYPED_COLUMNS]
+    return rows.join(commonest, "name", "left").select(*columns, filled.alias("filled"))
+
+
 def unknown_platforms(raw: DataFrame, platforms: DataFrame) -> DataFrame:
     """Sheet platform codes missing from the lookup, with how many rows use them."""
     used = raw.where(F.col("platform").isNotNull()).groupBy("platform").agg(F.count(F.lit(1)).alias("rows"))
@@ -287,6 +314,30 @@ CLEAN_SALES_SHEET_SQL = (
     + f"\nSELECT DISTINCT {', '.join(f'{c}s.spelling AS {c}' if c in SPELLED_COLUMNS else c for c in TYPED_COLUMNS)} FROM typed"
     + "".join(f" LEFT JOIN {c}s ON lower(typed.{c}) = {c}s.folded" for c in SPELLED_COLUMNS)
 )
+_REGION_SUM_SQL = " + ".join(REGION_COLUMNS)
+_FOUND_SQL = (
+    {c: f"{c}s.value" for c in FILLED_FROM_TITLE}
+    | {
+        r: f"CASE WHEN reported_sales >= {(others := ' + '.join(c for c in REGION_COLUMNS if c != r))} "
+        f"THEN TRY_CAST(reported_sales - ({others}) AS DECIMAL(18,2)) END"
+        for r in REGION_COLUMNS
+    }
+    | {"reported_sales": f"TRY_CAST({_REGION_SUM_SQL} AS DECIMAL(18,2))"}
+)
+FILL_SHEET_GAPS_SQL = (
+    f"WITH clean AS ({CLEAN_SALES_SHEET_SQL})"
+    + "".join(
+        f",\n{c}s AS (SELECT name, {c} AS value FROM clean WHERE name IS NOT NULL AND {c} IS NOT NULL GROUP BY name, {c} "
+        f"QUALIFY row_number() OVER (PARTITION BY name ORDER BY count(*) DESC, {c}) = 1)"
+        for c in FILLED_FROM_TITLE
+    )
+    + "\nSELECT "
+    + ", ".join(f"COALESCE(clean.{c}, {_FOUND_SQL[c]}) AS {c}" if c in _FOUND_SQL else f"clean.{c}" for c in TYPED_COLUMNS)
+    + ", list_filter(["
+    + ", ".join(f"CASE WHEN clean.{c} IS NULL AND {found} IS NOT NULL THEN '{c}' END" for c, found in _FOUND_SQL.items())
+    + "], lambda x: x IS NOT NULL) AS filled FROM clean"
+    + "".join(f" LEFT JOIN {c}s ON clean.name = {c}s.name" for c in FILLED_FROM_TITLE)
+)
 UNKNOWN_PLATFORMS_SQL = (
     "SELECT platform, count(*) AS rows FROM game_sales WHERE platform IS NOT NULL "
     "AND platform NOT IN (SELECT platform FROM platform_info WHERE platform IS NOT NULL) GROUP BY platform"

@@ -120,6 +120,7 @@ CASES = {
     "new_titles_per_year": (jobs.new_titles_per_year, analytics.NEW_TITLES_PER_YEAR_SQL),
     "near_duplicate_titles": (jobs.near_duplicate_titles, network.NEAR_DUPLICATE_TITLES_SQL),
     "clean_sales_sheet": (jobs.clean_sales_sheet, quality.CLEAN_SALES_SHEET_SQL),
+    "fill_sheet_gaps": (jobs.fill_sheet_gaps, quality.FILL_SHEET_GAPS_SQL),
     "release_sales_curve_by_genre": (jobs.release_sales_curve_by_genre, feed.release_sales_curve_by_genre_sql(sheet.TYPED_SALES_CTE)),
     "reporting_completeness": (jobs.reporting_completeness, feed.REPORTING_COMPLETENESS_SQL),
     "series_totals": (jobs.series_totals, analytics.SERIES_TOTALS_SQL),
