@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.plans import analytics, feed, ingest, models, network, quality, reports, sheet, steps
+from salescope.plans import analytics, feed, ingest, matching, models, network, quality, reports, sheet, steps
 from salescope.operators.ranking import global_rank as global_rank_rows
 from salescope.sources.csv import read_csv, write_csv
 from salescope.sources.storage import scratch_path, stored
@@ -317,6 +317,12 @@ def current_reports(spark: SparkSession, folder: str) -> DataFrame:
     return feed.read_current_reports(spark, f"{root}/current")
 
 
+def enriched_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the current reports with genre, publisher, year and platform maker and return the rows."""
+    current = stored(_current(spark, folder), "current-reports")
+    return stored(matching.enriched_reports(current, clean_sales_sheet(spark, folder), read_platforms(spark, folder)), "enriched-reports")
+
+
 def weekly_platform_region_totals(spark: SparkSession, folder: str) -> DataFrame:
     return feed.weekly_platform_region_totals(_current(spark, folder))
 

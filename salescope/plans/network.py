@@ -78,20 +78,22 @@ def near_duplicate_titles(typed: DataFrame) -> DataFrame:
     return candidates.where(F.levenshtein("name_a", "name_b", 1) == 1)
 
 
-# Per publisher, every pair of distinct folded names one character edit apart, stated directly:
-# equal lengths differing in one position, or the longer minus one character equal to the shorter.
+# Whether name_a and name_b are one character edit apart: equal lengths differing in one position, or the
+# longer minus one character equal to the shorter.
+ONE_EDIT_SQL = """((length(name_a) = length(name_b)
+   AND len(list_filter(range(1, length(name_a) + 1), lambda i: substring(name_a, i, 1) <> substring(name_b, i, 1))) = 1)
+  OR (length(name_a) = length(name_b) + 1
+   AND len(list_filter(range(1, length(name_a) + 1), lambda i: substring(name_a, 1, i - 1) || substring(name_a, i + 1) = name_b)) > 0)
+  OR (length(name_b) = length(name_a) + 1
+   AND len(list_filter(range(1, length(name_b) + 1), lambda i: substring(name_b, 1, i - 1) || substring(name_b, i + 1) = name_a)) > 0))"""
+
+# Per publisher, every pair of distinct folded names one character edit apart, stated directly.
 NEAR_DUPLICATE_TITLES_SQL = r"""WITH names AS (
   SELECT DISTINCT publisher, lower(regexp_replace(name, '^\s+|\s+$', '', 'g')) AS n
   FROM game_sales WHERE name IS NOT NULL AND publisher IS NOT NULL),
 pairs AS (SELECT a.publisher, a.n AS name_a, b.n AS name_b FROM names a JOIN names b
   ON a.publisher = b.publisher AND a.n < b.n AND abs(length(a.n) - length(b.n)) <= 1)
-SELECT publisher, name_a, name_b FROM pairs WHERE
-  (length(name_a) = length(name_b)
-   AND len(list_filter(range(1, length(name_a) + 1), lambda i: substring(name_a, i, 1) <> substring(name_b, i, 1))) = 1)
-  OR (length(name_a) = length(name_b) + 1
-   AND len(list_filter(range(1, length(name_a) + 1), lambda i: substring(name_a, 1, i - 1) || substring(name_a, i + 1) = name_b)) > 0)
-  OR (length(name_b) = length(name_a) + 1
-   AND len(list_filter(range(1, length(name_b) + 1), lambda i: substring(name_b, 1, i - 1) || substring(name_b, i + 1) = name_a)) > 0)"""
+SELECT publisher, name_a, name_b FROM pairs WHERE """ + ONE_EDIT_SQL
 
 # Publisher families as a reachability closure over "released the same title" (for checking only:
 # the closure lists every pair of a family, which the Spark plan never builds).

@@ -169,6 +169,17 @@ def clean_sales_sheet(raw: DataFrame) -> DataFrame:
 FILLED_FROM_TITLE = ("year", "genre", "publisher")
 
 
+def commonest_values(rows: DataFrame, keys: list[str], columns: tuple[str, ...]) -> DataFrame:
+    """Per group of ``keys``, the commonest value of each column, NULLs aside; ties to the smallest.
+
+    Groups with NULL in a key are left out. Values are counted before they are gathered by group.
+    """
+    cells = F.explode(F.array(*(F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns)))
+    counted = rows.dropna(subset=keys).select(*keys, cells.alias("c")).where("c.value is not null").groupBy(*keys, "c.column", "c.value").agg(F.count(F.lit(1)).alias("n"))
+    best = {c: F.min(F.when(F.col("column") == c, F.struct(-F.col("n"), "value")))["value"] for c in columns}
+    return counted.groupBy(*keys).agg(*(value.cast(rows.schema[c].dataType).alias(c) for c, value in best.items()))
+
+
 def fill_sheet_gaps(rows: DataFrame) -> DataFrame:
     """Typed rows with missing values filled in where other values tell them.
 
@@ -178,11 +189,7 @@ def fill_sheet_gaps(rows: DataFrame) -> DataFrame:
     filled in. Filled values are never used to fill others; what can't be told stays NULL.
     ``rows`` is read twice, so pass a stored table.
     """
-    cells = F.explode(F.array(*(F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in FILLED_FROM_TITLE)))
-    counted = rows.where("name is not null").select("name", cells.alias("c")).where("c.value is not null").groupBy("name", "c.column", "c.value").agg(F.count(F.lit(1)).alias("n"))
-    commonest = counted.groupBy("name").agg(
-        *(F.min(F.when(F.col("column") == c, F.struct(-F.col("n"), "value")))["value"].cast(rows.schema[c].dataType).alias(f"{c}_of_title") for c in FILLED_FROM_TITLE)
-    )
+    commonest = commonest_values(rows, ["name"], FILLED_FROM_TITLE).withColumnsRenamed({c: f"{c}_of_title" for c in FILLED_FROM_TITLE})
     found = {c: F.col(f"{c}_of_title") for c in FILLED_FROM_TITLE}
     for region in REGION_COLUMNS:
         left = F.col("reported_sales") - sum(F.col(c) for c in REGION_COLUMNS if c != region)

@@ -10,7 +10,7 @@ import pytest
 
 from helpers import duck, duck_rows, rows_of
 from salescope import jobs
-from salescope.plans import analytics, feed, ingest, network, quality, reports, sheet, steps
+from salescope.plans import analytics, feed, ingest, matching, network, quality, reports, sheet, steps
 
 CASES = {
     "typed_sales": (jobs.typed_sales, sheet.TYPED_SALES_SQL),
@@ -120,6 +120,7 @@ CASES = {
     "new_titles_per_year": (jobs.new_titles_per_year, analytics.NEW_TITLES_PER_YEAR_SQL),
     "near_duplicate_titles": (jobs.near_duplicate_titles, network.NEAR_DUPLICATE_TITLES_SQL),
     "clean_sales_sheet": (jobs.clean_sales_sheet, quality.CLEAN_SALES_SHEET_SQL),
+    "enriched_reports": (jobs.enriched_reports, matching.ENRICHED_REPORTS_SQL),
     "fill_sheet_gaps": (jobs.fill_sheet_gaps, quality.FILL_SHEET_GAPS_SQL),
     "release_sales_curve_by_genre": (jobs.release_sales_curve_by_genre, feed.release_sales_curve_by_genre_sql(sheet.TYPED_SALES_CTE)),
     "reporting_completeness": (jobs.reporting_completeness, feed.REPORTING_COMPLETENESS_SQL),
