@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from salescope.llm.contamination import contamination_report, find_passages
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -41,6 +44,17 @@ def test_hits_equal_a_scan_of_all_windows(spark):
         assert found == {i: plain(t, items) for i, t in docs}
 
 
+def test_report_digests_the_items_sorted_as_text(spark):
+    items = [(9, "one two three"), (10, "two"), (None, "three four"), (11, "absent")]
+    docs = [(1, "One, two: three four"), (2, None), (3, "nothing here"), (4, "two")]
+    frames = spark.createDataFrame(docs, "doc_id long, text string").withColumn("item_id", F.lit("x")), spark.createDataFrame(items, "item_id long, text string")
+    rows = {r.doc_id: r for r in contamination_report(*frames).collect()}
+    for doc_id, text in docs:
+        n_words, n_hit, named = plain(text, items)
+        digest = hashlib.sha256(",".join(named).encode()).hexdigest()
+        assert tuple(rows[doc_id])[1:6] == (n_words, n_hit, len(named), digest, n_hit > 0)
+
+
 def test_no_items(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     row = contamination_report(docs, spark.createDataFrame([], "item_id long, text string")).first()

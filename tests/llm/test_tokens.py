@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
@@ -38,6 +39,16 @@ def test_stitched_encoding_equals_the_tokenizer(spark, texts):
         assert bytes(rows[i or None].decoded) == (text or "").encode()
 
 
+def test_digests_of_tokens_and_decoded_bytes(spark):
+    ranks = bpe.read_ranks(os.path.join(FOLDER, "byte_bpe_50k.tiktoken"))
+    encoding: tiktoken.Encoding = bpe._encoding(ranks)
+    digest = lambda data: hashlib.sha256(data).hexdigest()
+    rows = {r.doc_id: tuple(r)[1:] for r in bpe.encoded_digests(spark, frame(spark, ODD_TEXTS), ranks).collect()}
+    for i, text in enumerate(ODD_TEXTS):
+        ids = encoding.encode_ordinary(text or "")
+        assert rows[i or None] == (len(ids), digest(" ".join(map(str, ids)).encode()), digest((text or "").encode()))
+
+
 def test_encoding_an_empty_table(spark):
     ranks = bpe.read_ranks(os.path.join(FOLDER, "byte_bpe_50k.tiktoken"))
     assert bpe.encoded_digests(spark, frame(spark, ["x"]).where(F.lit(False)), ranks).count() == 0
