@@ -5,11 +5,13 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
+from salescope.llm import queries as llm
 from salescope.sources.storage import checkpoint_root
 
 #: Rows that each job returns for the tables below.
 ROWS = {
     corpus_pipeline.run: 3,
+    llm.repeated_passages: 4,
 }
 
 
