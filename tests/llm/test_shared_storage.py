@@ -12,6 +12,7 @@ from salescope.sources.storage import checkpoint_root
 ROWS = {
     corpus_pipeline.run: 3,
     llm.repeated_passages: 4,
+    llm.url_verdicts: 2,
 }
 
 
