@@ -13,6 +13,7 @@ ROWS = {
     corpus_pipeline.run: 3,
     llm.repeated_passages: 4,
     llm.url_verdicts: 2,
+    llm.near_duplicate_documents: 4,
 }
 
 
