@@ -14,6 +14,7 @@ ROWS = {
     llm.repeated_passages: 4,
     llm.url_verdicts: 2,
     llm.near_duplicate_documents: 4,
+    llm.language_model_scores: 4,
 }
 
 
