@@ -15,6 +15,7 @@ ROWS = {
     llm.url_verdicts: 2,
     llm.near_duplicate_documents: 4,
     llm.language_model_scores: 4,
+    llm.embedding_clusters: 20,
 }
 
 
