@@ -16,6 +16,7 @@ ROWS = {
     llm.near_duplicate_documents: 4,
     llm.language_model_scores: 4,
     llm.embedding_clusters: 20,
+    llm.filter_audit: 600,
 }
 
 
