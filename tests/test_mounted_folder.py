@@ -13,6 +13,7 @@ from salescope.sources.tables import REPORT_SCHEMA, SHEET_SCHEMA
 #: Rows that each job returns for the tables below.
 ROWS = {
     jobs.attach_genre_total: 4,
+    jobs.attach_publisher_total: 4,
 }
 
 
