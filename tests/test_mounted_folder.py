@@ -14,6 +14,7 @@ from salescope.sources.tables import REPORT_SCHEMA, SHEET_SCHEMA
 ROWS = {
     jobs.attach_genre_total: 4,
     jobs.attach_publisher_total: 4,
+    jobs.attach_platform_total: 4,
 }
 
 
