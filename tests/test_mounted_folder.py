@@ -15,6 +15,7 @@ ROWS = {
     jobs.attach_genre_total: 4,
     jobs.attach_publisher_total: 4,
     jobs.attach_platform_total: 4,
+    jobs.attach_title_total: 4,
 }
 
 
