@@ -16,6 +16,7 @@ ROWS = {
     jobs.attach_publisher_total: 4,
     jobs.attach_platform_total: 4,
     jobs.attach_title_total: 4,
+    jobs.csv_sink: 4,
 }
 
 
