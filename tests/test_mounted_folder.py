@@ -17,6 +17,7 @@ ROWS = {
     jobs.attach_platform_total: 4,
     jobs.attach_title_total: 4,
     jobs.csv_sink: 4,
+    jobs.ctas_parquet: 4,
 }
 
 
