@@ -18,6 +18,7 @@ ROWS = {
     jobs.attach_title_total: 4,
     jobs.csv_sink: 4,
     jobs.ctas_parquet: 4,
+    jobs.dimension_totals: 10,
 }
 
 
