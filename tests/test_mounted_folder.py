@@ -19,6 +19,7 @@ ROWS = {
     jobs.csv_sink: 4,
     jobs.ctas_parquet: 4,
     jobs.dimension_totals: 10,
+    jobs.current_reports: 3,
 }
 
 
