@@ -20,6 +20,7 @@ ROWS = {
     jobs.ctas_parquet: 4,
     jobs.dimension_totals: 10,
     jobs.current_reports: 3,
+    jobs.clean_sales_sheet: 4,
 }
 
 
