@@ -21,6 +21,7 @@ ROWS = {
     jobs.dimension_totals: 10,
     jobs.current_reports: 3,
     jobs.clean_sales_sheet: 4,
+    jobs.enriched_reports: 3,
 }
 
 
