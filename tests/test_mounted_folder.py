@@ -22,6 +22,7 @@ ROWS = {
     jobs.current_reports: 3,
     jobs.clean_sales_sheet: 4,
     jobs.enriched_reports: 3,
+    jobs.export_enriched_csv: 4,
 }
 
 
