@@ -23,6 +23,7 @@ ROWS = {
     jobs.clean_sales_sheet: 4,
     jobs.enriched_reports: 3,
     jobs.export_enriched_csv: 4,
+    jobs.enriched_sales: 4,
 }
 
 
