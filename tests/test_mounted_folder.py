@@ -24,6 +24,7 @@ ROWS = {
     jobs.enriched_reports: 3,
     jobs.export_enriched_csv: 4,
     jobs.enriched_sales: 4,
+    jobs.global_rank: 4,
 }
 
 
