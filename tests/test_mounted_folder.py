@@ -25,6 +25,7 @@ ROWS = {
     jobs.export_enriched_csv: 4,
     jobs.enriched_sales: 4,
     jobs.global_rank: 4,
+    jobs.fill_sheet_gaps: 4,
 }
 
 
