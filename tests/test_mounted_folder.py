@@ -26,6 +26,7 @@ ROWS = {
     jobs.enriched_sales: 4,
     jobs.global_rank: 4,
     jobs.fill_sheet_gaps: 4,
+    jobs.publisher_components: 3,
 }
 
 
