@@ -27,6 +27,7 @@ ROWS = {
     jobs.global_rank: 4,
     jobs.fill_sheet_gaps: 4,
     jobs.publisher_components: 3,
+    jobs.quarantine_bad_rows: 1,
 }
 
 
