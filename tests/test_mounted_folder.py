@@ -28,6 +28,7 @@ ROWS = {
     jobs.fill_sheet_gaps: 4,
     jobs.publisher_components: 3,
     jobs.quarantine_bad_rows: 1,
+    jobs.rank_movement: 0,
 }
 
 
