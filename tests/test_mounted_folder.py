@@ -29,6 +29,7 @@ ROWS = {
     jobs.publisher_components: 3,
     jobs.quarantine_bad_rows: 1,
     jobs.rank_movement: 0,
+    jobs.reports_as_of: 1,
 }
 
 
