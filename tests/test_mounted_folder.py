@@ -30,6 +30,7 @@ ROWS = {
     jobs.quarantine_bad_rows: 1,
     jobs.rank_movement: 0,
     jobs.reports_as_of: 1,
+    jobs.sales_outliers: 0,
 }
 
 
