@@ -5,14 +5,13 @@ title. It never builds publisher pairs: each publisher of a title is linked to
 the title's smallest one, and the components of those links are the families.
 
 ``near_duplicate_titles`` finds title pairs one edit apart without comparing
-all pairs: names are joined on their one-character deletions (same position
-for a replacement, the whole shorter name for an insertion), so only real
-one-edit candidates are formed.
+all pairs: one edit leaves a half of the name as it is, so names meet by their
+halves, and there by the one-character deletions of the rest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.text import fold
@@ -48,34 +47,49 @@ def deletion_variants(c: str) -> F.Column:
     )
 
 
+#: Titles with the same half are compared directly up to this number, and by their deletions beyond it.
+FEW = 100
+
+
+def shared_halves(c: str) -> F.Column:
+    """Hashes of the starts and ends of ``c`` of which one is shared with any text one character edit away.
+
+    Start and end have equal length and do not overlap, so an edit changes only one of them.
+    Texts of similar length are cut alike; where that changes, the longer text is cut in both ways.
+    """
+    sizes = F.expr(f"array_distinct(transform(array(char_length(`{c}`), char_length(`{c}`) - 1), n -> greatest(n, 0) div 4 * 2))")
+    ends = lambda n: F.array(F.hash(F.lit("start"), F.left(F.col(c), n.cast("int"))), F.hash(F.lit("end"), F.right(F.col(c), n.cast("int"))))
+    return F.flatten(F.transform(sizes, ends))
+
+
 def near_duplicate_titles(typed: DataFrame) -> DataFrame:
     """Per publisher, pairs of distinct folded titles exactly one character edit apart.
 
-    Two strings one replacement apart lose the same character position to the
-    same text (joined on ``(publisher, deleted text, position)``); one insertion
-    apart, the shorter equals a deletion of the longer (joined on ``(publisher,
-    text)``). Texts are joined by hash; ``levenshtein`` then checks each candidate.
+    Titles meet by their halves. Where many share one, two titles one replacement apart
+    lose the same character position to the same text; one insertion apart, the shorter
+    equals a deletion of the longer. ``levenshtein`` then checks each candidate.
     """
     names = (
         typed.where(F.col("publisher").isNotNull() & F.col("name").isNotNull())
         .select("publisher", fold("name").alias("folded"))
         .distinct()
     )
-    deletions = names.where(F.char_length("folded") > 0).select(
-        "publisher", "folded", F.explode(deletion_variants("folded")).alias("_d")
-    ).select("publisher", "folded", F.col("_d.pos").alias("pos"), F.col("_d.key").alias("key"))
-    a = deletions.select("publisher", "key", "pos", F.col("folded").alias("name_a"))
-    b = deletions.select("publisher", "key", "pos", F.col("folded").alias("name_b"))
-    replaced = a.join(b, ["publisher", "key", "pos"]).where(F.col("name_a") < F.col("name_b"))
-    shorter = names.select("publisher", F.xxhash64("folded").alias("key"), F.col("folded").alias("short"))
-    longer = deletions.select("publisher", "key", F.col("folded").alias("long"))
-    inserted = shorter.join(longer, ["publisher", "key"]).select(
-        "publisher",
-        F.least("short", "long").alias("name_a"),
-        F.greatest("short", "long").alias("name_b"),
+    # Neighbours that look alike take less room on their way to the tasks.
+    dealt = names.sortWithinPartitions("publisher", "folded").select("publisher", "folded", F.explode(shared_halves("folded")).alias("half"))
+    dealt = dealt.withColumn("half", F.hash("publisher", "half"))
+    sharing = dealt.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("half"))).where("n > 1")
+    # Position 0 stands for the whole title. All rows of a half are in one task already.
+    placed = sharing.withColumn("pos", F.explode(F.expr(f"if(n <= {FEW}, array(0), sequence(0, char_length(folded)))")))
+    left = F.expr(
+        f"if(n <= {FEW}, 0L, xxhash64(if(pos = 0, folded, concat(substring(folded, 1, pos - 1), substring(folded, pos + 1)))))"
+    )
+    met = placed.groupBy("half", "publisher", left.alias("left")).agg(F.collect_list(F.struct("folded", "pos")).alias("titles")).where(F.size("titles") > 1)
+    pairs = F.expr(
+        "flatten(transform(titles, a -> transform("
+        "filter(titles, b -> a.folded < b.folded and (a.pos = b.pos or a.pos = 0 or b.pos = 0) and levenshtein(a.folded, b.folded, 1) = 1), "
+        "b -> named_struct('name_a', a.folded, 'name_b', b.folded))))"
     )
-    candidates = replaced.select("publisher", "name_a", "name_b").unionByName(inserted).distinct()
-    return candidates.where(F.levenshtein("name_a", "name_b", 1) == 1)
+    return met.select("publisher", F.inline(pairs)).distinct()
 
 
 # Whether name_a and name_b are one character edit apart: equal lengths differing in one position, or the

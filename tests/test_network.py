@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import itertools
 
+from pyspark.sql import functions as F
+
 from salescope.plans import network, sheet
 from salescope.sources.tables import read_sheet
 
@@ -91,3 +93,18 @@ def test_components_of_a_chain_in_the_worst_order(spark):
     rows = [(f"T{i}", f"P{p:03d}") for i, pair in enumerate(zip(order, order[1:])) for p in pair]
     families = network.publisher_components(spark.createDataFrame(rows, "name string, publisher string"))
     assert {(r["component"], r["size"]) for r in families.collect()} == {("P000", 401)}
+
+
+def test_titles_are_dealt_out_a_few_times_however_long(spark):
+    titles = spark.createDataFrame([("P", "x" * n) for n in (0, 1, 2, 7, 8, 500)], "publisher string, folded string")
+    assert max(r[0] for r in titles.select(F.size(network.shared_halves("folded"))).collect()) <= 4
+
+
+def test_many_titles_with_the_same_half_match_all_pairs(spark):
+    # Made-up series, long enough to be compared by deletions, beside short titles that are compared directly.
+    series = [f"saga of the fox {n}" for n in range(2 * network.FEW)] + [f"{n} saga of the fox" for n in range(2 * network.FEW)]
+    short = ["", "a", "b", "ab", "ba", "aab", "aba", "é", "éa", "abcdefg", "abcdefgh", "bcdefgh", "abcdxefgh"]
+    typed = spark.createDataFrame([(p, t) for p in "PQ" for t in series + short], "publisher string, name string")
+    got = sorted(tuple(r) for r in network.near_duplicate_titles(typed).collect())
+    pairs = [(a, b) for a, b in itertools.combinations(sorted(series + short), 2) if one_edit_apart(a, b)]
+    assert got == [(p, a, b) for p in "PQ" for a, b in pairs]
