@@ -15,7 +15,7 @@ import json
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,8 @@ _WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_SPACE}\p{{
 NO_MERGE = np.int64(1) << 40
 #: Longer words are merged one by one.
 SHORT = 40
+#: New words encoded together; their arrays are larger than what is kept of them.
+AT_ONCE = 20_000
 
 
 def byte_letters() -> list[str]:
@@ -187,7 +189,6 @@ class Vocabulary:
         for i in failing:
             if len(spelled[i]) > SHORT:
                 proposed[i] = self.merge(spelled[i])
-        # Tuples of numbers are no burden on the garbage collector, however many are kept.
         return dict(zip(words, map(tuple, proposed)))
 
 
@@ -222,32 +223,39 @@ def encode(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", text_col:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = _vocabulary(shared.value)
-        known: dict[str, tuple[int, ...]] = {}
+        packed = lambda tokens: np.array(tokens, np.int32).tobytes()
+        known: dict[str, bytes] = {}  # a quarter of the memory that tuples of numbers take
         for batch in portions(batches, limit=2 << 20):
             texts = []
             for text in batch.column(1).to_pylist():
                 at, parts = 0, []
                 for m in v.split_special.finditer(text) if any(token in text for token in v.special) else ():
-                    parts += [words_of(text[at : m.start()]), v.special[m[0]]]
+                    parts += [words_of(text[at : m.start()]), packed([v.special[m[0]]])]
                     at = m.end()
                 texts.append([*parts, words_of(text[at:] if at else text)])
             if len(known) > remembered:
                 known.clear()
-            known.update(v.encode_words(set().union(*(words for parts in texts for words in parts if isinstance(words, list))) - known.keys()))
-            ids, ends = [], [0]
-            for parts in texts:
-                for words in parts:
-                    if isinstance(words, int):
-                        ids.append(words)
-                    else:
-                        ids.extend(chain.from_iterable(map(known.__getitem__, words)))
-                ends.append(len(ids))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))], names=["doc_id", "ids"])
+            new = list(set().union(*(words for parts in texts for words in parts if isinstance(words, list))) - known.keys())
+            for start in range(0, len(new), AT_ONCE):
+                known.update((word, packed(tokens)) for word, tokens in v.encode_words(new[start : start + AT_ONCE]).items())
+            ids = [b"".join(words if isinstance(words, bytes) else b"".join(map(known.__getitem__, words)) for words in parts) for parts in texts]
+            ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
+            flat = pa.array(np.frombuffer(b"".join(ids), np.int32))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends), flat)], names=["doc_id", "ids"])
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     return texts.mapInArrow(run, f"doc_id {docs.schema[id_col].dataType.simpleString()}, ids array<int>")
 
 
+def _few_tokens(batches: Iterator[pa.RecordBatch], limit: int = 500_000) -> Iterator[pa.RecordBatch]:
+    """Cut batches of ids so that each holds about ``limit`` tokens, or one longer row."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
+        cuts = np.flatnonzero(np.diff(ends // limit)) + 1
+        for start, stop in pairwise([0, *cuts.tolist(), batch.num_rows]):
+            yield batch.slice(start, stop - start)
+
+
 def decode(encoded: DataFrame, vocabulary: bytes, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
     """The tokens of every row as text: ``doc_id``, ``ids`` and ``decoded``.
 
@@ -259,7 +267,7 @@ def decode(encoded: DataFrame, vocabulary: bytes, id_col: str = "doc_id", ids_co
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = pa.array(_vocabulary(shared.value).tokens, pa.string())
-        for batch in batches:
+        for batch in _few_tokens(batches):
             ids = batch.column(1)
             flat = ids.flatten()
             flat = pc.if_else(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens))), flat, None)

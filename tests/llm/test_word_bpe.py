@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -76,3 +77,10 @@ def test_ids_outside_the_vocabulary_and_empty_tables(spark, path):
     rows = spark.createDataFrame([(1, [320, 99999, -1, 321]), (2, None), (3, [])], "doc_id long, ids array<int>")
     assert {r.doc_id: r.decoded for r in word_bpe.decode(rows, vocabulary).collect()} == {1: "a</w> b</w>", 2: "", 3: ""}
     assert word_bpe.encoded_digests(frame(spark, ["x"]).where(F.lit(False)), vocabulary).count() == 0
+
+
+def test_batches_are_cut_by_their_tokens():
+    rows = [[1, 2, 3], None, [4] * 9, [], [5], [6, 7]]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(6)), pa.array(rows, word_bpe.IDS)], names=["doc_id", "ids"])
+    parts = [part.column(1).to_pylist() for part in word_bpe._few_tokens([batch, batch.slice(0, 0)], limit=4)]
+    assert parts == [rows[:2], rows[2:], []]
