@@ -74,5 +74,5 @@ def test_a_cluster_needs_a_shared_checkpoint_folder():
     with pytest.raises(ValueError, match="all executors share"):
         storage.checkpoint_root(Session())
     # Every machine may mount the same folder.
-    Session.conf = {"spark.checkpoint.dir": "file:/tmp/x"}
+    Session.conf = {"spark.checkpoint.dir": "file:/tmp/x", "spark.sql.warehouse.dir": "file:/tmp/w"}
     assert storage.checkpoint_root(Session()) == Session.sparkContext.folder == "file:/tmp/x"
