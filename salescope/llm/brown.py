@@ -10,6 +10,9 @@ make up classes by their form.
 A corpus has more words than fit in one place. What each word follows is counted and stored in
 Spark; the commonest words with their classes are sent to all tasks, and everything about
 the others is joined.
+
+Texts are cut into words once. All passes then read them as numbers, in packets that each
+bring the digests of their own words.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +40,8 @@ END = b""
 END_BITS = 7
 #: A cell of the context table is one number, with the context in its last bits.
 CONTEXT_BITS = 12
+#: Bytes of text in a packet; a longer text has one of its own.
+PACKET = 32 << 20
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -59,20 +64,78 @@ def keys_of(words: Iterable[bytes]) -> np.ndarray:
     return digests & ~7 | np.fromiter((form_of(w) if w else END_BITS for w in words), np.int64, len(words))
 
 
-class WordNumbers(dict):
-    """Numbers words from 0 on as they are first looked up."""
+def number_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the distinct tokens of ``texts``, and for each token its place among them; the end mark is 0."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.view(pa.string())))
+    words = split.flatten()
+    full = pc.binary_length(words).to_numpy() > 0
+    text = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())[full]
+    coded = words.filter(pa.array(full)).dictionary_encode()
+    numbers = np.zeros(len(text) + len(texts), np.int32)
+    numbers[np.arange(len(text)) + text] = coded.indices.to_numpy() + 1
+    _, ends, content = coded.dictionary.buffers()
+    content, ends = content.to_pybytes(), np.frombuffer(ends, np.int32)[: len(coded.dictionary) + 1].tolist()
+    return keys_of([END, *(content[a:b] for a, b in pairwise(ends))]), numbers
+
+
+def numbered(texts: DataFrame) -> DataFrame:
+    """Packets of texts as numbers: ``doc_id`` of each text, ``held_out``, and what ``number_words`` gives.
+
+    Texts that are held out have packets of their own. A table of packets is returned as it is.
+    """
+    if "numbers" in texts.columns:
+        return texts
+    if "held_out" not in texts.columns:
+        texts = texts.withColumn("held_out", F.lit(False))
+
+    def packet(parts: list[pa.RecordBatch], held_out: bool) -> pa.RecordBatch:
+        table = pa.Table.from_batches(parts).combine_chunks()
+        ids, content = (pa.concat_arrays(table[name].chunks) for name in ("doc_id", "text"))
+        keys, numbers = number_words(content.cast(pa.binary()))
+        ids = pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids)
+        return pa.RecordBatch.from_arrays([ids, pa.array([held_out]), pa.array([keys.tobytes()]), pa.array([numbers.tobytes()])], names=["doc_id", "held_out", "words", "numbers"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = {False: [], True: []}, {False: 0, True: 0}
+        for batch in portions(batches):
+            for held_out, parts in waiting.items():
+                part = batch.filter(pc.equal(batch.column("held_out"), held_out))
+                added = pc.sum(pc.binary_length(part.column("text"))).as_py() or 0
+                if parts and size[held_out] + added > PACKET:
+                    yield packet(parts, held_out)
+                    parts.clear()
+                    size[held_out] = 0
+                if part.num_rows:
+                    parts.append(part)
+                    size[held_out] += added
+        for held_out, parts in waiting.items():
+            if parts:
+                yield packet(parts, held_out)
+
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    return texts.select("doc_id", "held_out", "text").mapInArrow(run, f"doc_id array<{id_type}>, held_out boolean, words binary, numbers binary")
+
+
+def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys and numbers of every packet."""
+    for batch in batches:
+        for words, numbers in zip(batch.column("words"), batch.column("numbers")):
+            yield np.frombuffer(words.as_buffer(), np.int64), np.frombuffer(numbers.as_buffer(), np.int32)
+
+
+def look_up(keys: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which ``keys`` are among the sorted ``known`` ones, and where."""
+    at = np.searchsorted(known, keys)
+    at[at == len(known)] = 0
+    found = known[at] == keys if len(known) else np.zeros(len(keys), bool)
+    return found, at[found]
 
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self)
-        return number
 
-    def of(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of all tokens of ``texts``, and where each text ends."""
-        numbers, ends = [], []
-        for text in texts:
-            numbers.extend(map(self.__getitem__, tokens(text)))
-            ends.append(len(numbers))
-        return np.array(numbers, np.int64), np.array(ends, np.int64)
+def counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``values`` in order and how often each occurs; sorts ``values`` in place."""
+    values.sort()
+    starts = np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
+    return values[starts], np.diff(starts, append=len(values))
 
 
 def exchange_classes(pairs: np.ndarray, classes: int, rounds: int = 10) -> np.ndarray:
@@ -129,66 +192,49 @@ def best_classes(followed: np.ndarray, table: np.ndarray) -> np.ndarray:
     return (followed @ np.log(smooth / smooth.sum(axis=0))).argmax(axis=1)
 
 
-def count_words(texts: DataFrame, flush: int = 400_000) -> DataFrame:
+def count_words(texts: DataFrame) -> DataFrame:
     """``key`` and ``n`` for every distinct word of ``texts``, the end mark included."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, found = WordNumbers(), np.zeros(0, np.int64)
-        rows = lambda: pa.RecordBatch.from_arrays([pa.array(keys_of(numbers)), pa.array(found)], names=["key", "n"])
-        for batch in portions(batches):
-            ids, _ = numbers.of(batch.column(1).to_pylist())
-            seen = np.bincount(ids, minlength=len(numbers))
-            seen[: len(found)] += found
-            found = seen
-            if len(numbers) > flush:
-                yield rows()
-                numbers, found = WordNumbers(), found[:0]
-        yield rows()
+        for keys, numbers in unpacked(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.bincount(numbers, minlength=len(keys)))], names=["key", "n"])
 
-    return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return numbered(texts).select("words", "numbers").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def context_by_form(key: int, contexts: int) -> int:
-    """The context of a word that has no class: its form, or the start of a text after an end mark."""
-    return contexts - 1 if key & 7 == END_BITS else contexts - 1 - FORMS + (key & 7)
+def context_by_form(keys: np.ndarray, contexts: int) -> np.ndarray:
+    """The contexts of words that have no class: their forms, or the start of a text after an end mark."""
+    return contexts - 1 - FORMS + np.minimum(keys & 7, FORMS)
 
 
-def count_contexts(texts: DataFrame, context_of: dict[int, int], contexts: int, only: frozenset[int] | None = None, flush: int = 8_000_000) -> DataFrame:
+def count_contexts(texts: DataFrame, context_of: dict[int, int], contexts: int, only: Iterable[int] | None = None) -> DataFrame:
     """What each word follows: ``key`` and ``cells``, for each context how often, packed as numbers.
 
     The context is that of the word before it in ``context_of``, or one for its form; the
     last context is the start of a text. A word has at most ``contexts`` cells.
     """
-    shared = texts.sparkSession.sparkContext.broadcast((context_of, only))
+    known = np.array(sorted(context_of), np.int64)
+    own = np.array([context_of[k] for k in known.tolist()], np.int64)
+    wanted = None if only is None else np.array(sorted(only), np.int64)
+    shared = texts.sparkSession.sparkContext.broadcast((known, own, wanted))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, wanted = shared.value
-        numbers, found, size = WordNumbers(), [np.zeros(0, np.int64)], 0
-
-        def rows() -> pa.RecordBatch:
-            keys, n = np.unique(np.concatenate(found), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(key[keys // contexts]), pa.array(keys % contexts, pa.int32()), pa.array(n.astype(np.int64))], names=["key", "context", "n"])
-
-        key = context = np.zeros(0, np.int64)
-        for batch in portions(batches):
-            ids, _ = numbers.of(batch.column(1).to_pylist())
-            new = keys_of(islice(numbers, len(key), None))
-            key = np.concatenate([key, new])
-            context = np.concatenate([context, np.array([known[k] if k in known else context_by_form(k, contexts) for k in new.tolist()], np.int64)])
-            before = np.concatenate([[contexts - 1], context[ids[:-1]]])
-            keys = ids * contexts + before
+        known, own, wanted = shared.value
+        for keys, numbers in unpacked(batches):
+            context = context_by_form(keys, contexts)
+            found, at = look_up(keys, known)
+            context[found] = own[at]
+            cells = numbers * np.int64(contexts)
+            cells[0] += contexts - 1
+            cells[1:] += context[numbers[:-1]]
             if wanted is not None:
-                keep = np.array([k in wanted for k in key.tolist()], bool)
-                keys = keys[keep[ids]]
-            found.append(keys)
-            size += len(keys)
-            if size > flush:
-                yield rows()
-                numbers, found, size, key, context = WordNumbers(), found[:1], 0, key[:0], context[:0]
-        yield rows()
-
-    # A task has summed up its own cells already, so they are dealt out once, by word.
-    cells = texts.mapInArrow(count, "key long, context int, n long").repartition("key").sortWithinPartitions("key")
+                cells = cells[look_up(keys, wanted)[0][numbers]]
+            cells, n = counted(cells)
+            word = cells // contexts
+            yield pa.RecordBatch.from_arrays([pa.array(keys[word]), pa.array(cells - word * contexts, pa.int32()), pa.array(n)], names=["key", "context", "n"])
+
+    # A packet's cells are summed up already, so they are dealt out once, by word.
+    cells = numbered(texts).select("words", "numbers").mapInArrow(count, "key long, context int, n long").repartition("key").sortWithinPartitions("key")
     return cells.mapInArrow(_gathered, "key long, cells binary")
 
 
@@ -344,7 +390,7 @@ def fit(texts: DataFrame, counts: DataFrame, vocabulary: int = 500, classes: int
 
     symbols = {key: i for i, key in enumerate(top)}
     contexts = len(top) + FORMS + 1
-    followed = count_contexts(texts, symbols, contexts, frozenset(k for k, n in head.items() if n >= FREQUENT or k in symbols or k == end)).checkpoint()
+    followed = count_contexts(texts, symbols, contexts, [k for k, n in head.items() if n >= FREQUENT or k in symbols or k == end]).checkpoint()
     pairs = np.zeros((len(top) + 1, len(top) + 1))
     for row in followed.where(F.col("key").isin([*top, end])).toLocalIterator():
         _, context, n = _cells_of(pa.array([row.cells], pa.binary()))
@@ -363,7 +409,7 @@ def fit(texts: DataFrame, counts: DataFrame, vocabulary: int = 500, classes: int
     for row in words.where((F.col("class") >= classes) & (F.col("class") < classes + FORMS)).groupBy("class").agg(F.count(F.lit(1)).alias("words")).collect():
         sizes[row["class"]] += row.words
     following = table + 0.5
-    common_words = {r.key: (r.n, context_of[r.key] if r.key in context_of else context_by_form(r.key, contexts), r["class"]) for r in words.where(bits >= least).toLocalIterator()}
+    common_words = {r.key: (r.n, context_of[r.key] if r.key in context_of else int(context_by_form(r.key, contexts)), r["class"]) for r in words.where(bits >= least).toLocalIterator()}
     log_next = np.log10(following / following.sum(axis=1, keepdims=True))
     return Model(sum(r.n for r in by_size), sum(r.words for r in by_size), common_words, log_next, np.log10(np.maximum(sizes, 1))), words
 
@@ -380,7 +426,8 @@ def score_documents(docs: DataFrame, held_out: F.Column | None = None, id_col: s
     """
     checkpoint_root(docs.sparkSession)
     held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
-    train = keyed_texts(docs.where(~held_out), id_col, text_col)
+    texts = numbered(keyed_texts(docs, id_col, text_col, held_out.alias("held_out"))).checkpoint()
+    train = texts.where(~F.col("held_out"))
     model, words = fit(train, count_words(train).checkpoint())
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rare_type = pa.list_(pa.struct([("key", pa.int64()), ("context", pa.int32()), ("times", pa.int64())]))
@@ -389,50 +436,55 @@ def score_documents(docs: DataFrame, held_out: F.Column | None = None, id_col: s
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         contexts = len(m.log_next)
-        # Words that are not among the commonest are looked up later: count and class are still unknown.
-        unknown = lambda k: (0, context_by_form(k, contexts), contexts - 1 if k & 7 == END_BITS else -1)
-        numbers, known, about = WordNumbers(), np.zeros(0, np.int64), np.zeros((0, 3), np.int64)
-        for batch in portions(batches):
-            if len(numbers) > 400_000:
-                numbers, known, about = WordNumbers(), known[:0], about[:0]
-            ids, ends = numbers.of(batch.column(2).to_pylist())
-            new = keys_of(islice(numbers, len(known), None))
-            known = np.concatenate([known, new])
-            about = np.concatenate([about, np.array([m.words[k] if k in m.words else unknown(k) for k in new.tolist()], np.int64).reshape(-1, 3)])
-            n, context, own = about.T
-            is_rare = own < 0
-            before = np.concatenate([[contexts - 1], context[ids[:-1]]])
-            text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
-            here = ~is_rare[ids]
-            of_class = (m.log_next[before, own[ids]] + m.inside(n, own)[ids])[here]
-            per_text = lambda values: np.bincount(text[here], values, minlength=len(ends))
-            keys, times = np.unique((text[~here] * contexts + before[~here]) * len(known) + ids[~here], return_counts=True)
-            word = keys % len(known)
-            rows = np.searchsorted(keys // len(known) // contexts, np.arange(len(ends) + 1))
-            rare = pa.StructArray.from_arrays(
-                [pa.array(known[word]), pa.array(keys // len(known) % contexts, pa.int32()), pa.array(times)], fields=list(rare_type.value_type)
-            )
-            columns = {
-                "n_tokens": pa.array(np.diff(ends, prepend=0)),
-                "n_common": pa.array(per_text((n > 0)[ids][here]).astype(np.int64)),
-                "log_counts": pa.array(per_text(np.log10(n + 1.0)[ids][here])),
-                "log_class": pa.array(per_text(of_class)),
-                "rare": pa.ListArray.from_arrays(pa.array(rows, pa.int32()), rare),
-            }
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(3), *columns.values()], names=["row", "doc_id", "held_out", *columns])
+        common = np.fromiter(m.words, np.int64, len(m.words))
+        order = np.argsort(common)
+        common, about_common = common[order], np.array(list(m.words.values()), np.int64).reshape(-1, 3)[order]
+        for batch in batches:
+            for row, (keys, numbers) in enumerate(unpacked([batch])):
+                # Words that are not among the commonest are looked up later: count and class are still unknown.
+                n, context, own = np.zeros(len(keys), np.int64), context_by_form(keys, contexts), np.full(len(keys), -1)
+                own[0] = contexts - 1
+                found, at = look_up(keys, common)
+                n[found], context[found], own[found] = about_common[at].T
+                inside, log_count = m.inside(n, own), np.log10(n + 1.0)
+                ids, held_out = batch.column("doc_id")[row].values, batch.column("held_out")[row].as_py()
+                text_ends = np.flatnonzero(numbers == 0) + 1
+                first = 0
+                while first < len(text_ends):
+                    # Some texts at a time, so that memory does not follow the packet.
+                    start = text_ends[first - 1] if first else 0
+                    last = max(first + 1, int(np.searchsorted(text_ends, start + 500_000)))
+                    ends, tokens = text_ends[first:last] - start, numbers[start : text_ends[last - 1]]
+                    before = np.append(contexts - 1, context[tokens[:-1]])
+                    sizes = np.diff(ends, prepend=0)
+                    text = np.repeat(np.arange(len(ends)), sizes)
+                    here = own[tokens] >= 0
+                    sure, after = tokens[here], before[here]
+                    per_text = lambda values: np.bincount(text[here], values, minlength=len(ends))
+                    rest, times = counted((text[~here] * contexts + before[~here]) * len(keys) + tokens[~here])
+                    place = rest // len(keys)
+                    rare = pa.StructArray.from_arrays(
+                        [pa.array(keys[rest - place * len(keys)]), pa.array(place % contexts, pa.int32()), pa.array(times)], fields=list(rare_type.value_type)
+                    )
+                    columns = {
+                        "doc_id": ids.slice(first, len(ends)),
+                        "held_out": pa.array(np.full(len(ends), held_out)),
+                        "n_tokens": pa.array(sizes),
+                        "n_common": pa.array(per_text(n[sure] > 0).astype(np.int64)),
+                        "log_counts": pa.array(per_text(log_count[sure])),
+                        "log_class": pa.array(per_text(m.log_next[after, own[sure]] + inside[sure])),
+                        "rare": pa.ListArray.from_arrays(pa.array(np.searchsorted(place // contexts, np.arange(len(ends) + 1)), pa.int32()), rare),
+                    }
+                    yield pa.RecordBatch.from_arrays([*columns.values()], names=[*columns])
+                    first = last
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(
-        F.monotonically_increasing_id().alias("row"),
-        F.col(id_col).alias("doc_id"),
-        F.coalesce(F.col(text_col).cast("string").cast("binary"), F.lit(b"")).alias("text"),
-        held_out.alias("held_out"),
-    )
-    scored = rows.mapInArrow(
+    scored = texts.mapInArrow(
         score,
-        f"row long, doc_id {id_type}, held_out boolean, n_tokens long, n_common long, log_counts double, log_class double, "
+        f"doc_id {id_type}, held_out boolean, n_tokens long, n_common long, log_counts double, log_class double, "
         "rare array<struct<key:long,context:int,times:long>>",
-    ).checkpoint()
+    )
+    scored = scored.withColumn("row", F.monotonically_increasing_id()).checkpoint()
     steps = [(i, j, float(model.log_next[i, j] - model.log_size[j])) for i in range(len(model.log_next)) for j in range(len(model.log_size))]
     steps = docs.sparkSession.createDataFrame(steps, "context int, class int, log_step double")
     n, by_form = F.coalesce("n", F.lit(0)), F.coalesce("class", forms_from + F.col("key").bitwiseAND(7)).cast("int")

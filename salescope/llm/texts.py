@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: ASCII white space: what separates words in every operator that speaks of words.
@@ -15,11 +15,12 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
-def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The id column as ``doc_id`` and the text as UTF-8 bytes; a missing text is empty."""
+def keyed_texts(docs: DataFrame, id_col: str, text_col: str, *more: Column) -> DataFrame:
+    """The id column as ``doc_id`` and the text as UTF-8 bytes, then ``more`` columns; a missing text is empty."""
     return docs.select(
         F.col(id_col).alias("doc_id"),
         F.coalesce(F.col(text_col).cast("string").cast("binary"), F.lit(b"")).alias("text"),
+        *more,
     )
 
 

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,6 +83,35 @@ def test_scores_equal_a_plain_walk_through_the_text(spark, monkeypatch):
         assert found[i] == pytest.approx(score), text
 
 
+def test_texts_are_cut_into_words_once(spark):
+    """All passes read the stored numbers, so the text column is not read again."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def read(text):
+        seen.add(1)
+        return text
+
+    texts = [(i, f"made up text {i}") for i in range(20)]
+    frame = spark.createDataFrame(texts, "doc_id long, text string").withColumn("text", F.udf(read, "string")("text"))
+    assert brown.score_documents(frame, F.col("doc_id") % 5 == 2).count() == seen.value == 20
+
+
+def test_numbers_stand_for_the_tokens_of_each_text():
+    # Made up: white space of all kinds, control characters that are none, and bytes that are no UTF-8.
+    texts = [b" A b\tB\x0bc\x0c\r\n ", b"", b"  ", "École É a\x1cb\x00  x".encode(), b"b", b"\xff\xfe a"]
+    keys, numbers = brown.number_words(pa.array([b"cut off", *texts], pa.binary()).slice(1))
+    assert keys[numbers].tolist() == brown.keys_of(w for t in texts for w in brown.tokens(t)).tolist()
+    assert len(set(keys.tolist())) == len(keys)
+
+
+def test_packets_of_any_size_give_the_same_scores(spark, monkeypatch):
+    frame = spark.createDataFrame(made_up_texts(), "doc_id long, text string").coalesce(1)
+    scores = lambda: sorted((str(r.doc_id), r.held_out, r.n_tokens, r.n_known, round(r.score, 6)) for r in brown.score_documents(frame, F.col("doc_id") % 5 == 2).collect())
+    whole = scores()
+    monkeypatch.setattr(brown, "PACKET", 2_000)
+    assert scores() == whole
+
+
 def test_exchange_finds_the_classes_of_a_regular_language():
     follow = np.zeros((9, 9))
     for a in range(4):
