@@ -22,7 +22,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.llm.texts import portions
+from salescope.llm.texts import few_tokens, portions
 
 #: The split pattern published with the vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -101,7 +101,7 @@ def encode(
     def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(shared.value)
         for batch in portions(batches):
-            yield _ids_batch(batch.column(0), [encoding.encode_ordinary(text) for text in batch.column(1).to_pylist()])
+            yield _ids_batch(batch.column(0), [_packed(encoding, text) for text in batch.column(1).to_pylist()])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
@@ -129,7 +129,7 @@ def encode(
     def encode_stitched(document: pa.Table) -> pa.Table:
         chunks = sorted(zip(*(document.column(name).to_pylist() for name in ("offset", "text", "head", "tail"))))
         encoding = _encoding(shared.value)
-        ids = [i for piece in stitch(chunks) for i in encoding.encode_ordinary(piece)]
+        ids = np.concatenate([_packed(encoding, piece) for piece in stitch(chunks)])
         return pa.Table.from_batches([_ids_batch(document.column("doc_id").combine_chunks().slice(0, 1), [ids])])
 
     schema = f"doc_id {id_type}, ids array<int>"
@@ -144,10 +144,21 @@ def encode(
     return short.unionByName(chunks.groupBy("row").applyInArrow(encode_stitched, schema))
 
 
-def _ids_batch(doc_ids: pa.Array, ids: list[list[int]]) -> pa.RecordBatch:
+def _packed(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Token ids in a ninth of the memory that a list of numbers takes."""
+    return np.array(encoding.encode_ordinary(text), np.int32)
+
+
+def _ids_batch(doc_ids: pa.Array, ids: list[np.ndarray]) -> pa.RecordBatch:
     ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-    flat = np.fromiter((i for text in ids for i in text), np.int32, int(ends[-1]))
-    return pa.RecordBatch.from_arrays([doc_ids, pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], names=["doc_id", "ids"])
+    return pa.RecordBatch.from_arrays([doc_ids, pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))], names=["doc_id", "ids"])
+
+
+def decoded_batches(batches: Iterator[pa.RecordBatch], encoding: tiktoken.Encoding) -> Iterator[pa.RecordBatch]:
+    """Ids and their bytes in small batches, however many rows Spark puts into one."""
+    for batch in few_tokens(batches):
+        texts = [encoding.decode_bytes(ids) if ids else b"" for ids in (row.as_py() for row in batch.column(1))]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=["doc_id", "ids", "decoded"])
 
 
 def decode(encoded: DataFrame, ranks: bytes, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
@@ -160,10 +171,7 @@ def decode(encoded: DataFrame, ranks: bytes, id_col: str = "doc_id", ids_col: st
     id_type = encoded.schema[id_col].dataType.simpleString()
 
     def join_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(shared.value)
-        for batch in batches:
-            texts = [encoding.decode_bytes(ids) if ids else b"" for ids in (row.as_py() for row in batch.column(1))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=["doc_id", "ids", "decoded"])
+        return decoded_batches(batches, _encoding(shared.value))
 
     rows = encoded.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(ids_col), F.array().cast("array<int>")).alias("ids"))
     return rows.mapInArrow(join_bytes, f"doc_id {id_type}, ids array<int>, decoded binary")

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,3 +44,12 @@ def portions(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int
             size += length
         if start < batch.num_rows:
             yield batch.slice(start)
+
+
+def few_tokens(batches: Iterator[pa.RecordBatch], limit: int = 500_000) -> Iterator[pa.RecordBatch]:
+    """Cut batches of ids so that each holds about ``limit`` tokens, or one longer row."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
+        cuts = np.flatnonzero(np.diff(ends // limit)) + 1
+        for start, stop in pairwise([0, *cuts.tolist(), batch.num_rows]):
+            yield batch.slice(start, stop - start)

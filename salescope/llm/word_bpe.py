@@ -15,7 +15,6 @@ import json
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salescope.llm.texts import few_tokens as _few_tokens
 from salescope.llm.texts import portions
 
 IDS = pa.list_(pa.int32())
@@ -247,15 +247,6 @@ def encode(docs: DataFrame, vocabulary: bytes, id_col: str = "doc_id", text_col:
     return texts.mapInArrow(run, f"doc_id {docs.schema[id_col].dataType.simpleString()}, ids array<int>")
 
 
-def _few_tokens(batches: Iterator[pa.RecordBatch], limit: int = 500_000) -> Iterator[pa.RecordBatch]:
-    """Cut batches of ids so that each holds about ``limit`` tokens, or one longer row."""
-    for batch in batches:
-        ends = np.cumsum(pc.fill_null(pc.list_value_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
-        cuts = np.flatnonzero(np.diff(ends // limit)) + 1
-        for start, stop in pairwise([0, *cuts.tolist(), batch.num_rows]):
-            yield batch.slice(start, stop - start)
-
-
 def decode(encoded: DataFrame, vocabulary: bytes, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
     """The tokens of every row as text: ``doc_id``, ``ids`` and ``decoded``.
 

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -49,6 +50,15 @@ def test_digests_of_tokens_and_decoded_bytes(spark):
         assert rows[i or None] == (len(ids), digest(" ".join(map(str, ids)).encode()), digest((text or "").encode()))
 
 
+def test_a_large_batch_is_decoded_in_small_ones():
+    encoding = bpe._encoding(bpe.read_ranks(os.path.join(FOLDER, "byte_bpe_50k.tiktoken")))
+    texts = [" word" * 150_000, "", " a few words", *[" word" * 150_000] * 6]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(9)), "ids": pa.array(map(encoding.encode_ordinary, texts), bpe.IDS)})
+    parts = list(bpe.decoded_batches(iter([batch]), encoding))
+    assert [text.decode() for part in parts for text in part.column(2).to_pylist()] == texts
+    assert max(len(part.column(1).flatten()) for part in parts) <= 650_000
+
+
 def test_encoding_an_empty_table(spark):
     ranks = bpe.read_ranks(os.path.join(FOLDER, "byte_bpe_50k.tiktoken"))
     assert bpe.encoded_digests(spark, frame(spark, ["x"]).where(F.lit(False)), ranks).count() == 0
