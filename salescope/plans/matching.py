@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions.text import fold
 from salescope.plans.feed import CURRENT_COLUMNS, CURRENT_REPORTS_CTE
-from salescope.plans.network import ONE_EDIT_SQL, deletion_variants
+from salescope.plans.network import ONE_EDIT_SQL, deletion_variants, shared_halves
 from salescope.plans.quality import CLEAN_SALES_SHEET_SQL, commonest_values
 
 SHEET_FACTS = ("genre", "publisher", "year")
@@ -21,14 +21,21 @@ def _with_edits(releases: DataFrame, column: str) -> DataFrame:
     return releases.select("platform", column, F.explode(edits).alias("e")).select("platform", column, F.col("e.pos").alias(f"{column}_pos"), "e.key")
 
 
+def similar_names(listed: DataFrame, unmatched: DataFrame) -> DataFrame:
+    """Names in ``listed`` that share a half with a release in ``unmatched``, as all names one edit away do."""
+    by_half = lambda names: names.select("platform", "folded", F.explode(shared_halves("folded")).alias("half"))
+    return by_half(listed).join(by_half(unmatched), ["platform", "half"], "left_semi").select("platform", "folded").distinct()
+
+
 def near_releases(unmatched: DataFrame, listed: DataFrame) -> DataFrame:
     """Releases with exactly one listed name on their platform that is one character edit away.
 
     Both sides hold distinct ``platform`` and ``folded``; the result adds ``sheet_name``. An edit
-    that adds, removes or changes a digit leads to a sequel and doesn't count. Names meet by the
-    hash of what is left without one character, so only likely pairs are compared.
+    that adds, removes or changes a digit leads to a sequel and doesn't count. Similar names meet
+    by the hash of what is left without one character, so only likely pairs are compared.
     """
-    ours, theirs = _with_edits(unmatched, "folded"), _with_edits(listed.withColumnRenamed("folded", "sheet_name"), "sheet_name")
+    similar = similar_names(listed, unmatched)
+    ours, theirs = _with_edits(unmatched, "folded"), _with_edits(similar.withColumnRenamed("folded", "sheet_name"), "sheet_name")
     digits = lambda c: F.regexp_replace(c, "[^0-9]", "")
     return (
         ours.join(theirs, ["platform", "key"])

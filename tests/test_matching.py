@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from salescope.plans.matching import near_releases
+from salescope.plans.matching import near_releases, similar_names
 
 
 def test_only_one_name_one_edit_away_counts(spark):
@@ -21,3 +21,11 @@ def test_only_one_name_one_edit_away_counts(spark):
     rows = near_releases(unmatched, spark.createDataFrame(listed, schema)).collect()
     assert {r.folded: r.sheet_name for r in rows} == found
     assert len(rows) == len(found)
+
+
+def test_only_names_that_share_a_half_with_a_release_are_compared(spark):
+    schema = "platform string, folded string"
+    listed = [("a", "iron saga"), ("a", "silver lake"), ("a", "iron door"), ("b", "iron saga"), ("a", "")]
+    unmatched = spark.createDataFrame([("a", "iron sagga"), ("a", "iron sago")], schema)
+    found = similar_names(spark.createDataFrame(listed, schema), unmatched).collect()
+    assert sorted(map(tuple, found)) == [("a", "iron door"), ("a", "iron saga")]
